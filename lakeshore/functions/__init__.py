@@ -15,6 +15,8 @@ from lakeshore.functions.values import (
     cents,
     is_delivered,
     money,
+    money_of,
+    timestamp_of,
     timestamp_text,
     values_agree,
 )
@@ -27,6 +29,8 @@ __all__ = [
     "latest_load_date",
     "load_date",
     "money",
+    "money_of",
+    "timestamp_of",
     "parse_ref_date",
     "reference_date",
     "snapshot",

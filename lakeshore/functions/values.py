@@ -28,6 +28,24 @@ def money(c: Column | str) -> Column:
     return F.trim(c).try_cast(MONEY)
 
 
+def money_of(df, name: str) -> Column:
+    """``name`` of ``df`` as money: typed decimals pass through, text is parsed."""
+    from pyspark.sql.types import DecimalType as _Decimal
+
+    if isinstance(df.schema[name].dataType, _Decimal):
+        return F.col(name).cast(MONEY)
+    return money(name)
+
+
+def timestamp_of(df, name: str) -> Column:
+    """``name`` of ``df`` as timestamp_ntz: typed values pass through, text is parsed."""
+    from pyspark.sql.types import StringType as _String
+
+    if isinstance(df.schema[name].dataType, _String):
+        return timestamp_text(name)
+    return F.col(name).cast("timestamp_ntz")
+
+
 def timestamp_text(c: Column | str) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text -> timestamp_ntz; any other text -> NULL."""
     c = F.col(c) if isinstance(c, str) else c

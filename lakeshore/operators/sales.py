@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeshore.functions.values import cents, is_delivered, money, values_agree
+from lakeshore.functions.values import cents, is_delivered, money_of, timestamp_of, values_agree
 
 
 def delivered_orders(orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -34,7 +34,7 @@ def with_buyer(orders: DataFrame, buyers: DataFrame, cols: Sequence[str] = ("cus
 
 
 def priced_lines(lines: DataFrame, cols: Sequence[str] = (), by: Sequence[str] = ()) -> DataFrame:
-    return lines.select(*by, "order_id", *cols, money("price").alias("price"))
+    return lines.select(*by, "order_id", *cols, money_of(lines, "price").alias("price"))
 
 
 def line_totals(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -68,8 +68,8 @@ def sales_per_state(orders: DataFrame, lines: DataFrame, buyers: DataFrame, by:
 def _state_product_totals(orders: DataFrame, lines: DataFrame, buyers: DataFrame, with_freight: bool = False) -> DataFrame:
     """Delivered lines aggregated to (customer_state, product_id)."""
     per_order = with_buyer(delivered_orders(orders), buyers)
-    extra = [money("freight_value").alias("freight")] if with_freight else []
-    items = lines.select("order_id", "product_id", money("price").alias("price"), *extra)
+    extra = [money_of(lines, "freight_value").alias("freight")] if with_freight else []
+    items = lines.select("order_id", "product_id", money_of(lines, "price").alias("price"), *extra)
     aggs = [F.sum("price").alias("_sum"), F.count("price").alias("_cnt")]
     if with_freight:
         aggs.append(F.sum("freight").alias("_freight"))
@@ -139,9 +139,7 @@ def sales_per_state_by_status(orders: DataFrame, lines: DataFrame, buyers: DataF
 
 def sales_per_state_by_month(orders: DataFrame, lines: DataFrame, buyers: DataFrame) -> DataFrame:
     """Delivered revenue per buyer state and purchase month (first day of the month)."""
-    from lakeshore.functions.values import timestamp_text
-
-    month = F.trunc(timestamp_text("order_purchase_timestamp").cast("date"), "month")
+    month = F.trunc(timestamp_of(orders, "order_purchase_timestamp").cast("date"), "month")
     delivered = orders.where(is_delivered()).select("order_id", "customer_id", month.alias("purchase_month"))
     per_order = with_buyer(delivered, buyers)
     return (
@@ -203,7 +201,10 @@ def sales_fact(orders: DataFrame, lines: DataFrame, products: DataFrame, buyers:
     """Line-level delivered sales: order, buyer state, line, product category and price."""
     per_order = with_buyer(delivered_orders(orders), buyers)
     items = lines.select(
-        "order_id", F.col("order_item_id").cast("int").alias("order_item_id"), "product_id", money("price").alias("price")
+        "order_id",
+        F.col("order_item_id").try_cast("int").alias("order_item_id"),
+        "product_id",
+        money_of(lines, "price").alias("price"),
     )
     return (
         per_order.join(items, "order_id", "left")

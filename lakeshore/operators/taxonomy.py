@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lakeshore.operators.history import pick_first_row
 from lakeshore.operators.nested import flatten
@@ -23,6 +24,8 @@ FLAT_COLUMNS = (
     "secao_observacoes",
 )
 
+FLAT_SCHEMA = StructType([StructField(c, StringType()) for c in FLAT_COLUMNS])
+
 # Levels from the class upwards, with the id column of each.
 LEVELS = (("classe", "id"), ("grupo", "grupo_id"), ("divisao", "divisao_id"), ("secao", "secao_id"))
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeshore.functions.dates import stamp
-from lakeshore.functions.values import cents, is_delivered, money, values_agree
+from lakeshore.functions.values import cents, is_delivered, money_of, values_agree
 from lakeshore.operators.joins import join_null_safe
 from lakeshore.operators.quantiles import approx_cuts, exact_cuts
 
@@ -40,7 +40,7 @@ CATALOGUE_COLUMNS = (
 def product_means(lines: DataFrame) -> DataFrame:
     """Per product id in the lines: lines, priced lines and exact mean price (double)."""
     return (
-        lines.select("product_id", money("price").alias("price"))
+        lines.select("product_id", money_of(lines, "price").alias("price"))
         .groupBy("product_id")
         .agg(
             F.count(F.lit(1)).alias("lines"),
@@ -91,7 +91,7 @@ def product_price_tiers(products: DataFrame, lines: DataFrame, ref_date: str | d
     catalogue = products.select(
         "product_id",
         "product_category_name",
-        *[F.col(c).cast("int").alias(c) for c in CATALOGUE_COLUMNS[2:]],
+        *[F.col(c).try_cast("int").alias(c) for c in CATALOGUE_COLUMNS[2:]],
     )
     return stamp(catalogue.join(tiers, "product_id", "left"), ref_date).select(
         *CATALOGUE_COLUMNS, "price_category", "YEAR", "MONTH", "DAY"
@@ -120,7 +120,7 @@ def product_sales_summary(products: DataFrame, lines: DataFrame, orders: DataFra
     tiers = product_tiers(lines, exact=True)
     delivered = orders.where(is_delivered()).select("order_id")
     delivered_revenue = (
-        lines.select("order_id", "product_id", money("price").alias("price"))
+        lines.select("order_id", "product_id", money_of(lines, "price").alias("price"))
         .join(delivered, "order_id")
         .groupBy("product_id")
         .agg(F.sum("price").alias("_delivered"))

@@ -39,7 +39,7 @@ def type_orders(orders: DataFrame, ref_date: str | dt.date) -> DataFrame:
 def type_lines(lines: DataFrame, ref_date: str | dt.date) -> DataFrame:
     typed = snapshot(lines, ref_date).withColumns(
         {
-            "order_item_id": F.col("order_item_id").cast("int"),
+            "order_item_id": F.col("order_item_id").try_cast("int"),
             "shipping_limit_date": timestamp_text("shipping_limit_date"),
             "price": money("price"),
             "freight_value": money("freight_value"),
@@ -49,7 +49,7 @@ def type_lines(lines: DataFrame, ref_date: str | dt.date) -> DataFrame:
 
 
 def type_products(products: DataFrame, ref_date: str | dt.date) -> DataFrame:
-    typed = snapshot(products, ref_date).withColumns({c: F.col(c).cast("int") for c in PRODUCT_ATTRIBUTES})
+    typed = snapshot(products, ref_date).withColumns({c: F.col(c).try_cast("int") for c in PRODUCT_ATTRIBUTES})
     return _finish(typed, PRODUCTS, ref_date)
 
 
@@ -64,8 +64,8 @@ def type_sellers(sellers: DataFrame, ref_date: str | dt.date) -> DataFrame:
 def type_payments(payments: DataFrame, ref_date: str | dt.date) -> DataFrame:
     typed = snapshot(payments, ref_date).withColumns(
         {
-            "payment_sequential": F.col("payment_sequential").cast("int"),
-            "payment_installments": F.col("payment_installments").cast("int"),
+            "payment_sequential": F.col("payment_sequential").try_cast("int"),
+            "payment_installments": F.col("payment_installments").try_cast("int"),
             "payment_value": money("payment_value"),
         }
     )
