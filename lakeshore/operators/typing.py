@@ -27,17 +27,25 @@ from lakeshore.sources.tables import (
 )
 
 
-def _finish(df: DataFrame, table: str, ref_date: str | dt.date) -> DataFrame:
-    return stamp(df, ref_date).select(*RAW_SCHEMAS[table].fieldNames())
+def _finish(df: DataFrame, table: str, ref_date: str | dt.date | None) -> DataFrame:
+    dated = stamp(df, ref_date) if ref_date is not None else df.withColumns(padded_dates())
+    return dated.select(*RAW_SCHEMAS[table].fieldNames())
 
 
-def type_orders(orders: DataFrame, ref_date: str | dt.date) -> DataFrame:
-    typed = snapshot(orders, ref_date).withColumns({c: timestamp_text(c) for c in ORDER_TIMESTAMPS})
-    return _finish(typed, ORDERS, ref_date)
+def padded_dates() -> dict:
+    """Each row's own date parts, zero-padded."""
+    return {
+        c: F.lpad(F.col(c).try_cast("int").cast("string"), w, "0") for c, w in (("YEAR", 4), ("MONTH", 2), ("DAY", 2))
+    }
 
 
-def type_lines(lines: DataFrame, ref_date: str | dt.date) -> DataFrame:
-    typed = snapshot(lines, ref_date).withColumns(
+def type_line_rows(lines: DataFrame) -> DataFrame:
+    """Type order lines of any dates, keeping each row's own (padded) load date."""
+    return _finish(_typed_lines(lines), LINES, None)
+
+
+def _typed_lines(lines: DataFrame) -> DataFrame:
+    return lines.withColumns(
         {
             "order_item_id": F.col("order_item_id").try_cast("int"),
             "shipping_limit_date": timestamp_text("shipping_limit_date"),
@@ -45,7 +53,15 @@ def type_lines(lines: DataFrame, ref_date: str | dt.date) -> DataFrame:
             "freight_value": money("freight_value"),
         }
     )
-    return _finish(typed, LINES, ref_date)
+
+
+def type_orders(orders: DataFrame, ref_date: str | dt.date) -> DataFrame:
+    typed = snapshot(orders, ref_date).withColumns({c: timestamp_text(c) for c in ORDER_TIMESTAMPS})
+    return _finish(typed, ORDERS, ref_date)
+
+
+def type_lines(lines: DataFrame, ref_date: str | dt.date) -> DataFrame:
+    return _finish(_typed_lines(snapshot(lines, ref_date)), LINES, ref_date)
 
 
 def type_products(products: DataFrame, ref_date: str | dt.date) -> DataFrame:
