@@ -9,10 +9,10 @@ found in three distributed steps:
 
 1. a sketch with a small rank error brackets the target between two observed
    values ``lo`` and ``hi``;
-2. one pass counts the values below ``lo`` exactly;
-3. the values inside ``[lo, hi]`` are collapsed to (value, count) pairs and
-   only those (a bounded number, about ``6 n / accuracy`` distinct values per
-   cut) are ranked.
+2. one aggregation counts the values below ``lo`` exactly and collapses the
+   values inside ``[lo, hi]`` to (value, count) pairs;
+3. only those pairs (a bounded number, about ``6 n / accuracy`` distinct
+   values per cut) are ranked by a running count.
 
 If the sketch ever failed to bracket the target the query raises rather than
 return a wrong cut.
@@ -79,26 +79,27 @@ def exact_cuts(
         arr = one.select(F.col("s.b")).scalar()
         paired = vals.select("_v", F.inline(arr))
 
-    below = paired.groupBy(*by, "i").agg(F.count(F.when(F.col("_v") < F.col("lo"), 1)).alias("below"))
-    inside = (
-        paired.where((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
+    # One aggregation: values below the bracket collapse into a single row
+    # with a NULL value (sorted first), values inside keep one row each.
+    counted = (
+        paired.where(F.col("_v") <= F.col("hi"))
+        .withColumn("_v", F.when(F.col("_v") >= F.col("lo"), F.col("_v")))
         .groupBy(*by, "i", "t", "_v")
         .agg(F.count(F.lit(1)).alias("c"))
     )
-    w = Window.partitionBy(*by, "i").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = join_null_safe(inside, below, [*by, "i"]).withColumn("_cum", F.col("below") + F.sum("c").over(w))
-    hits = (
-        ranked.where((F.col("_cum") >= F.col("t")) & (F.col("_cum") - F.col("c") < F.col("t")))
-        .select(*by, "i", F.col("_v").alias("q"))
+    w = Window.partitionBy(*by, "i").orderBy(F.col("_v").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
-    wide = hits.groupBy(*by).pivot("i", list(range(k))).agg(F.first("q"))
-    for i in range(k):
-        wide = wide.withColumnRenamed(str(i), f"q{i + 1}")
-
+    ranked = counted.withColumn("_cum", F.sum("c").over(w))
+    hits = ranked.where(
+        F.col("_v").isNotNull() & (F.col("_cum") >= F.col("t")) & (F.col("_cum") - F.col("c") < F.col("t"))
+    )
+    picks = [F.max(F.when(F.col("i") == i, F.col("_v"))).alias(f"q{i + 1}") for i in range(k)]
     if by:
+        wide = hits.groupBy(*by).agg(*picks)
         result = join_null_safe(stats.select(*by, "n"), wide, by, "left")
     else:
-        cuts = wide.select(F.struct(*[f"q{i + 1}" for i in range(k)]).alias("s")).scalar()
+        cuts = hits.agg(F.struct(*picks).alias("s")).scalar()
         result = stats.select("n", *[cuts[f"q{i + 1}"].alias(f"q{i + 1}") for i in range(k)])
     missing = F.lit(False)
     for i in range(k):

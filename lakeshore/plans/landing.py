@@ -8,13 +8,11 @@ A, then B, then A again leaves B intact and A replaced.
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.functions.dates import DATE_COLUMNS, parse_ref_date, snapshot, stamp
-from lakeshore.session import fresh_folder
+from lakeshore.session import fresh_folder, run_concurrently
 from lakeshore.sources import feed
 from lakeshore.sources.lake import LANDING, Lake
 from lakeshore.sources.tables import LANDING_SCHEMAS, RESPONSES, SOURCE_TABLES, Sources, text_schema
@@ -48,13 +46,6 @@ def require_snapshots(sources: Sources, ref_date: str | dt.date, tables=SOURCE_T
     return counts
 
 
-def _parallel(jobs) -> None:
-    """Run independent Spark writes as concurrent jobs of one session."""
-    with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
-        for f in [pool.submit(j) for j in jobs]:
-            f.result()
-
-
 def write_landing_tables(spark: SparkSession, sources: Sources, lake: Lake, ref_date, tables=SOURCE_TABLES) -> None:
     day = parse_ref_date(ref_date)
 
@@ -64,7 +55,7 @@ def write_landing_tables(spark: SparkSession, sources: Sources, lake: Lake, ref_
 
         return run
 
-    _parallel([land(t) for t in tables])
+    run_concurrently([land(t) for t in tables])
 
 
 def landing_inventory(lake: Lake, tables=SOURCE_TABLES) -> DataFrame:
@@ -106,7 +97,7 @@ def write_landing_feed(spark: SparkSession, responses: DataFrame, lake: Lake, re
     day = parse_ref_date(ref_date)
     rows = feed.class_rows(responses)
     bad = feed.quarantine(responses)
-    _parallel(
+    run_concurrently(
         [
             lambda: lake.write_json(stamp(rows, day), FEED),
             lambda: lake.write_parquet(stamp(bad, day), FEED_QUARANTINE, layer=LANDING),

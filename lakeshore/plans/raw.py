@@ -15,7 +15,7 @@ from lakeshore.operators.nested import flatten
 from lakeshore.operators.taxonomy import FLAT_COLUMNS, FLAT_SCHEMA
 from lakeshore.operators.typing import TYPERS
 from lakeshore.plans import landing
-from lakeshore.session import fresh_folder
+from lakeshore.session import fresh_folder, run_concurrently
 from lakeshore.sources.lake import LANDING, RAW, Lake
 from lakeshore.sources.tables import (
     BUYERS,
@@ -48,7 +48,7 @@ def convert_tables(spark: SparkSession, lake: Lake, ref_date: str | dt.date, tab
     if missing:
         raise NotLandedError(f"{day} was never landed for: {', '.join(missing)}")
     sources = landed(lake, day, tables)
-    landing._parallel([(lambda t=t: lake.write_parquet(TYPERS[t](sources[t], day), t)) for t in tables])
+    run_concurrently([(lambda t=t: lake.write_parquet(TYPERS[t](sources[t], day), t)) for t in tables])
 
 
 def raw_inventory(lake: Lake, tables=SOURCE_TABLES) -> DataFrame:

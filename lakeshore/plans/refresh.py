@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from lakeshore.functions.dates import DATE_COLUMNS, load_date, load_dates, parse_ref_date, reference_date, snapshot
 from lakeshore.operators import sales, tiers
 from lakeshore.plans import landing, raw
-from lakeshore.session import fresh_folder
+from lakeshore.session import fresh_folder, run_concurrently
 from lakeshore.sources.lake import CURATED, LANDING, RAW, Lake
 from lakeshore.sources.tables import BUYERS, LINES, ORDERS, PRODUCTS, RAW_SCHEMAS, RESPONSES, SOURCE_TABLES, Sources
 
@@ -66,26 +66,25 @@ def run_refresh(
         raise landing.MissingSnapshotError(f"no rows for {ref_date} in: {', '.join(missing)}")
     if not present:
         raise landing.MissingSnapshotError(f"no source has rows for {ref_date}")
-    done: list[str] = []
-
-    def step(name: str, action) -> bool:
-        if stop_after is not None and len(done) >= stop_after:
-            return False
-        action()
-        done.append(name)
-        return True
-
-    plan = [
-        ("land_tables", lambda: landing.write_landing_tables(spark, sources, lake, ref_date, present)),
-        ("land_feed", lambda: landing.write_landing_feed(spark, sources[RESPONSES], lake, ref_date)),
-        ("raw_tables", lambda: raw.convert_tables(spark, lake, ref_date, present)),
-        ("raw_feed", lambda: raw.convert_feed(spark, lake, ref_date)),
+    phases = [
+        [
+            ("land_tables", lambda: landing.write_landing_tables(spark, sources, lake, ref_date, present)),
+            ("land_feed", lambda: landing.write_landing_feed(spark, sources[RESPONSES], lake, ref_date)),
+        ],
+        [
+            ("raw_tables", lambda: raw.convert_tables(spark, lake, ref_date, present)),
+            ("raw_feed", lambda: raw.convert_feed(spark, lake, ref_date)),
+        ],
+        [(name, lambda n=name: lake.write_report(build_reports(lake, ref_date)[n], n, fmt)) for name in REPORTS],
     ]
-    for name in REPORTS:
-        plan.append((name, lambda n=name: lake.write_report(build_reports(lake, ref_date)[n], n, fmt)))
-    for name, action in plan:
-        if not step(name, action):
+    done: list[str] = []
+    for phase in phases:
+        todo = phase if stop_after is None else phase[: max(0, stop_after - len(done))]
+        if not todo:
             break
+        # Steps of one phase are independent; they run as concurrent Spark jobs.
+        run_concurrently([action for _, action in todo])
+        done.extend(name for name, _ in todo)
     return done
 
 

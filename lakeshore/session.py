@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -29,3 +31,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder below the checkpoint root for one run's output."""
     return f"{checkpoint_root(spark)}/lakeshore/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def run_concurrently(jobs: list[Callable[[], None]]) -> None:
+    """Run independent actions (typically writes) as concurrent Spark jobs.
+
+    The scheduler interleaves their tasks, so several small writes share the
+    cluster instead of queueing one after another. The first failure is
+    raised after all have finished.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
+        futures = [pool.submit(j) for j in jobs]
+        errors = [f.exception() for f in futures]
+    for e in errors:
+        if e is not None:
+            raise e

@@ -37,25 +37,28 @@ def _parsed(body: Column) -> Column:
     return F.from_json(body, BODY_SCHEMA)
 
 
-def _failure_reason(status: Column, body: Column) -> Column:
-    variant = F.try_parse_json(body)
-    shape = F.schema_of_variant(variant)
-    parsed = _parsed(body)
-    is_array_of_objects = (
-        shape.startswith("ARRAY<")
-        & parsed.isNotNull()
-        & F.forall(parsed, lambda x: x.isNotNull())
-    )
+def _failure_reason(status: Column, body: Column, parsed: Column) -> Column:
+    """Why a response yields no rows, or NULL when it is good.
+
+    The body is parsed once with the class schema. Only bodies that fail that
+    parse (or are not an array) are parsed again to tell text that is not
+    JSON at all from JSON of the wrong shape.
+    """
+    is_array = body.rlike(r"^\s*\[")
+    ok = is_array & parsed.isNotNull() & F.forall(parsed, lambda x: x.isNotNull())
     return (
         F.when(status != OK_STATUS, F.lit("status"))
-        .when(variant.isNull(), F.lit("not_json"))
-        .when(~F.coalesce(is_array_of_objects, F.lit(False)), F.lit("not_array"))
+        .when(F.coalesce(ok, F.lit(False)), F.lit(None).cast("string"))
+        .when(F.try_parse_json(body).isNull(), F.lit("not_json"))
+        .otherwise(F.lit("not_array"))
     )
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
-    """Responses with a ``reason`` column: NULL when good, else why they fail."""
-    return responses.withColumn("reason", _failure_reason(F.col("status_code"), F.col("body")))
+    """Responses with ``_classes`` (the parsed body) and ``reason``: NULL when
+    good, else why they fail."""
+    parsed = responses.withColumn("_classes", F.when(F.col("status_code") == OK_STATUS, _parsed(F.col("body"))))
+    return parsed.withColumn("reason", _failure_reason(F.col("status_code"), F.col("body"), F.col("_classes")))
 
 
 def quarantine(responses: DataFrame) -> DataFrame:
@@ -70,4 +73,4 @@ def quarantine(responses: DataFrame) -> DataFrame:
 def class_rows(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per class object of every good response (``[]`` gives none)."""
     good = classify_responses(responses).where(F.col("reason").isNull())
-    return good.select(*keep, F.inline(_parsed(F.col("body"))))
+    return good.select(*keep, F.inline("_classes"))
