@@ -80,9 +80,16 @@ def raw_tables(spark: SparkSession, source_root: str, ref_date=None, lake_root:
 FLAT_FEED = "activity_classes"
 
 
-def convert_feed(spark: SparkSession, lake: Lake, ref_date) -> None:
+def convert_feed(spark: SparkSession, lake: Lake, ref_date, landed_now: bool = False) -> None:
+    """Flatten one landed date of the feed into raw.
+
+    A date without a landing partition fails, unless the caller has just
+    landed it (``landed_now``): then the feed simply had no class rows.
+    """
     day = parse_ref_date(ref_date)
     if not lake.partition_exists(LANDING, landing.FEED, day):
+        if landed_now:
+            return
         raise NotLandedError(f"the feed was never landed for {day}")
     rows = landing.read_landed_feed(lake, day)
     lake.write_parquet(flatten(rows, keep=()).select(*_flat_columns(), *DATE_COLUMNS), FLAT_FEED)

@@ -73,7 +73,7 @@ def run_refresh(
         ],
         [
             ("raw_tables", lambda: raw.convert_tables(spark, lake, ref_date, present)),
-            ("raw_feed", lambda: raw.convert_feed(spark, lake, ref_date)),
+            ("raw_feed", lambda: raw.convert_feed(spark, lake, ref_date, landed_now=True)),
         ],
         [(name, lambda n=name: lake.write_report(build_reports(lake, ref_date)[n], n, fmt)) for name in REPORTS],
     ]

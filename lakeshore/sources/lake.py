@@ -37,6 +37,9 @@ CSV_WRITE = {
     "quoteAll": "false",
     "encoding": "UTF-8",
 }
+# On read, an unquoted empty field (a NULL as written) is reported as the
+# NUL character, which text data never holds, so it cannot be confused with
+# a quoted empty string.
 CSV_READ = {
     "header": "true",
     "quote": '"',
@@ -44,7 +47,7 @@ CSV_READ = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": "\u0000",
     "emptyValue": "",
     "mode": "FAILFAST",
     "encoding": "UTF-8",
