@@ -143,15 +143,21 @@ def orders_per_purchase_day_stream(
     orders_schema: StructType,
     kept_path: str,
     checkpoint: str,
-    delay: str = "30 days",
+    delay_days: int = 30,
     trigger: dict | None = None,
     files_per_batch: int = 1,
 ) -> None:
-    """Keep (order, purchase day) arrivals whose purchase time is not later
-    than ``delay`` behind the latest purchase time of earlier batches.
-
-    The watermark drops late rows in the deduplication operator; its state
-    is evicted once the watermark passes, so state stays bounded.
+    """Keep (order, purchase day) arrivals whose purchase time is not before
+    the watermark: the latest purchase time of all earlier batches minus
+    ``delay_days``.
+
+    Run it once per arriving load date (the daily schedule): each run ends
+    with a no-data batch that moves the watermark, so the next date's batch
+    is judged against every earlier date. Spark treats a row exactly on the
+    watermark as late, while here it is kept; purchase times are whole
+    seconds, so one extra millisecond of delay keeps exactly those rows. The
+    deduplication state is evicted once the watermark passes it, so state
+    stays bounded.
     """
     orders = spark.readStream.schema(orders_schema).option("maxFilesPerTrigger", files_per_batch).parquet(orders_inbox)
     purchase = timestamp_text("order_purchase_timestamp")
@@ -161,7 +167,7 @@ def orders_per_purchase_day_stream(
     events = (
         orders.select("order_id", F.when(purchase.isNotNull(), instant).alias("event_time"), F.to_date(purchase).alias("purchase_day"))
         .where(F.col("event_time").isNotNull())
-        .withWatermark("event_time", delay)
+        .withWatermark("event_time", f"{delay_days} days 1 milliseconds")
         .dropDuplicates(["order_id", "purchase_day", "event_time"])
     )
     _run(
