@@ -5,7 +5,7 @@ cut is an observed value whose rank is within ``n / accuracy`` of the target.
 
 The exact cut at probability ``p`` is the value at ascending rank
 ``ceil(p * n)``. Finding it must not gather all values into one task, so it is
-found in three distributed steps:
+found in three distributed steps (per group, or once over the whole input):
 
 1. a sketch with a small rank error brackets the target between two observed
    values ``lo`` and ``hi``;
@@ -40,14 +40,83 @@ def approx_cuts(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[
     return agg.select(*by, "n", *[F.col("_q")[i].alias(f"q{i + 1}") for i in range(len(probs))])
 
 
+def approx_cut_values(df: DataFrame, value: str, probs: Sequence[float], relative_error: float = 0.01) -> tuple[int, list]:
+    """``(n, [cut per probability])`` from Spark's quantile sketch: each cut is
+    an observed value whose rank is within ``relative_error * n`` of the
+    target (``DataFrame.approxQuantile``, one Spark job)."""
+    vals = df.where(F.col(value).isNotNull()).select(value)
+    row = vals.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx(value, list(probs), round(1 / relative_error)).alias("q")).first()
+    if row["n"] == 0:
+        return 0, [None] * len(probs)
+    return row["n"], list(row["q"])
+
+
+def exact_cut_values(
+    df: DataFrame, value: str, probs: Sequence[float], accuracy: int = BRACKET_ACCURACY
+) -> tuple[int, list]:
+    """``(n, [cut per probability])`` over the whole of ``df``, exactly.
+
+    Like ``DataFrame.approxQuantile`` this runs Spark jobs and returns plain
+    values: one aggregation for the count and the sketch brackets, one for
+    the counts below and inside the brackets (only the k cut values come
+    back). Checkpoint ``df`` first when it is expensive to recompute.
+    """
+    probs = list(probs)
+    margin = 3.0 / accuracy
+    brackets = [max(0.0, p - margin) for p in probs] + [min(1.0, p + margin) for p in probs]
+    vals = df.where(F.col(value).isNotNull()).select(F.col(value).alias("_v"))
+    first = vals.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("_v", brackets, accuracy).alias("b")).first()
+    n, b = first["n"], first["b"]
+    if n == 0:
+        return 0, [None] * len(probs)
+    k = len(probs)
+    targets = [max(1, math.ceil(p * n)) for p in probs]
+    per_cut = F.array(
+        *[
+            F.struct(F.lit(i).alias("i"), F.lit(targets[i]).alias("t"), F.lit(b[i]).alias("lo"), F.lit(b[k + i]).alias("hi"))
+            for i in range(k)
+        ]
+    )
+    paired = vals.select("_v", F.inline(per_cut))
+    hits = _bracket_hits(paired, []).collect()
+    found = {r["i"]: r["_v"] for r in hits}
+    if len(found) != k:
+        raise RuntimeError("quantile bracket missed its target rank")
+    return n, [found[i] for i in range(k)]
+
+
+def _bracket_hits(paired: DataFrame, by: Sequence[str]) -> DataFrame:
+    """From (value, cut, target, lo, hi) rows, the value at each target rank.
+
+    One aggregation: values below the bracket collapse into a single row with
+    a NULL value (sorted first), values inside keep one row each; a running
+    count over the bracket finds the target.
+    """
+    counted = (
+        paired.where(F.col("_v") <= F.col("hi"))
+        .withColumn("_v", F.when(F.col("_v") >= F.col("lo"), F.col("_v")))
+        .groupBy(*by, "i", "t", "_v")
+        .agg(F.count(F.lit(1)).alias("c"))
+    )
+    w = Window.partitionBy(*by, "i").orderBy(F.col("_v").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    ranked = counted.withColumn("_cum", F.sum("c").over(w))
+    return ranked.where(
+        F.col("_v").isNotNull() & (F.col("_cum") >= F.col("t")) & (F.col("_cum") - F.col("c") < F.col("t"))
+    ).select(*by, "i", "_v")
+
+
 def exact_cuts(
-    df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (), accuracy: int = BRACKET_ACCURACY
+    df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str], accuracy: int = BRACKET_ACCURACY
 ) -> DataFrame:
-    """One row per group: ``n`` and the exact value at rank ``ceil(p * n)`` per probability.
-
-    Equal values take consecutive ranks. With no values the cuts are NULL;
-    without ``by`` the result has exactly one row even for an empty input.
+    """One row per group of ``by``: ``n`` and the exact value at rank
+    ``ceil(p * n)`` per probability (lazy; groups meet their bounds by an
+    equi-join on the group key). Equal values take consecutive ranks; a
+    group without values has NULL cuts.
     """
+    if not by:
+        raise ValueError("exact_cuts needs group columns; use exact_cut_values for one global cut set")
     probs = list(probs)
     margin = 3.0 / accuracy
     brackets = [max(0.0, p - margin) for p in probs] + [min(1.0, p + margin) for p in probs]
@@ -70,37 +139,12 @@ def exact_cuts(
     )
     bounds = stats.select(*by, "n", F.inline(targets))
 
-    if by:
-        paired = join_null_safe(vals, bounds.drop("n"), by)
-    else:
-        # No grouping: the bounds are scalar subqueries, so every value row is
-        # compared with literals instead of being paired with a bounds table.
-        one = bounds.select(F.struct(*[F.collect_list(F.struct("i", "t", "lo", "hi")).alias("b")]).alias("s"))
-        arr = one.select(F.col("s.b")).scalar()
-        paired = vals.select("_v", F.inline(arr))
-
-    # One aggregation: values below the bracket collapse into a single row
-    # with a NULL value (sorted first), values inside keep one row each.
-    counted = (
-        paired.where(F.col("_v") <= F.col("hi"))
-        .withColumn("_v", F.when(F.col("_v") >= F.col("lo"), F.col("_v")))
-        .groupBy(*by, "i", "t", "_v")
-        .agg(F.count(F.lit(1)).alias("c"))
-    )
-    w = Window.partitionBy(*by, "i").orderBy(F.col("_v").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    ranked = counted.withColumn("_cum", F.sum("c").over(w))
-    hits = ranked.where(
-        F.col("_v").isNotNull() & (F.col("_cum") >= F.col("t")) & (F.col("_cum") - F.col("c") < F.col("t"))
-    )
+    paired = join_null_safe(vals, bounds.drop("n"), by)
+
+    hits = _bracket_hits(paired, by)
     picks = [F.max(F.when(F.col("i") == i, F.col("_v"))).alias(f"q{i + 1}") for i in range(k)]
-    if by:
-        wide = hits.groupBy(*by).agg(*picks)
-        result = join_null_safe(stats.select(*by, "n"), wide, by, "left")
-    else:
-        cuts = hits.agg(F.struct(*picks).alias("s")).scalar()
-        result = stats.select("n", *[cuts[f"q{i + 1}"].alias(f"q{i + 1}") for i in range(k)])
+    wide = hits.groupBy(*by).agg(*picks)
+    result = join_null_safe(stats.select(*by, "n"), wide, by, "left")
     missing = F.lit(False)
     for i in range(k):
         missing = missing | F.col(f"q{i + 1}").isNull()
@@ -112,7 +156,3 @@ def exact_cuts(
         ).otherwise(F.col("n")),
     )
 
-
-def rank_of(n: int, p: float) -> int:
-    """The 1-based rank an exact cut takes (for checks)."""
-    return max(1, math.ceil(p * n))

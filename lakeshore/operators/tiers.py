@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lakeshore.functions.dates import stamp
 from lakeshore.functions.values import cents, is_delivered, money_of, values_agree
 from lakeshore.operators.joins import join_null_safe
-from lakeshore.operators.quantiles import approx_cuts, exact_cuts
+from lakeshore.operators.quantiles import approx_cut_values, exact_cut_values, exact_cuts
 
 # Tier labels, lowest first, and the probabilities of the two cut points.
 TIER_LABELS = ("baixo", "medio", "alto")
@@ -56,11 +56,16 @@ def product_means(lines: DataFrame) -> DataFrame:
     )
 
 
-def tier_cuts(means: DataFrame, exact: bool, by: Sequence[str] = (), probs: Sequence[float] = TIER_PROBABILITIES) -> DataFrame:
-    """``n``, ``q1``, ``q2`` over the non-NULL means (one row, or one per group)."""
+def cut_values(means: DataFrame, exact: bool, probs: Sequence[float] = TIER_PROBABILITIES) -> tuple[int, list]:
+    """``(n, [q1, q2])`` over the non-NULL means; runs small Spark jobs.
+
+    Approximate cuts come from the quantile sketch at 1% rank error, exact
+    ones from ``exact_cut_values``. Checkpoint ``means`` first: it is read
+    by each job.
+    """
     if exact:
-        return exact_cuts(means, "avg_price", probs, by=by)
-    return approx_cuts(means, "avg_price", probs, by=by, accuracy=CUT_ACCURACY)
+        return exact_cut_values(means, "avg_price", probs)
+    return approx_cut_values(means, "avg_price", probs, relative_error=1 / CUT_ACCURACY)
 
 
 def tier(mean: Column, sold: Column, q1: Column, q2: Column, labels: Sequence[str] = TIER_LABELS) -> Column:
@@ -73,21 +78,23 @@ def tier(mean: Column, sold: Column, q1: Column, q2: Column, labels: Sequence[st
     )
 
 
-def product_tiers(lines: DataFrame, exact: bool) -> DataFrame:
-    """Per sold product id: mean price and tier against the global cuts."""
-    means = product_means(lines)
-    cuts = tier_cuts(means, exact).select(F.struct("q1", "q2").alias("s")).scalar()
+def _cut(value) -> Column:
+    return F.lit(value).cast("double")
+
+
+def tiered_products(means: DataFrame, q1, q2) -> DataFrame:
+    """Per sold product id: lines, mean price and tier against the given cuts."""
     return means.select(
         "product_id",
         "lines",
         "avg_price",
-        tier(F.col("avg_price"), F.lit(True), cuts["q1"], cuts["q2"]).alias("price_category"),
+        tier(F.col("avg_price"), F.lit(True), _cut(q1), _cut(q2)).alias("price_category"),
     )
 
 
-def product_price_tiers(products: DataFrame, lines: DataFrame, ref_date: str | dt.date, exact: bool = False) -> DataFrame:
+def product_price_tiers(products: DataFrame, means: DataFrame, q1, q2, ref_date: str | dt.date) -> DataFrame:
     """The catalogue snapshot, one row per catalogue row, with each product's tier."""
-    tiers = product_tiers(lines, exact).select("product_id", "price_category")
+    tiers = tiered_products(means, q1, q2).select("product_id", "price_category")
     catalogue = products.select(
         "product_id",
         "product_category_name",
@@ -98,14 +105,23 @@ def product_price_tiers(products: DataFrame, lines: DataFrame, ref_date: str | d
     )
 
 
-def category_price_tiers(products: DataFrame, lines: DataFrame) -> DataFrame:
-    """Tiers with cut points computed within each product category."""
-    means = product_means(lines)
+def category_members(products: DataFrame, means: DataFrame) -> DataFrame:
+    """(product_id, category, mean) for every sold product in each category it
+    is catalogued with; sold products missing from the catalogue, or listed
+    without a category, fall in the NULL category."""
     pairs = products.select("product_id", "product_category_name").distinct()
     uncatalogued = means.select("product_id").join(pairs, "product_id", "left_anti")
     memberships = pairs.unionByName(uncatalogued.withColumn("product_category_name", F.lit(None).cast("string")))
-    grouped_means = memberships.join(means, "product_id")
-    cuts = tier_cuts(grouped_means, exact=True, by=["product_category_name"]).drop("n")
+    return memberships.join(means, "product_id")
+
+
+def category_price_tiers(products: DataFrame, means: DataFrame, members: DataFrame) -> DataFrame:
+    """Tiers with exact cut points computed within each product category.
+
+    ``members`` is ``category_members(products, means)``; cuts per category
+    are computed on the executors and joined back on the category key.
+    """
+    cuts = exact_cuts(members, "avg_price", TIER_PROBABILITIES, by=["product_category_name"]).drop("n")
     rows = products.select("product_id", "product_category_name").join(means, "product_id", "left")
     rows = join_null_safe(rows, cuts, ["product_category_name"], "left")
     return rows.select(
@@ -115,9 +131,9 @@ def category_price_tiers(products: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def product_sales_summary(products: DataFrame, lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Per catalogued product: units, mean price, delivered revenue and exact tier."""
-    tiers = product_tiers(lines, exact=True)
+def product_sales_summary(products: DataFrame, lines: DataFrame, orders: DataFrame, means: DataFrame, q1, q2) -> DataFrame:
+    """Per catalogued product: units, mean price, delivered revenue and tier."""
+    tiers = tiered_products(means, q1, q2)
     delivered = orders.where(is_delivered()).select("order_id")
     delivered_revenue = (
         lines.select("order_id", "product_id", money_of(lines, "price").alias("price"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.functions.dates import DATE_COLUMNS, load_date, load_dates, parse_ref_date, reference_date, snapshot
-from lakeshore.operators import sales, tiers
+from lakeshore.operators import sales
 from lakeshore.plans import landing, raw
 from lakeshore.session import fresh_folder, run_concurrently
 from lakeshore.sources.lake import CURATED, LANDING, RAW, Lake
@@ -34,14 +34,16 @@ def _raw_snapshot(lake: Lake, table: str, day: dt.date) -> DataFrame:
     return snapshot(lake.read_parquet(table, RAW_SCHEMAS[table]), day)
 
 
-def build_reports(lake: Lake, day: dt.date) -> dict[str, DataFrame]:
-    """The three curated reports of one date, computed from the raw layer."""
+def build_report(lake: Lake, day: dt.date, name: str) -> DataFrame:
+    """One curated report of one date, computed from the raw layer."""
+    from lakeshore.plans.reports import tiered_catalogue
+
     o, li, p, b = (_raw_snapshot(lake, t, day) for t in (ORDERS, LINES, PRODUCTS, BUYERS))
-    return {
-        "sales_per_state": sales.sales_per_state(o, li, b),
-        "sales_consolidated": sales.sales_consolidated(o, li, p, b),
-        "product_price_tiers": tiers.product_price_tiers(p, li, day),
-    }
+    if name == "sales_per_state":
+        return sales.sales_per_state(o, li, b)
+    if name == "sales_consolidated":
+        return sales.sales_consolidated(o, li, p, b)
+    return tiered_catalogue(p, li, day, exact=False)
 
 
 def run_refresh(
@@ -75,7 +77,7 @@ def run_refresh(
             ("raw_tables", lambda: raw.convert_tables(spark, lake, ref_date, present)),
             ("raw_feed", lambda: raw.convert_feed(spark, lake, ref_date, landed_now=True)),
         ],
-        [(name, lambda n=name: lake.write_report(build_reports(lake, ref_date)[n], n, fmt)) for name in REPORTS],
+        [(name, lambda n=name: lake.write_report(build_report(lake, ref_date, n), n, fmt)) for name in REPORTS],
     ]
     done: list[str] = []
     for phase in phases:
@@ -249,11 +251,13 @@ def catalog_reports(
     sources = Sources(spark, source_root)
     day = resolve_date(sources, ref_date)
     lake = Lake(spark, lake_root or fresh_folder(spark, "lake"))
+    from lakeshore.plans.reports import tiered_catalogue
+
     o, li, p, b = (snapshot(sources[t], day) for t in (ORDERS, LINES, PRODUCTS, BUYERS))
     built = {
         "sales_per_state": sales.sales_per_state(o, li, b),
         "sales_consolidated": sales.sales_consolidated(o, li, p, b),
-        "product_price_tiers": tiers.product_price_tiers(p, li, day),
+        "product_price_tiers": tiered_catalogue(p, li, day, exact=False),
     }
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     parts = []

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from lakeshore.functions.dates import latest_load_date, parse_ref_date, snapshot
 from lakeshore.operators import quality, sales, tiers
-from lakeshore.operators.quantiles import approx_cuts, exact_cuts
-from lakeshore.session import fresh_folder
+from lakeshore.operators.quantiles import approx_cuts
+from lakeshore.session import fresh_folder, materialize
 from lakeshore.sources.lake import Lake
 from lakeshore.sources.tables import (
     BUYERS,
@@ -70,19 +70,30 @@ def sales_consolidated(spark, source_root, ref_date: DateLike = None, lake_root:
     return _curated(spark, sales.sales_consolidated(o, li, p, b), "sales_consolidated", lake_root, fmt)
 
 
+def tiered_catalogue(products: DataFrame, lines: DataFrame, day: dt.date, exact: bool) -> DataFrame:
+    """The tiered catalogue of one date's snapshots.
+
+    The per-product means are checkpointed once; the two cut points are
+    computed from them by small Spark jobs (like ``approxQuantile``) and
+    enter the report plan as literals.
+    """
+    means = materialize(tiers.product_means(lines))
+    _, (q1, q2) = tiers.cut_values(means, exact)
+    return tiers.product_price_tiers(products, means, q1, q2, day)
+
+
 def product_price_tiers(
     spark, source_root, ref_date: DateLike = None, lake_root: str | None = None, fmt: str = "parquet", exact: bool = False
 ):
     """The catalogue with a price tier from approximate cuts, written to the curated layer."""
     day, (p, li) = snapshots(spark, source_root, ref_date, PRODUCTS, LINES)
-    report = tiers.product_price_tiers(p, li, day, exact=exact)
-    return _curated(spark, report, "product_price_tiers", lake_root, fmt)
+    return _curated(spark, tiered_catalogue(p, li, day, exact), "product_price_tiers", lake_root, fmt)
 
 
 def product_price_tiers_exact(spark, source_root, ref_date: DateLike = None):
     """The tiered catalogue with exact cut points (reproducible)."""
     day, (p, li) = snapshots(spark, source_root, ref_date, PRODUCTS, LINES)
-    return tiers.product_price_tiers(p, li, day, exact=True)
+    return tiered_catalogue(p, li, day, exact=True)
 
 
 # -- price statistics -----------------------------------------------------------
@@ -94,23 +105,30 @@ def product_mean_price(spark, source_root, ref_date: DateLike = None):
 
 
 def price_tier_cuts(spark, source_root, ref_date: DateLike = None):
+    """n and the two approximate cut points (sketch at 1% rank error), lazily."""
     _, (li,) = snapshots(spark, source_root, ref_date, LINES)
     return approx_cuts(tiers.product_means(li), "avg_price", tiers.TIER_PROBABILITIES, accuracy=tiers.CUT_ACCURACY)
 
 
 def price_tier_cuts_exact(spark, source_root, ref_date: DateLike = None):
+    """n and the two exact cut points, as a one-row frame."""
     _, (li,) = snapshots(spark, source_root, ref_date, LINES)
-    return exact_cuts(tiers.product_means(li), "avg_price", tiers.TIER_PROBABILITIES)
+    n, (q1, q2) = tiers.cut_values(materialize(tiers.product_means(li)), exact=True)
+    return spark.createDataFrame([(n, q1, q2)], "n bigint, q1 double, q2 double")
 
 
 def category_price_tiers(spark, source_root, ref_date: DateLike = None):
     _, (p, li) = snapshots(spark, source_root, ref_date, PRODUCTS, LINES)
-    return tiers.category_price_tiers(p, li)
+    means = materialize(tiers.product_means(li))
+    members = materialize(tiers.category_members(p, means))
+    return tiers.category_price_tiers(p, means, members)
 
 
 def product_sales_summary(spark, source_root, ref_date: DateLike = None):
     _, (p, li, o) = snapshots(spark, source_root, ref_date, PRODUCTS, LINES, ORDERS)
-    return tiers.product_sales_summary(p, li, o)
+    means = materialize(tiers.product_means(li))
+    _, (q1, q2) = tiers.cut_values(means, exact=True)
+    return tiers.product_sales_summary(p, li, o, means, q1, q2)
 
 
 def unsold_products(spark, source_root, ref_date: DateLike = None):

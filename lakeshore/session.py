@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -28,6 +28,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and return it read from there.
+
+    Used where several jobs read the same intermediate result: it is
+    computed once, and its lineage is cut, so a lost executor re-reads the
+    checkpoint instead of recomputing from the sources.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder below the checkpoint root for one run's output."""
     return f"{checkpoint_root(spark)}/lakeshore/{label}-{uuid.uuid4().hex[:12]}"
