@@ -2,18 +2,19 @@
 
 import pytest
 
-from lakeshore.plans import history, landing, raw, refresh, reports, taxonomy
+from lakeshore.plans import history, landing, raw, refresh, reports, steps, taxonomy
 from tests.compare import SQL_DIR, assert_same_rows, reference_rows
 from tests.conftest import data_dir
 
-MODULES = (reports, raw, landing, refresh, history, taxonomy)
+MODULES = (reports, raw, landing, refresh, history, taxonomy, steps)
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
 def job(name):
     for m in MODULES:
-        if hasattr(m, name):
-            return getattr(m, name)
+        f = getattr(m, name, None)
+        if f is not None and getattr(f, "__module__", None) == m.__name__:
+            return f
     raise LookupError(name)
 
 
