@@ -58,13 +58,14 @@ def write_landing_tables(spark: SparkSession, sources: Sources, lake: Lake, ref_
     run_concurrently([land(t) for t in tables])
 
 
-def landing_inventory(lake: Lake, tables=SOURCE_TABLES) -> DataFrame:
-    """Rows per table and landed date, read back with every column as text."""
-    parts = [
-        lake.partition_counts(lake.read_csv(t, text_schema(LANDING_SCHEMAS[t])), LANDING, t).drop("layer")
-        for t in tables
-        if lake.exists(lake.path(LANDING, t))
-    ]
+def landing_inventory(lake: Lake, tables=SOURCE_TABLES, day=None) -> DataFrame:
+    """Rows per table and landed date (or only ``day``), read back with every column as text."""
+
+    def read(t: str) -> DataFrame:
+        df = lake.read_csv(t, text_schema(LANDING_SCHEMAS[t]))
+        return df if day is None else snapshot(df, day)
+
+    parts = [lake.partition_counts(read(t), LANDING, t).drop("layer") for t in tables if lake.exists(lake.path(LANDING, t))]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -51,12 +51,14 @@ def convert_tables(spark: SparkSession, lake: Lake, ref_date: str | dt.date, tab
     run_concurrently([(lambda t=t: lake.write_parquet(TYPERS[t](sources[t], day), t)) for t in tables])
 
 
-def raw_inventory(lake: Lake, tables=SOURCE_TABLES) -> DataFrame:
-    parts = [
-        lake.partition_counts(lake.read_parquet(t, RAW_SCHEMAS[t]), RAW, t).drop("layer")
-        for t in tables
-        if lake.exists(lake.path(RAW, t))
-    ]
+def raw_inventory(lake: Lake, tables=SOURCE_TABLES, day=None) -> DataFrame:
+    """Rows per table and raw date (or only ``day``), read back from Parquet."""
+
+    def read(t: str) -> DataFrame:
+        df = lake.read_parquet(t, RAW_SCHEMAS[t])
+        return df if day is None else snapshot(df, day)
+
+    parts = [lake.partition_counts(read(t), RAW, t).drop("layer") for t in tables if lake.exists(lake.path(RAW, t))]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -90,19 +90,27 @@ def run_refresh(
     return done
 
 
-def lake_inventory(lake: Lake, fmt: str = "parquet") -> DataFrame:
-    """Rows per layer, table and date partition, read back from storage."""
+def lake_inventory(lake: Lake, fmt: str = "parquet", day: dt.date | None = None) -> DataFrame:
+    """Rows per layer, table and date partition, read back from storage.
+
+    With ``day``, the dated layers are read for that date only (partition
+    pruning), so the cost does not grow with the lake's history.
+    """
+
+    def dated(df: DataFrame) -> DataFrame:
+        return df if day is None else snapshot(df, day)
+
     parts = []
     if any(lake.exists(lake.path(LANDING, t)) for t in SOURCE_TABLES):
-        land = landing.landing_inventory(lake)
+        land = landing.landing_inventory(lake, day=day)
         parts.append(land.select(F.lit(LANDING).alias("layer"), *land.columns))
     if lake.exists(lake.path(LANDING, landing.FEED)):
-        parts.append(lake.partition_counts(lake.read_json(landing.FEED, landing.feed.CLASS_SCHEMA), LANDING, landing.FEED))
+        parts.append(lake.partition_counts(dated(lake.read_json(landing.FEED, landing.feed.CLASS_SCHEMA)), LANDING, landing.FEED))
     if any(lake.exists(lake.path(RAW, t)) for t in SOURCE_TABLES):
-        r = raw.raw_inventory(lake)
+        r = raw.raw_inventory(lake, day=day)
         parts.append(r.select(F.lit(RAW).alias("layer"), *r.columns))
     if lake.exists(lake.path(RAW, raw.FLAT_FEED)):
-        parts.append(lake.partition_counts(lake.read_parquet(raw.FLAT_FEED, raw.FLAT_SCHEMA), RAW, raw.FLAT_FEED))
+        parts.append(lake.partition_counts(dated(lake.read_parquet(raw.FLAT_FEED, raw.FLAT_SCHEMA)), RAW, raw.FLAT_FEED))
     for name in REPORTS:
         if not lake.exists(lake.path(CURATED, name)):
             continue
@@ -134,12 +142,14 @@ def daily_refresh(
     stop_after: int | None = None,
 ) -> DataFrame:
     """Take one run date from sources through landing and raw to the curated
-    reports; returns the lake inventory."""
+    reports; returns what the run left in the lake: the rows of the date's
+    landing and raw partitions and of the curated reports."""
     sources = Sources(spark, source_root)
     run_day = parse_ref_date(run_date) if run_date is not None else _default_run_date(sources)
     lake = Lake(spark, lake_root or fresh_folder(spark, "lake"))
-    run_refresh(spark, sources, lake, reference_date(run_day), fmt, stop_after)
-    return lake_inventory(lake, fmt)
+    ref = reference_date(run_day)
+    run_refresh(spark, sources, lake, ref, fmt, stop_after)
+    return lake_inventory(lake, fmt, day=ref)
 
 
 def daily_refresh_restart(

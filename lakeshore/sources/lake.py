@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from lakeshore.functions.dates import DATE_COLUMNS, snapshot
+from lakeshore.functions.dates import DATE_COLUMNS
 
 LANDING, RAW, CURATED = "landing", "raw", "curated"
 
@@ -124,9 +124,6 @@ class Lake:
             reader = reader.schema(dated_schema(schema))
         return reader.parquet(self.path(layer, table))
 
-    def read_snapshot(self, df: DataFrame, ref_date: str | dt.date) -> DataFrame:
-        return snapshot(df, ref_date)
-
     # -- curated reports -----------------------------------------------
     def write_report(self, df: DataFrame, name: str, fmt: str = "parquet") -> str:
         """Replace a whole report. ``fmt`` is any installed source; an

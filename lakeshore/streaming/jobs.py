@@ -9,7 +9,6 @@ started again at any time to pick up new files.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
