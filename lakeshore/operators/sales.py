@@ -301,3 +301,35 @@ def approx_price_percentiles_by_category(lines: DataFrame, products: DataFrame,
         F.col("_p")[0].cast("decimal(18,2)").alias("p50"),
         F.col("_p")[1].cast("decimal(18,2)").alias("p90"),
     )
+
+
+def delivery_performance(orders: DataFrame, buyers: DataFrame) -> DataFrame:
+    """Delivered orders per buyer state and purchase month: how many, mean days
+    from purchase to delivery, and the share delivered after the estimated date.
+
+    Each delivered order id counts once (repeated rows collapse: earliest
+    purchase, latest delivery and estimate); days and lateness use only
+    orders whose timestamps read. The order-level aggregate runs before the
+    buyer join, so the join meets one row per order.
+    """
+    per_order = (
+        orders.where(is_delivered())
+        .groupBy("order_id", "customer_id")
+        .agg(
+            F.min(timestamp_of(orders, "order_purchase_timestamp")).alias("purchased"),
+            F.max(timestamp_of(orders, "order_delivered_customer_date")).alias("delivered"),
+            F.max(timestamp_of(orders, "order_estimated_delivery_date")).alias("estimated"),
+        )
+    )
+    days = F.timestamp_diff("SECOND", F.col("purchased"), F.col("delivered")) / F.lit(86_400.0)
+    timed = F.col("purchased").isNotNull() & F.col("delivered").isNotNull()
+    judged = F.col("delivered").isNotNull() & F.col("estimated").isNotNull()
+    with_state = with_buyer(per_order, buyers).withColumn("purchase_month", F.trunc(F.col("purchased").cast("date"), "month"))
+    return with_state.groupBy("customer_state", "purchase_month").agg(
+        F.countDistinct("order_id").alias("delivered_orders"),
+        F.avg(F.when(timed, days)).alias("avg_delivery_days"),
+        F.try_divide(
+            F.count(F.when(judged & (F.col("delivered") > F.col("estimated")), 1)).cast("double"),
+            F.count(F.when(judged, 1)).cast("double"),
+        ).alias("late_share"),
+    )

@@ -199,6 +199,12 @@ def sales_rollup_consistency(spark, source_root, ref_date: DateLike = None):
     return sales.rollup_consistency(sales.sales_per_state(o, li, b), sales.sales_consolidated(o, li, p, b))
 
 
+def delivery_performance_by_state(spark, source_root, ref_date: DateLike = None):
+    """Delivered orders, mean delivery days and late share per buyer state and purchase month."""
+    _, (o, b) = snapshots(spark, source_root, ref_date, ORDERS, BUYERS)
+    return sales.delivery_performance(o, b)
+
+
 def approx_distinct_buyers_per_state(spark, source_root, ref_date: DateLike = None):
     _, (o, b) = snapshots(spark, source_root, ref_date, ORDERS, BUYERS)
     return sales.approx_distinct_buyers_per_state(o, b)

@@ -36,7 +36,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.10g}")
+        return v
     if isinstance(v, decimal.Decimal):
         return decimal.Decimal(v).quantize(decimal.Decimal("0.01")) if v == v.quantize(decimal.Decimal("0.01")) else v
     if isinstance(v, dt.datetime):
@@ -45,16 +45,28 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(x)) for x in row)
+    return tuple((x is None, f"{x:.6g}" if isinstance(x, float) else str(x)) for x in row)
 
 
 def normalized(rows) -> list[tuple]:
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
 
 
+def _same_row(x, y) -> bool:
+    if len(x) != len(y):
+        return False
+    for u, v in zip(x, y):
+        if isinstance(u, float) and isinstance(v, float):
+            if not math.isclose(u, v, rel_tol=1e-9, abs_tol=1e-12):
+                return False
+        elif u != v:
+            return False
+    return True
+
+
 def assert_same_rows(actual_cols, actual_rows, expected_cols, expected_rows):
     assert list(actual_cols) == list(expected_cols)
     a, e = normalized(actual_rows), normalized(expected_rows)
     assert len(a) == len(e), f"{len(a)} rows, expected {len(e)}"
-    diffs = [(x, y) for x, y in zip(a, e) if x != y]
+    diffs = [(x, y) for x, y in zip(a, e) if not _same_row(x, y)]
     assert not diffs, f"{len(diffs)} rows differ, first: {diffs[:3]}"
