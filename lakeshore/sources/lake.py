@@ -125,11 +125,15 @@ class Lake:
         return reader.parquet(self.path(layer, table))
 
     # -- curated reports -----------------------------------------------
-    def write_report(self, df: DataFrame, name: str, fmt: str = "parquet") -> str:
-        """Replace a whole report. ``fmt`` is any installed source; an
-        unavailable format raises instead of falling back."""
+    def write_report(self, df: DataFrame, name: str, fmt: str = "parquet", mode: str = "overwrite") -> str:
+        """Write a whole report, by default replacing the previous one.
+
+        ``fmt`` is any installed data source and ``mode`` any save mode
+        (``overwrite``, ``append``, ``error``, ``ignore``); an unavailable
+        format raises instead of falling back.
+        """
         path = self.path(CURATED, name)
-        df.write.mode("overwrite").format(fmt).save(path)
+        df.write.mode(mode).format(fmt).save(path)
         return path
 
     def read_report(self, name: str, fmt: str = "parquet") -> DataFrame:

@@ -163,3 +163,30 @@ def test_catalog_registration_replaces_entries(spark, workdir):
     second = sorted(tuple(r) for r in refresh.catalog_reports(spark, src, "2025-05-22", "shop_reports_test", os.path.join(workdir, "l2")).collect())
     assert first == second == [("product_price_tiers", 1), ("sales_consolidated", 1), ("sales_per_state", 1)]
     assert spark.table("shop_reports_test.product_price_tiers").first().DAY == "22"
+
+
+def test_retention_lists_only_expired_landing_partitions(spark, workdir):
+    src = _sources(spark, os.path.join(workdir, "src"))
+    lake_root = os.path.join(workdir, "lake")
+    landing.land_tables(spark, src, "2025-05-21", lake_root)
+    landing.land_tables(spark, src, "2025-05-22", lake_root)
+    expired = refresh.expired_landing_partitions(spark, lake_root, "2025-05-28", days=7)
+    rows = {(r.table_name, r.DAY) for r in expired.collect()}
+    assert rows == {(t, "21") for t in ("shop_orders", "order_lines", "catalog_products", "buyers", "merchants", "order_payments")}
+    assert all(os.path.isdir(r.path.replace("file:", "")) for r in expired.collect())
+    kept = {(r.table_name, r.DAY) for r in refresh.snapshot_retention(spark, src, "2025-05-28", days=7).collect()}
+    assert ("shop_orders", "22") in kept and ("shop_orders", "21") not in kept
+
+
+def test_reports_can_be_appended_or_refused(spark, workdir):
+    lake = Lake(spark, os.path.join(workdir, "lake"))
+    df = spark.createDataFrame([("SP", 1)], "s string, n int")
+    lake.write_report(df, "r")
+    lake.write_report(df, "r", mode="append")
+    assert lake.read_report("r").count() == 2
+    lake.write_report(df, "r")
+    assert lake.read_report("r").count() == 1
+    with pytest.raises(Exception):
+        lake.write_report(df, "r", mode="error")
+    with pytest.raises(Exception):
+        lake.write_report(df, "r2", fmt="no_such_format")
