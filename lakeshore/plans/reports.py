@@ -220,6 +220,18 @@ def order_totals(spark, source_root, ref_date: DateLike = None):
     return quality.order_totals(o, li, pay)
 
 
+def payment_reconciliation_gaps(spark, source_root, ref_date: DateLike = None):
+    """Orders of one load date whose payments differ from items plus freight by more than a cent."""
+    _, (o, li, pay) = snapshots(spark, source_root, ref_date, ORDERS, LINES, PAYMENTS)
+    return quality.payment_reconciliation_gaps(quality.order_totals(o, li, pay))
+
+
+def seller_shipping_sla(spark, source_root, ref_date: DateLike = None):
+    """Per seller of one load date: lines, lines judged, and lines handed to the carrier after their limit."""
+    _, (o, li, s) = snapshots(spark, source_root, ref_date, ORDERS, LINES, SELLERS)
+    return quality.seller_shipping_sla(o, li, s)
+
+
 # -- data quality -------------------------------------------------------------------
 
 
