@@ -156,9 +156,15 @@ def product_sales_summary(products: DataFrame, lines: DataFrame, orders: DataFra
 
 
 def unsold_products(products: DataFrame, lines: DataFrame) -> DataFrame:
-    """Catalogued product ids that no line names, with their agreed category."""
+    """Catalogued product ids that no line names, with their agreed category.
+
+    The sold ids are deduplicated (partial aggregate before the shuffle)
+    before the anti-join, so a product on a large share of the lines is one
+    row, not a skewed join partition on the side a skew split cannot cut.
+    """
+    sold = lines.select("product_id").distinct()
     return (
-        products.join(lines.select("product_id"), "product_id", "left_anti")
+        products.join(sold, "product_id", "left_anti")
         .groupBy("product_id")
         .agg(values_agree("product_category_name").alias("product_category_name"))
     )
