@@ -33,13 +33,13 @@ from lakeshore.sources.tables import (
 DateLike = str | dt.date | None
 
 
-def resolve_date(src: Sources, ref_date: DateLike, driver_table: str = ORDERS) -> dt.date:
-    """``ref_date`` parsed, or the latest load date of ``driver_table``."""
+def resolve_date(src: Sources, ref_date: DateLike, driving_table: str = ORDERS) -> dt.date:
+    """``ref_date`` parsed, or the latest load date of ``driving_table``."""
     if ref_date is not None:
         return parse_ref_date(ref_date)
-    latest = latest_load_date(src[driver_table])
+    latest = latest_load_date(src[driving_table])
     if latest is None:
-        raise ValueError(f"{driver_table} has no load date to report on")
+        raise ValueError(f"{driving_table} has no load date to report on")
     return latest
 
 
