@@ -23,7 +23,9 @@ from lakeshore.operators.quantiles import approx_cut_values, exact_cut_values, e
 # Tier labels, lowest first, and the probabilities of the two cut points.
 TIER_LABELS = ("baixo", "medio", "alto")
 TIER_PROBABILITIES = (0.33, 0.66)
-CUT_ACCURACY = 100
+# Sketch accuracy of the approximate cuts: rank error at most n / 1000, well
+# inside the 1% rank error the approximate tiers allow.
+CUT_ACCURACY = 1000
 
 CATALOGUE_COLUMNS = (
     "product_id",
@@ -59,7 +61,7 @@ def product_means(lines: DataFrame) -> DataFrame:
 def cut_values(means: DataFrame, exact: bool, probs: Sequence[float] = TIER_PROBABILITIES) -> tuple[int, list]:
     """``(n, [q1, q2])`` over the non-NULL means; runs small Spark jobs.
 
-    Approximate cuts come from the quantile sketch at 1% rank error, exact
+    Approximate cuts come from the quantile sketch (rank error n / CUT_ACCURACY), exact
     ones from ``exact_cut_values``. Checkpoint ``means`` first: it is read
     by each job.
     """

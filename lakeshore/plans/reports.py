@@ -105,7 +105,7 @@ def product_mean_price(spark, source_root, ref_date: DateLike = None):
 
 
 def price_tier_cuts(spark, source_root, ref_date: DateLike = None):
-    """n and the two approximate cut points (sketch at 1% rank error), lazily."""
+    """n and the two approximate cut points from the quantile sketch, lazily."""
     _, (li,) = snapshots(spark, source_root, ref_date, LINES)
     return approx_cuts(tiers.product_means(li), "avg_price", tiers.TIER_PROBABILITIES, accuracy=tiers.CUT_ACCURACY)
 
