@@ -190,3 +190,19 @@ def test_reports_can_be_appended_or_refused(spark, workdir):
         lake.write_report(df, "r", mode="error")
     with pytest.raises(Exception):
         lake.write_report(df, "r2", fmt="no_such_format")
+
+
+def test_leftovers_of_a_crashed_write_are_invisible_and_a_rerun_cleans_up(spark, workdir):
+    src = _sources(spark, os.path.join(workdir, "src"))
+    feed = spark.createDataFrame([], "request_id bigint, requested_at timestamp_ntz, endpoint string, status_code int, body string")
+    feed.write.parquet(os.path.join(src, "activity_responses.parquet"))
+    lake_root = os.path.join(workdir, "lake")
+    clean = _inventory(refresh.daily_refresh(spark, src, "2025-05-23", lake_root))
+    # Made-up debris of writes killed mid-way: staged partitions and task output never committed.
+    for layer, table, name in (("raw", "order_lines", ".spark-staging-0001"), ("landing", "buyers", "_temporary")):
+        debris = os.path.join(lake_root, layer, table, name, "YEAR=2025", "MONTH=05", "DAY=22")
+        os.makedirs(debris)
+        with open(os.path.join(debris, "part-00000-broken.parquet"), "wb") as f:
+            f.write(b"not a parquet file")
+    assert _inventory(refresh.lake_inventory(Lake(spark, lake_root), day=dt.date(2025, 5, 22))) == clean
+    assert _inventory(refresh.daily_refresh(spark, src, "2025-05-23", lake_root)) == clean
