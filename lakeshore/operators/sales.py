@@ -7,10 +7,13 @@ every buyers row of its ``customer_id``; missing partners give NULLs, lines
 without an order are ignored, and repeated rows or keys multiply.
 
 Join order and early aggregation keep the shuffles small at scale: buyers are
-joined to orders before the fan-out to lines, and lines are aggregated to the
-report's grain (or to ``(state, product)``) before the catalogue join, so the
-catalogue never meets line-level rows and a hot product only adds a handful of
-pre-aggregated rows to its join partition.
+joined to orders before the fan-out to lines, and the reports aggregate lines
+to their grain (or to ``(state, product)``) before the catalogue join, so a
+hot product only adds a handful of pre-aggregated rows to its join partition.
+Only the line-level outputs (``sales_fact`` and the price percentiles) join
+the catalogue per line; there the lines are the streamed side of a left
+outer join, which adaptive execution broadcasts against a small catalogue or
+splits where a product is hot.
 """
 
 from __future__ import annotations
