@@ -206,3 +206,39 @@ def test_leftovers_of_a_crashed_write_are_invisible_and_a_rerun_cleans_up(spark,
             f.write(b"not a parquet file")
     assert _inventory(refresh.lake_inventory(Lake(spark, lake_root), day=dt.date(2025, 5, 22))) == clean
     assert _inventory(refresh.daily_refresh(spark, src, "2025-05-23", lake_root)) == clean
+
+
+def test_random_text_survives_the_landing_round_trip(spark, workdir):
+    import random
+
+    rnd = random.Random(11)
+    alphabet = ['a', 'Z', '0', ' ', ',', '"', "'", '\n', '\r\n', '\t', 'ç', 'ã', '€', ';', '\\', '|', '""', 'N']
+
+    def text():
+        roll = rnd.random()
+        if roll < 0.05:
+            return None
+        if roll < 0.1:
+            return ""
+        return "".join(rnd.choice(alphabet) for _ in range(rnd.randint(1, 40)))
+
+    # Made-up buyer rows: every text column gets random awkward text.
+    rows = [(f"c{i}", text(), text(), text(), text()) for i in range(300)]
+    src = write_sources(os.path.join(workdir, "src"), {"buyers": buyers(spark, rows)} | {
+        name: df for name, df in _tables_for_date(spark).items() if name != "buyers"
+    })
+    lake_root = os.path.join(workdir, "lake")
+    landing.land_tables(spark, src, "2025-05-22", lake_root)
+    back = Lake(spark, lake_root).read_csv(BUYERS, text_schema(LANDING_SCHEMAS[BUYERS]))
+    got = sorted(tuple(r)[:5] for r in back.collect())
+    assert got == sorted(rows)
+
+
+def _tables_for_date(spark):
+    return {
+        "shop_orders": orders(spark, [("o1", "c1", "delivered")]),
+        "order_lines": lines(spark, [("o1", 1, "p1", "s1", None, "1.00")]),
+        "catalog_products": products(spark, [("p1", "toys")]),
+        "merchants": sellers(spark, [("s1", "01000", "x", "SP")]),
+        "order_payments": payments(spark, [("o1", 1, "boleto", 1, "1.00")]),
+    }
