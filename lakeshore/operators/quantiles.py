@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +32,11 @@ from lakeshore.operators.joins import join_null_safe
 BRACKET_ACCURACY = 100_000
 
 
+def target_rank(p: float, n: int) -> int:
+    """``ceil(p * n)`` in exact decimal arithmetic (0.33 * 300 is 99, not 100)."""
+    return max(1, math.ceil(Decimal(str(p)) * n))
+
+
 def approx_cuts(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (), accuracy: int = 100) -> DataFrame:
     """One row per group: ``n`` and one ``q{i}`` column per probability."""
     vals = df.where(F.col(value).isNotNull())
@@ -70,7 +76,7 @@ def exact_cut_values(
     if n == 0:
         return 0, [None] * len(probs)
     k = len(probs)
-    targets = [max(1, math.ceil(p * n)) for p in probs]
+    targets = [target_rank(p, n) for p in probs]
     per_cut = F.array(
         *[
             F.struct(F.lit(i).alias("i"), F.lit(targets[i]).alias("t"), F.lit(b[i]).alias("lo"), F.lit(b[k + i]).alias("hi"))
@@ -130,7 +136,7 @@ def exact_cuts(
         *[
             F.struct(
                 F.lit(i).alias("i"),
-                F.ceil(F.lit(p) * F.col("n")).cast("bigint").alias("t"),
+                F.ceil(F.lit(Decimal(str(p))) * F.col("n")).cast("bigint").alias("t"),
                 F.col("_b")[i].alias("lo"),
                 F.col("_b")[k + i].alias("hi"),
             )

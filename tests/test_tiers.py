@@ -2,6 +2,7 @@
 
 import math
 import random
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,7 +69,7 @@ def test_category_tiers_use_each_category_cuts(spark):
 
 def _brute(values, p):
     s = sorted(values)
-    return s[max(1, math.ceil(p * len(s))) - 1]
+    return s[max(1, math.ceil(Decimal(str(p)) * len(s))) - 1]
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
@@ -110,3 +111,12 @@ def test_cuts_of_nothing_are_null(spark):
     assert tuple(approx_cuts(df, "v", [0.33, 0.66]).first()) == (0, None, None)
     grouped = df.withColumn("g", F.lit("a"))
     assert exact_cuts(grouped, "v", [0.33, 0.66], by=["g"]).count() == 0
+
+
+def test_target_ranks_use_exact_decimal_products(spark):
+    # ceil(0.07 * 100) is 7, but the binary float product 7.000000000000001 rounds up to 8.
+    vals = [float(i) for i in range(1, 101)]
+    df = spark.createDataFrame([(v, "g") for v in vals], "v double, g string")
+    assert exact_cut_values(df, "v", [0.07, 0.33])[1] == [7.0, 33.0]
+    row = exact_cuts(df, "v", [0.07, 0.33], by=["g"]).first()
+    assert (row.q1, row.q2) == (7.0, 33.0)
