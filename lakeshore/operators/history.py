@@ -98,10 +98,10 @@ def merge_status_history(history: DataFrame | None, orders_snapshot: DataFrame,
             F.lit(None).cast("date").alias("valid_to"),
             F.lit(True).alias("is_current"),
         )
-    current = history.where("is_current").select("order_id", F.col("order_status").alias("_cur"))
-    # An order is new when it has no current version at all.
-    known = history.select("order_id").distinct().withColumn("_known", F.lit(True))
-    changes = today.join(current, "order_id", "left").join(known, "order_id", "left")
+    # Every order in the history has exactly one current version; an order
+    # without one is new.
+    current = history.where("is_current").select("order_id", F.col("order_status").alias("_cur"), F.lit(True).alias("_known"))
+    changes = today.join(current, "order_id", "left")
     changes = changes.where(F.col("_known").isNull() | ~F.col("order_status").eqNullSafe(F.col("_cur")))
     changed_ids = changes.select("order_id", F.lit(True).alias("_changed"))
     kept = history.join(changed_ids, "order_id", "left")
@@ -122,11 +122,9 @@ def merge_status_history(history: DataFrame | None, orders_snapshot: DataFrame,
     return kept.unionByName(opened)
 
 
-def pick_first_row(df: DataFrame, key: str, cols: Sequence[str], newest: str | None = None) -> DataFrame:
-    """One row per ``key``: the newest by ``newest`` (if given), then the one
-    whose values sort first column by column, NULL last."""
-    order = ([F.col(newest).desc()] if newest else []) + _order_by_values(cols)
-    w = Window.partitionBy(key).orderBy(*order)
+def pick_first_row(df: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
+    """One row per ``key``: the one whose values sort first column by column, NULL last."""
+    w = Window.partitionBy(key).orderBy(*_order_by_values(cols))
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
