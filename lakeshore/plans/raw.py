@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeshore.functions.dates import DATE_COLUMNS, parse_ref_date, snapshot
 from lakeshore.operators.nested import flatten
 from lakeshore.operators.taxonomy import FLAT_COLUMNS, FLAT_SCHEMA
-from lakeshore.operators.typing import TYPERS
+from lakeshore.operators.casting import TYPERS
 from lakeshore.plans import landing
 from lakeshore.session import fresh_folder, run_concurrently
 from lakeshore.sources.lake import LANDING, RAW, Lake

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from lakeshore.functions.dates import DATE_COLUMNS, load_date, stamp_from
 from lakeshore.functions.values import timestamp_text
 from lakeshore.operators import history, sales
-from lakeshore.operators.typing import type_line_rows
+from lakeshore.operators.casting import type_line_rows
 from lakeshore.sources import feed
 from lakeshore.sources.lake import CSV_READ, Lake, dated_schema
 

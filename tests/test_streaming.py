@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.functions.dates import snapshot
 from lakeshore.operators import history, sales
-from lakeshore.operators.typing import type_lines
+from lakeshore.operators.casting import type_lines
 from lakeshore.plans import landing
 from lakeshore.plans.history import ORDER_COLUMNS
 from lakeshore.sources.lake import LANDING, RAW, Lake, dated_schema
