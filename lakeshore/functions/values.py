@@ -66,10 +66,10 @@ def is_delivered(c: Column | str = "order_status") -> Column:
 def values_agree(c: Column | str) -> Column:
     """Aggregate: the group's single value, or NULL if its rows differ.
 
-    A NULL among non-NULL values counts as a difference.
+    A NULL among non-NULL values counts as a difference. Built on
+    ``collect_set`` so it runs as a hash aggregate (min and max of text would
+    force a sort-based one); a group's set holds its distinct values only.
     """
     c = F.col(c) if isinstance(c, str) else c
-    return F.when(
-        (F.count(c) == F.count(F.lit(1))) & (F.min(c) == F.max(c)),
-        F.min(c),
-    )
+    distinct = F.collect_set(c)
+    return F.when((F.count(c) == F.count(F.lit(1))) & (F.size(distinct) == 1), F.get(distinct, 0))
