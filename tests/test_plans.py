@@ -6,7 +6,7 @@ import pytest
 
 from lakeshore.functions.dates import snapshot
 from lakeshore.operators import sales
-from lakeshore.plans import history, landing, raw, reports, taxonomy
+from lakeshore.plans import history, landing, raw, reports, steps, taxonomy
 from lakeshore.sources.lake import Lake
 from lakeshore.sources.tables import RAW_SCHEMAS, Sources
 from tests.conftest import data_dir
@@ -36,12 +36,18 @@ BATCH_JOBS = [
     history.order_status_history_all_dates,
     taxonomy.taxonomy_current,
     taxonomy.taxonomy_ancestors,
+    reports.delivery_performance_by_state,
+    reports.seller_shipping_sla,
+    reports.payment_reconciliation_gaps,
+    steps.join_product_lookup,
+    steps.bucket_by_cuts,
 ]
 
 
 @pytest.mark.parametrize("job", BATCH_JOBS, ids=lambda j: j.__name__)
 def test_no_python_evaluation_in_plans(spark, job):
     plan = _plan(job(spark, data_dir("sf0.001"), *([] if job.__module__.endswith(("history", "taxonomy")) else [D])))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in plan
 
@@ -63,3 +69,10 @@ def test_lake_reads_prune_to_the_date_partition(spark, workdir):
     text = _formatted(typed)
     assert "PartitionFilters: [isnotnull(YEAR" in text and "try_cast(YEAR" in text
     assert typed.count() == snapshot(Sources(spark, data_dir("sf0.001")).lines, D).count()
+
+
+def test_anti_join_meets_deduplicated_line_keys(spark):
+    df = reports.unsold_products(spark, data_dir("sf0.001"), D)
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    join_at = plan.index("LeftAnti")
+    assert "Aggregate [product_id" in plan[join_at:], "sold product ids are deduplicated before the anti-join"
