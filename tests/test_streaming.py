@@ -5,7 +5,6 @@ import glob
 import os
 import shutil
 
-from pyspark.sql import functions as F
 
 from lakeshore.functions.dates import snapshot
 from lakeshore.operators import history, sales
@@ -43,14 +42,18 @@ def _rows(df):
 def test_running_sales_per_state_equals_the_batch_report(spark, workdir):
     o = orders(spark, [("o1", "c1", "delivered"), ("o2", "c2", "delivered"), ("o3", "c3", "delivered"), ("o4", "c1", "shipped"), ("o1", "c1", "delivered")])
     b = buyers(spark, [("c1", "u1", "1", "x", "A"), ("c2", "u2", "1", "x", "B"), ("c3", "u3", "1", "x", "C")])
-    li = lines(spark, [("o1", i, "p", "s", None, f"{i}.25") for i in range(6)] + [("o2", 1, "p", "s", None, "abc"), ("o4", 1, "p", "s", None, "9.00"), ("zz", 1, "p", "s", None, "1.00")])
+    batches = [
+        [("o1", 0, "p", "s", None, "0.25"), ("o1", 1, "p", "s", None, "1.25"), ("zz", 1, "p", "s", None, "1.00")],
+        [("o1", 2, "p", "s", None, "2.25"), ("o2", 1, "p", "s", None, "abc"), ("o4", 1, "p", "s", None, "9.00")],
+        [("o1", 3, "p", "s", None, "3.25"), ("o1", 4, "p", "s", None, "4.25"), ("o1", 5, "p", "s", None, "5.25")],
+    ]
+    li = lines(spark, [row for batch in batches for row in batch])
     inbox = Inbox(os.path.join(workdir, "inbox"))
     totals, ckpt = os.path.join(workdir, "totals"), os.path.join(workdir, "ckpt")
-    shards = li.withColumn("_s", F.col("order_item_id") % 3)
-    inbox.deliver(shards.where("_s = 0").drop("_s"))
+    inbox.deliver(lines(spark, batches[0]))
     jobs.sales_per_state_stream(spark, inbox.path, li.schema, o, b, totals, ckpt)
-    inbox.deliver(shards.where("_s = 1").drop("_s"))
-    inbox.deliver(shards.where("_s = 2").drop("_s"))
+    inbox.deliver(lines(spark, batches[1]))
+    inbox.deliver(lines(spark, batches[2]))
     jobs.sales_per_state_stream(spark, inbox.path, li.schema, o, b, totals, ckpt)
     jobs.sales_per_state_stream(spark, inbox.path, li.schema, o, b, totals, ckpt)
     assert _rows(jobs.sales_per_state_result(spark, o, b, totals)) == _rows(sales.sales_per_state(o, li, b))
