@@ -29,6 +29,7 @@ def _job(name: str):
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job and print its result."""
     parser = argparse.ArgumentParser(prog="lakeshore", description="Run lake jobs on Spark.")
     sub = parser.add_subparsers(dest="command", required=True)
     daily = sub.add_parser("daily-refresh", help="land, convert and report one run date")

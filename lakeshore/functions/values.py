@@ -59,6 +59,7 @@ def cents(c: Column | str) -> Column:
 
 
 def is_delivered(c: Column | str = "order_status") -> Column:
+    """True for the exact status ``delivered``."""
     c = F.col(c) if isinstance(c, str) else c
     return c == F.lit(DELIVERED)
 

@@ -37,6 +37,7 @@ def with_buyer(orders: DataFrame, buyers: DataFrame, cols: Sequence[str] = ("cus
 
 
 def priced_lines(lines: DataFrame, cols: Sequence[str] = (), by: Sequence[str] = ()) -> DataFrame:
+    """Lines with the price typed as money (typed decimals pass through)."""
     return lines.select(*by, "order_id", *cols, money_of(lines, "price").alias("price"))
 
 

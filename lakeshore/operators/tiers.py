@@ -71,6 +71,7 @@ def cut_values(means: DataFrame, exact: bool, probs: Sequence[float] = TIER_PROB
 
 
 def tier(mean: Column, sold: Column, q1: Column, q2: Column, labels: Sequence[str] = TIER_LABELS) -> Column:
+    """The tier label of a mean against two cuts; NULL when unsold or without cuts."""
     low, mid, high = labels
     return (
         F.when(~sold | q1.isNull(), F.lit(None).cast("string"))

@@ -69,6 +69,7 @@ class DatedVersions:
 
 
 def snapshot_row_counts(spark: SparkSession, source_root: str) -> DataFrame:
+    """Rows and distinct keys per source table and load date, every landed date."""
     sources = Sources(spark, source_root)
     return quality.snapshot_row_counts({t: sources[t] for t in SOURCE_TABLES})
 
@@ -143,6 +144,7 @@ def current_orders_all_dates(spark: SparkSession, source_root: str) -> DataFrame
 
 
 def buyer_state_history(spark: SparkSession, source_root: str) -> DataFrame:
+    """Every (customer id, state) pair recorded, with first and last load date."""
     return history.buyer_state_history(Sources(spark, source_root)[BUYERS])
 
 

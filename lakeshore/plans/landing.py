@@ -47,6 +47,7 @@ def require_snapshots(sources: Sources, ref_date: str | dt.date, tables=SOURCE_T
 
 
 def write_landing_tables(spark: SparkSession, sources: Sources, lake: Lake, ref_date, tables=SOURCE_TABLES) -> None:
+    """Write one load date of each source table as dated CSV (concurrent jobs)."""
     day = parse_ref_date(ref_date)
 
     def land(name: str):
@@ -87,6 +88,7 @@ def land_tables(spark: SparkSession, source_root: str, ref_date=None, lake_root:
 
 
 def latest_response_date(responses: DataFrame) -> dt.date:
+    """The date of the latest service response."""
     row = responses.select(F.max(F.to_date("requested_at")).alias("d")).first()
     if row is None or row["d"] is None:
         raise MissingSnapshotError("the feed holds no responses")
@@ -107,6 +109,7 @@ def write_landing_feed(spark: SparkSession, responses: DataFrame, lake: Lake, re
 
 
 def read_landed_feed(lake: Lake, ref_date) -> DataFrame:
+    """The landed class rows of one date, read with the nested schema."""
     return snapshot(lake.read_json(FEED, feed.CLASS_SCHEMA), ref_date)
 
 

@@ -102,6 +102,7 @@ def _flat_columns():
 
 
 def read_raw_feed(lake: Lake, ref_date) -> DataFrame:
+    """The flattened raw feed of one date, read back."""
     return snapshot(lake.read_parquet(FLAT_FEED, FLAT_SCHEMA), ref_date).select(*FLAT_COLUMNS, *DATE_COLUMNS)
 
 

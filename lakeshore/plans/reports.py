@@ -44,6 +44,7 @@ def resolve_date(src: Sources, ref_date: DateLike, driving_table: str = ORDERS)
 
 
 def snapshots(spark: SparkSession, source_root: str, ref_date: DateLike, *names: str) -> tuple[dt.date, list[DataFrame]]:
+    """Resolve the report date and cut each named source to its snapshot."""
     src = Sources(spark, source_root)
     day = resolve_date(src, ref_date, names[0])
     return day, [snapshot(src[n], day) for n in names]
@@ -100,6 +101,7 @@ def product_price_tiers_exact(spark, source_root, ref_date: DateLike = None):
 
 
 def product_mean_price(spark, source_root, ref_date: DateLike = None):
+    """Lines, priced lines and exact mean price per product id of one load date."""
     _, (li,) = snapshots(spark, source_root, ref_date, LINES)
     return tiers.product_means(li)
 
@@ -118,6 +120,7 @@ def price_tier_cuts_exact(spark, source_root, ref_date: DateLike = None):
 
 
 def category_price_tiers(spark, source_root, ref_date: DateLike = None):
+    """Catalogue rows with tiers cut exactly within each product category."""
     _, (p, li) = snapshots(spark, source_root, ref_date, PRODUCTS, LINES)
     means = materialize(tiers.product_means(li))
     members = materialize(tiers.category_members(p, means))
@@ -125,6 +128,7 @@ def category_price_tiers(spark, source_root, ref_date: DateLike = None):
 
 
 def product_sales_summary(spark, source_root, ref_date: DateLike = None):
+    """Per catalogued product: units, mean price, delivered revenue and exact tier."""
     _, (p, li, o) = snapshots(spark, source_root, ref_date, PRODUCTS, LINES, ORDERS)
     means = materialize(tiers.product_means(li))
     _, (q1, q2) = tiers.cut_values(means, exact=True)
@@ -132,11 +136,13 @@ def product_sales_summary(spark, source_root, ref_date: DateLike = None):
 
 
 def unsold_products(spark, source_root, ref_date: DateLike = None):
+    """Catalogued products that no order line of the date names."""
     _, (p, li) = snapshots(spark, source_root, ref_date, PRODUCTS, LINES)
     return tiers.unsold_products(p, li)
 
 
 def approx_price_percentiles_by_category(spark, source_root, ref_date: DateLike = None):
+    """Sketch median and 90th percentile of line prices per product category."""
     _, (li, p) = snapshots(spark, source_root, ref_date, LINES, PRODUCTS)
     return sales.approx_price_percentiles_by_category(li, p)
 
@@ -145,56 +151,67 @@ def approx_price_percentiles_by_category(spark, source_root, ref_date: DateLike
 
 
 def sales_fact_enriched(spark, source_root, ref_date: DateLike = None):
+    """Line-level delivered sales with buyer state and product category."""
     _, (o, li, p, b) = snapshots(spark, source_root, ref_date, ORDERS, LINES, PRODUCTS, BUYERS)
     return sales.sales_fact(o, li, p, b)
 
 
 def sales_per_category(spark, source_root, ref_date: DateLike = None):
+    """Delivered revenue and priced items per product category."""
     _, (o, li, p) = snapshots(spark, source_root, ref_date, ORDERS, LINES, PRODUCTS)
     return sales.sales_per_category(o, li, p)
 
 
 def sales_per_state_by_status(spark, source_root, ref_date: DateLike = None):
+    """Revenue and priced items per buyer state and order status, all orders."""
     _, (o, li, b) = snapshots(spark, source_root, ref_date, ORDERS, LINES, BUYERS)
     return sales.sales_per_state_by_status(o, li, b)
 
 
 def sales_per_state_by_month(spark, source_root, ref_date: DateLike = None):
+    """Delivered revenue per buyer state and purchase month."""
     _, (o, li, b) = snapshots(spark, source_root, ref_date, ORDERS, LINES, BUYERS)
     return sales.sales_per_state_by_month(o, li, b)
 
 
 def sales_per_seller(spark, source_root, ref_date: DateLike = None):
+    """Delivered revenue and priced items per seller, with the seller's state."""
     _, (o, li, s) = snapshots(spark, source_root, ref_date, ORDERS, LINES, SELLERS)
     return sales.sales_per_seller(o, li, s)
 
 
 def sales_per_seller_state(spark, source_root, ref_date: DateLike = None):
+    """Delivered revenue from seller state to buyer state."""
     _, (o, li, b, s) = snapshots(spark, source_root, ref_date, ORDERS, LINES, BUYERS, SELLERS)
     return sales.sales_per_seller_state(o, li, b, s)
 
 
 def buyer_revenue(spark, source_root, ref_date: DateLike = None):
+    """Delivered revenue, distinct orders and priced items per person."""
     _, (o, li, b) = snapshots(spark, source_root, ref_date, ORDERS, LINES, BUYERS)
     return sales.buyer_revenue(o, li, b)
 
 
 def top_categories_per_state(spark, source_root, ref_date: DateLike = None, k: int = 3):
+    """The k highest-revenue categories in each buyer state."""
     _, (o, li, p, b) = snapshots(spark, source_root, ref_date, ORDERS, LINES, PRODUCTS, BUYERS)
     return sales.top_categories_per_state(sales.sales_consolidated(o, li, p, b), k)
 
 
 def top_products_by_revenue(spark, source_root, ref_date: DateLike = None, k: int = 100):
+    """The k products with the highest delivered revenue."""
     _, (o, li, p) = snapshots(spark, source_root, ref_date, ORDERS, LINES, PRODUCTS)
     return sales.top_products_by_revenue(o, li, p, k)
 
 
 def freight_by_state_category(spark, source_root, ref_date: DateLike = None):
+    """Freight beside item revenue per buyer state and product category."""
     _, (o, li, p, b) = snapshots(spark, source_root, ref_date, ORDERS, LINES, PRODUCTS, BUYERS)
     return sales.freight_by_state_category(o, li, p, b)
 
 
 def sales_rollup_consistency(spark, source_root, ref_date: DateLike = None):
+    """Per state: the per-state total beside the state-by-category report rolled up."""
     _, (o, li, p, b) = snapshots(spark, source_root, ref_date, ORDERS, LINES, PRODUCTS, BUYERS)
     return sales.rollup_consistency(sales.sales_per_state(o, li, b), sales.sales_consolidated(o, li, p, b))
 
@@ -206,16 +223,19 @@ def delivery_performance_by_state(spark, source_root, ref_date: DateLike = None)
 
 
 def approx_distinct_buyers_per_state(spark, source_root, ref_date: DateLike = None):
+    """Estimated distinct persons buying delivered orders per buyer state."""
     _, (o, b) = snapshots(spark, source_root, ref_date, ORDERS, BUYERS)
     return sales.approx_distinct_buyers_per_state(o, b)
 
 
 def payments_by_type(spark, source_root, ref_date: DateLike = None):
+    """Payments, distinct orders, value and mean installments per payment type."""
     _, (pay,) = snapshots(spark, source_root, ref_date, PAYMENTS)
     return quality.payments_by_type(pay)
 
 
 def order_totals(spark, source_root, ref_date: DateLike = None):
+    """Per order: agreed status, units, item, freight and payment totals."""
     _, (o, li, pay) = snapshots(spark, source_root, ref_date, ORDERS, LINES, PAYMENTS)
     return quality.order_totals(o, li, pay)
 
@@ -236,21 +256,25 @@ def seller_shipping_sla(spark, source_root, ref_date: DateLike = None):
 
 
 def delivered_orders_without_items(spark, source_root, ref_date: DateLike = None):
+    """Delivered orders that no order line refers to."""
     _, (o, li) = snapshots(spark, source_root, ref_date, ORDERS, LINES)
     return quality.delivered_orders_without_items(o, li)
 
 
 def orphan_order_lines(spark, source_root, ref_date: DateLike = None):
+    """Line order ids missing from the orders snapshot, with lines and priced total."""
     _, (o, li) = snapshots(spark, source_root, ref_date, ORDERS, LINES)
     return quality.orphan_order_lines(o, li)
 
 
 def unknown_reference_keys(spark, source_root, ref_date: DateLike = None):
+    """References from orders and lines with no matching buyer, product, seller or order."""
     _, (o, li, p, b, s) = snapshots(spark, source_root, ref_date, ORDERS, LINES, PRODUCTS, BUYERS, SELLERS)
     return quality.unknown_reference_keys(o, li, p, b, s)
 
 
 def duplicate_keys_report(spark, source_root, ref_date: DateLike = None):
+    """Keys on two or more rows of each source snapshot, with copies and versions."""
     _, dfs = snapshots(spark, source_root, ref_date, *SOURCE_TABLES)
     return quality.duplicate_keys(dict(zip(SOURCE_TABLES, dfs)))
 

@@ -22,10 +22,12 @@ def taxonomy_current(spark: SparkSession, source_root: str) -> DataFrame:
 
 
 def taxonomy_section_counts(spark: SparkSession, source_root: str) -> DataFrame:
+    """Distinct divisions, groups and classes per taxonomy section."""
     return taxonomy.section_counts(_flat_classes(spark, source_root))
 
 
 def taxonomy_ancestors(spark: SparkSession, source_root: str) -> DataFrame:
+    """Distinct ancestor-descendant id pairs of the taxonomy with their distance."""
     return taxonomy.ancestor_pairs(_flat_classes(spark, source_root))
 
 

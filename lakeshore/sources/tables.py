@@ -133,6 +133,7 @@ def text_schema(schema: StructType) -> StructType:
 
 
 def source_path(root: str, name: str) -> str:
+    """Where the extract of ``name`` lives below ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

@@ -176,6 +176,7 @@ def orders_per_purchase_day_stream(
 
 
 def orders_per_purchase_day_result(spark: SparkSession, kept_path: str) -> DataFrame:
+    """Distinct kept orders per purchase day, from the stream's output."""
     kept = spark.read.parquet(kept_path)
     return kept.groupBy("purchase_day").agg(F.countDistinct("order_id").alias("orders"))
 
@@ -208,6 +209,7 @@ def current_orders_stream(
 
 
 def current_orders_result(spark: SparkSession, lake_root: str) -> DataFrame:
+    """The latest version of the streamed current-state orders table."""
     from lakeshore.plans.history import ORDER_COLUMNS, DatedVersions
 
     store = DatedVersions(Lake(spark, lake_root), "current_orders")
