@@ -15,6 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeshore.llm.text import use_package
 from lakeshore.session import fresh_folder, materialize
 
 BLANKS = b" \t\n\r\x0b\x0c"
@@ -76,6 +77,7 @@ def drop_shared_lines(
     line. A row without an id counts but loses no lines; rows with the same id count
     separately and keep or lose a line together.
     """
+    use_package(docs.sparkSession)
 
     @F.pandas_udf("array<long>")
     def keys(texts: pd.Series) -> pd.Series:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeshore.llm.components import components
-from lakeshore.llm.text import identified
+from lakeshore.llm.text import identified, use_package
 from lakeshore.session import materialize
 
 BITS = 64
@@ -141,6 +141,7 @@ def near_duplicates(docs: DataFrame, shingle: int, radius: int, id_col: str = "d
     text is an empty one; texts without words have fingerprint zero and link like any
     other. Rows without an id take part but can't be the least.
     """
+    use_package(docs.sparkSession)
     prints = materialize(identified(docs, id_col, text_col).select("id", fingerprints(F.col("text"), shingle).alias("fp")))
     texts = materialize(prints.groupBy("fp").agg(F.min("id").alias("low")))
     roots = components(linked(texts.select("fp"), radius)).withColumnRenamed("node", "fp")

@@ -10,7 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm import decontamination, line_dedup, near_duplicates, quality
+from lakeshore.llm import decontamination, line_dedup, near_duplicates, packing, quality, sharding, token_files
+from lakeshore.llm.tokens import tokenizer_path
+from lakeshore.session import fresh_folder
+
+TOKENIZER = "word_bpe_49k.json"
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,3 +64,31 @@ def shared_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each text once lines of three or more documents stay in only one."""
     left = line_dedup.drop_shared_lines(_documents(spark, folder))
     return left.select("row.doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 16 shards of near equal bytes, with the checksum of each text."""
+    placed = sharding.balanced_shards(_documents(spark, folder), shards=16)
+    return placed.select(
+        F.col("id").alias("doc_id"),
+        "size",
+        F.col("checksum").alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all texts to files and describe each document as read back from them."""
+    files = fresh_folder(spark, "token-files")
+    token_files.write_token_files(_documents(spark, folder), files, tokenizer_path(TOKENIZER), end_id=1)
+    return token_files.read_token_files(spark, files).select(F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of each piece of each document in sequences of 2048 tokens."""
+    pieces = packing.token_pieces(_documents(spark, folder), tokenizer_path(TOKENIZER), end_id=0, size=2048)
+    pieces = pieces.select("id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.pack(pieces, size=2048).withColumnRenamed("id", "doc_id")
