@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm import decontamination, line_dedup, near_duplicates, packing, quality, sharding, token_files
+from lakeshore.llm import decontamination, line_dedup, near_duplicates, packing, personal_data, quality, secrets, sharding, token_files
+from lakeshore.llm.spans import listed
 from lakeshore.llm.tokens import tokenizer_path
 from lakeshore.session import fresh_folder
 
@@ -92,3 +93,24 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     pieces = packing.token_pieces(_documents(spark, folder), tokenizer_path(TOKENIZER), end_id=0, size=2048)
     pieces = pieces.select("id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.pack(pieces, size=2048).withColumnRenamed("id", "doc_id")
+
+
+def _span_digest(found: DataFrame, base: tuple[str, ...]) -> DataFrame:
+    """Counts of the base kinds, a digest of their places, and the places of all spans."""
+    of = lambda *kinds: F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    return found.select(
+        F.col("id").alias("doc_id"),
+        *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in base],
+        F.sha2(listed(of(*base)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each text holds addresses, card and telephone numbers, and terms that reveal them."""
+    return _span_digest(personal_data.find_personal_data(_documents(spark, folder)), personal_data.KINDS[:-1])
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each text holds assigned secrets, access keys, hexadecimal strings and random ones."""
+    return _span_digest(secrets.find_secrets(_documents(spark, folder)), secrets.KINDS[:-1])
