@@ -17,7 +17,8 @@ from lakeshore.session import fresh_folder
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that break a quality rule."""
     judged = quality.judge(docs.select(F.struct("*").alias("row"), "text"), id_col="row")
-    return judged.where("kept").select("id.*")
+    # a filter would be pushed below the measures and compute them again for each use
+    return judged.select(F.explode(F.when(F.col("kept"), F.array("id"))).alias("row")).select("row.*")
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm import decontamination, line_dedup, near_duplicates, packing, personal_data, quality, secrets, sharding, token_files
+from lakeshore.llm import decontamination, language_model, line_dedup, near_duplicates, packing, personal_data, quality, secrets, sharding, token_files
 from lakeshore.llm.spans import listed
 from lakeshore.llm.tokens import tokenizer_path
 from lakeshore.session import fresh_folder
@@ -114,3 +114,12 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where each text holds assigned secrets, access keys, hexadecimal strings and random ones."""
     return _span_digest(secrets.find_secrets(_documents(spark, folder)), secrets.KINDS[:-1])
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of each text by a bigram model of four fifths of the documents."""
+    held_out = F.crc32(F.col("id").cast("string").cast("binary")) % 5 == 1
+    scored = language_model.score(_documents(spark, folder), ~held_out)
+    return scored.select(
+        F.col("id").alias("doc_id"), (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )

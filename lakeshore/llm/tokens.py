@@ -9,6 +9,8 @@ import numpy as np
 from tokenizers import Tokenizer
 
 REMEMBERED = 600_000
+#: Byte-level models write a byte that isn't printable in Latin-1 as one of the characters from 256 on.
+HIDDEN = {b: 256 + k for k, b in enumerate([*range(33), *range(127, 161), 173])}
 
 
 def tokenizer_path(name: str) -> str:
@@ -36,7 +38,11 @@ class Encoder(dict):
         text = chunk.decode()
         if text[-1] in ".," and len(text) > 1 and text[-2].isalpha():  # a mark after a letter is a word of its own
             return self[text[:-1].encode()] + self[text[-1].encode()]
-        ids = self._encode(text)
+        if text.isalpha() and max(text) < "\u0130":  # one word of plain letters: no need to normalise and split it
+            word = text.lower().encode().decode("latin-1").translate(HIDDEN)
+            ids = np.array([t.id for t in self.tokenizer.model.tokenize(word)], "<u4").tobytes()
+        else:
+            ids = self._encode(text)
         if len(self) >= REMEMBERED:
             self.clear()
         if len(chunk) < 100:
