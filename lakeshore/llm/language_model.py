@@ -8,8 +8,6 @@ the probabilities after each history add up to one.
 
 from __future__ import annotations
 
-from itertools import repeat
-
 import numpy as np
 import pandas as pd
 import xxhash
@@ -26,11 +24,15 @@ REST = 0.01
 START = -1
 
 
-@F.pandas_udf("array<long>")
-def _word_keys(texts: pd.Series) -> pd.Series:
+def _word_keys(text: Column) -> Column:
     """Hashes of the words with A-Z in lower case, then the end mark."""
-    keys = lambda t: map(xxhash.xxh64_intdigest, [*(t or "").encode().lower().split(), b""], repeat(0))
-    return pd.Series([(np.fromiter(keys(t), np.uint64) ^ np.uint64(1 << 63)).view(np.int64) for t in texts])
+
+    @F.pandas_udf("array<long>")
+    def keys(texts: pd.Series) -> pd.Series:
+        hashed = lambda t: map(xxhash.xxh64_intdigest, [*(t or "").encode().lower().split(), b""])
+        return pd.Series([np.fromiter(hashed(t), np.uint64).view(np.int64) for t in texts])
+
+    return keys(text)
 
 
 def discounts(counts: dict[int, int]) -> dict[int, float]:
@@ -95,7 +97,7 @@ def score(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: s
     probabilities. A null text is an empty one. Rows with the same id are scored together.
     """
     use_package(docs.sparkSession)
-    rows = identified(docs, id_col, text_col).select("id", F.coalesce(training, F.lit(False)).alias("training"), _word_keys("text").alias("keys"))
+    rows = identified(docs, id_col, text_col).select("id", F.coalesce(training, F.lit(False)).alias("training"), _word_keys(F.col("text")).alias("keys"))
     at = rows.select("id", "training", "keys", F.posexplode("keys").alias("i", "word"))
     tokens = at.select("id", "training", F.when(F.col("i") == 0, START).otherwise(F.get("keys", F.col("i") - 1)).alias("history"), "word")
     model = BigramModel.train(tokens.where("training").select("history", "word"))
