@@ -21,6 +21,7 @@ IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 CARD = r"[0-9](?:[\x20-]?[0-9]){13,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
+SENT_TERMS = 200_000
 #: Outer marks that are no part of a term.
 MARKS = r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$"
 
@@ -55,6 +56,11 @@ def _terms(text: Column) -> Column:
     return F.array_remove(F.array_distinct(F.transform(words(text), lambda w: F.lower(F.regexp_replace(w, MARKS, "")))), "")
 
 
+def _sent(terms: DataFrame) -> DataFrame:
+    """``terms``, sent to all tasks if they are few enough; else Spark joins them by a shuffle."""
+    return F.broadcast(terms) if terms.count() <= SENT_TERMS else terms
+
+
 def revealing_terms(found: DataFrame, threshold: float = 0.8, least: int = 3, reach: int = 60) -> DataFrame:
     """Terms that reveal a protected value to a share of ``threshold`` or more of its information.
 
@@ -71,7 +77,7 @@ def revealing_terms(found: DataFrame, threshold: float = 0.8, least: int = 3, re
     together = materialize(together.groupBy("value", "term").agg(F.count("*").alias("n_both"), F.first("n_value").alias("n_value")).where(F.col("n_both") >= least))
     if together.isEmpty():
         return together.select("term")
-    counts = found.select(F.explode(_terms(F.col("text"))).alias("term")).join(together.select("term").distinct(), "term", "left_semi")
+    counts = found.select(F.explode(_terms(F.col("text"))).alias("term")).join(_sent(together.select("term").distinct()), "term", "left_semi")
     counts = counts.groupBy("term").agg(F.count("*").alias("n_term"))
     total = float(found.count())
     shared = F.log(F.col("n_both") * total / (F.col("n_value") * F.greatest("n_term", "n_both")))
@@ -90,7 +96,7 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.8, least: int = 3,
     if terms.isEmpty():
         return found.select("id", "text", F.col("known").alias("spans"))
     keyed = found.withColumn("digest", F.xxhash64("text"))
-    held = keyed.select("id", "digest", F.explode(_terms(F.col("text"))).alias("term")).join(terms, "term")
+    held = keyed.select("id", "digest", F.explode(_terms(F.col("text"))).alias("term")).join(_sent(terms), "term")
     quoted = F.concat(F.lit(r"\Q"), "term", F.lit(r"\E"))
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join(F.sort_array(F.collect_set(quoted), False), "|"), F.lit(r")(?![\p{L}\p{N}])"))
     patterns = held.groupBy(F.col("id").alias("i"), F.col("digest").alias("d")).agg(pattern.alias("pattern"))
