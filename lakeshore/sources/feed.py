@@ -33,8 +33,15 @@ BODY_SCHEMA = ArrayType(CLASS_SCHEMA)
 OK_STATUS = 200
 
 
+def _wrapped(body: Column) -> Column:
+    """The body as the only element of an array, so that text after it is no longer ignored."""
+    return F.concat(F.lit("["), body, F.lit("]"))
+
+
 def _parsed(body: Column) -> Column:
-    return F.from_json(body, BODY_SCHEMA)
+    """The class objects of a body that is one JSON array and nothing else, or NULL."""
+    whole = F.from_json(_wrapped(body), ArrayType(BODY_SCHEMA), {"allowSingleQuotes": "false"})
+    return F.when(F.size(whole) == 1, F.get(whole, F.lit(0)))
 
 
 def _failure_reason(status: Column, body: Column, parsed: Column) -> Column:
@@ -49,7 +56,7 @@ def _failure_reason(status: Column, body: Column, parsed: Column) -> Column:
     return (
         F.when(status != OK_STATUS, F.lit("status"))
         .when(F.coalesce(ok, F.lit(False)), F.lit(None).cast("string"))
-        .when(F.try_parse_json(body).isNull(), F.lit("not_json"))
+        .when(F.try_parse_json(body).isNull() | F.try_parse_json(_wrapped(body)).isNull(), F.lit("not_json"))
         .otherwise(F.lit("not_array"))
     )
 

@@ -83,3 +83,12 @@ def test_current_version_prefers_latest_response_then_smallest_row(spark):
     current = taxonomy.taxonomy_current(feed.class_rows(responses, keep=("requested_at", "request_id")))
     got = {r.id: (r.descricao, r.last_seen) for r in current.collect()}
     assert got == {"c1": ("new a", T0 + dt.timedelta(hours=1)), "c2": ("x", T0 + dt.timedelta(hours=1))}
+
+
+def test_damaged_bodies_are_set_aside_whole(spark):
+    # bodies made up for the test: text after the array, two arrays, single quotes, and a good one
+    bodies = ['[{"id":"1"}] x <html>', '[{"id":"x"}][{"id":"y"}]', "[{'id': '1'}]", ' [{"id":"2"}]\n']
+    rows = [(i, None, 200, b) for i, b in enumerate(bodies)]
+    responses = spark.createDataFrame(rows, "request_id long, requested_at timestamp_ntz, status_code int, body string")
+    assert {(r.request_id, r.reason) for r in feed.quarantine(responses).collect()} == {(0, "not_json"), (1, "not_json"), (2, "not_json")}
+    assert [r.id for r in feed.class_rows(responses).collect()] == ["2"]
