@@ -149,6 +149,20 @@ def merge_current_state(current: DataFrame | None, day_rows: DataFrame, key: str
     return untouched.unionByName(today)
 
 
+def upsert_arrivals(current: DataFrame | None, arrived: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
+    """``current`` with rows of any load dates added, by the rule of ``current_state``.
+
+    The result doesn't depend on the order in which rows arrive, on how they are split
+    into calls, or on repeats.
+    """
+    newest = current_state(arrived, key, cols)
+    if current is None:
+        return newest
+    w = Window.partitionBy(key).orderBy(F.col("last_load_date").desc(), *_order_by_values(cols))
+    both = current.select(*cols, "last_load_date").unionByName(newest)
+    return both.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
 def buyer_state_history(buyers: DataFrame) -> DataFrame:
     """Every (customer id, state) pair ever recorded, with first and last load date."""
     dated = buyers.select("customer_id", "customer_state", load_date().alias("d")).where(F.col("d").isNotNull())

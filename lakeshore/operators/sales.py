@@ -328,7 +328,8 @@ def delivery_performance(orders: DataFrame, buyers: DataFrame) -> DataFrame:
     days = F.timestamp_diff("SECOND", F.col("purchased"), F.col("delivered")) / F.lit(86_400.0)
     timed = F.col("purchased").isNotNull() & F.col("delivered").isNotNull()
     judged = F.col("delivered").isNotNull() & F.col("estimated").isNotNull()
-    with_state = with_buyer(per_order, buyers).withColumn("purchase_month", F.trunc(F.col("purchased").cast("date"), "month"))
+    states = buyers.select("customer_id", "customer_state").distinct()  # a buyer listed twice must not weigh double
+    with_state = with_buyer(per_order, states).withColumn("purchase_month", F.trunc(F.col("purchased").cast("date"), "month"))
     return with_state.groupBy("customer_state", "purchase_month").agg(
         F.countDistinct("order_id").alias("delivered_orders"),
         F.avg(F.when(timed, days)).alias("avg_delivery_days"),

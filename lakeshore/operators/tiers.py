@@ -122,15 +122,18 @@ def category_price_tiers(products: DataFrame, means: DataFrame, members: DataFra
     """Tiers with exact cut points computed within each product category.
 
     ``members`` is ``category_members(products, means)``; cuts per category
-    are computed on the executors and joined back on the category key.
+    are computed on the executors and joined back on the category key. A sold
+    product without a mean is in the top tier, also where its category has no cuts.
     """
     cuts = exact_cuts(members, "avg_price", TIER_PROBABILITIES, by=["product_category_name"]).drop("n")
     rows = products.select("product_id", "product_category_name").join(means, "product_id", "left")
     rows = join_null_safe(rows, cuts, ["product_category_name"], "left")
+    sold = F.col("lines").isNotNull()
+    by_cuts = tier(F.col("avg_price"), sold, F.col("q1"), F.col("q2"))
     return rows.select(
         "product_id",
         "product_category_name",
-        tier(F.col("avg_price"), F.col("lines").isNotNull(), F.col("q1"), F.col("q2")).alias("price_category"),
+        F.coalesce(by_cuts, F.when(sold, F.lit(TIER_LABELS[-1]))).alias("price_category"),
     )
 
 

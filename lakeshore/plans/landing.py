@@ -52,7 +52,7 @@ def write_landing_tables(spark: SparkSession, sources: Sources, lake: Lake, ref_
 
     def land(name: str):
         def run():
-            lake.write_csv(stamp(snapshot(sources[name], day), day), name)
+            lake.write_csv(stamp(snapshot(sources[name], day), day), name, day=day)
 
         return run
 
@@ -102,8 +102,8 @@ def write_landing_feed(spark: SparkSession, responses: DataFrame, lake: Lake, re
     bad = feed.quarantine(responses)
     run_concurrently(
         [
-            lambda: lake.write_json(stamp(rows, day), FEED),
-            lambda: lake.write_parquet(stamp(bad, day), FEED_QUARANTINE, layer=LANDING),
+            lambda: lake.write_json(stamp(rows, day), FEED, day=day),
+            lambda: lake.write_parquet(stamp(bad, day), FEED_QUARANTINE, layer=LANDING, day=day),
         ]
     )
 

@@ -48,7 +48,7 @@ def convert_tables(spark: SparkSession, lake: Lake, ref_date: str | dt.date, tab
     if missing:
         raise NotLandedError(f"{day} was never landed for: {', '.join(missing)}")
     sources = landed(lake, day, tables)
-    run_concurrently([(lambda t=t: lake.write_parquet(TYPERS[t](sources[t], day), t)) for t in tables])
+    run_concurrently([(lambda t=t: lake.write_parquet(TYPERS[t](sources[t], day), t, day=day)) for t in tables])
 
 
 def raw_inventory(lake: Lake, tables=SOURCE_TABLES, day=None) -> DataFrame:
@@ -82,19 +82,13 @@ def raw_tables(spark: SparkSession, source_root: str, ref_date=None, lake_root:
 FLAT_FEED = "activity_classes"
 
 
-def convert_feed(spark: SparkSession, lake: Lake, ref_date, landed_now: bool = False) -> None:
-    """Flatten one landed date of the feed into raw.
-
-    A date without a landing partition fails, unless the caller has just
-    landed it (``landed_now``): then the feed simply had no class rows.
-    """
+def convert_feed(spark: SparkSession, lake: Lake, ref_date) -> None:
+    """Flatten one landed date of the feed into raw; a date that was never landed fails."""
     day = parse_ref_date(ref_date)
     if not lake.partition_exists(LANDING, landing.FEED, day):
-        if landed_now:
-            return
         raise NotLandedError(f"the feed was never landed for {day}")
     rows = landing.read_landed_feed(lake, day)
-    lake.write_parquet(flatten(rows, keep=()).select(*_flat_columns(), *DATE_COLUMNS), FLAT_FEED)
+    lake.write_parquet(flatten(rows, keep=()).select(*_flat_columns(), *DATE_COLUMNS), FLAT_FEED, day=day)
 
 
 def _flat_columns():

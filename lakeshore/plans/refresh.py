@@ -22,7 +22,7 @@ from lakeshore.functions.dates import DATE_COLUMNS, load_date, load_dates, parse
 from lakeshore.operators import sales
 from lakeshore.plans import landing, raw
 from lakeshore.session import fresh_folder, run_concurrently
-from lakeshore.sources.lake import CURATED, LANDING, RAW, Lake
+from lakeshore.sources.lake import CURATED, LANDING, RAW, Lake, dated_schema
 from lakeshore.sources.tables import BUYERS, LINES, ORDERS, PRODUCTS, RAW_SCHEMAS, RESPONSES, SOURCE_TABLES, Sources
 
 INVENTORY_SCHEMA = "layer string, table_name string, YEAR string, MONTH string, DAY string, rows bigint"
@@ -31,6 +31,8 @@ STEPS = ("land_tables", "land_feed", "raw_tables", "raw_feed", *REPORTS)
 
 
 def _raw_snapshot(lake: Lake, table: str, day: dt.date) -> DataFrame:
+    if not lake.exists(lake.path(RAW, table)):  # no date so far had rows of it
+        return lake.spark.createDataFrame([], dated_schema(RAW_SCHEMAS[table]))
     return snapshot(lake.read_parquet(table, RAW_SCHEMAS[table]), day)
 
 
@@ -75,7 +77,7 @@ def run_refresh(
         ],
         [
             ("raw_tables", lambda: raw.convert_tables(spark, lake, ref_date, present)),
-            ("raw_feed", lambda: raw.convert_feed(spark, lake, ref_date, landed_now=True)),
+            ("raw_feed", lambda: raw.convert_feed(spark, lake, ref_date)),
         ],
         [(name, lambda n=name: lake.write_report(build_report(lake, ref_date, n), n, fmt)) for name in REPORTS],
     ]
@@ -112,7 +114,7 @@ def lake_inventory(lake: Lake, fmt: str = "parquet", day: dt.date | None = None)
     if lake.exists(lake.path(RAW, raw.FLAT_FEED)):
         parts.append(lake.partition_counts(dated(lake.read_parquet(raw.FLAT_FEED, raw.FLAT_SCHEMA)), RAW, raw.FLAT_FEED))
     for name in REPORTS:
-        if not lake.exists(lake.path(CURATED, name)):
+        if not lake.exists(lake.report_path(name)):
             continue
         report = lake.read_report(name, fmt)
         if all(c in report.columns for c in DATE_COLUMNS):

@@ -286,7 +286,7 @@ def unparseable_values_quarantine(spark, source_root, ref_date: DateLike = None,
     day, (o, li, pay) = snapshots(spark, source_root, ref_date, ORDERS, LINES, PAYMENTS)
     bad = quality.unparseable_values({ORDERS: o, LINES: li, PAYMENTS: pay})
     lake = Lake(spark, lake_root or fresh_folder(spark, "lake"))
-    lake.write_parquet(stamp(bad, day), "_quarantine_values", layer="raw")
+    lake.write_parquet(stamp(bad, day), "_quarantine_values", layer="raw", day=day)
     stored = snapshot(lake.read_parquet("_quarantine_values", layer="raw"), day)
     return stored.select("table_name", "column_name", "row_key", "raw_value")
 

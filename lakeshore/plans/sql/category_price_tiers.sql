@@ -27,7 +27,7 @@ cuts AS (
     FROM r GROUP BY c
 )
 SELECT p.product_id, p.product_category_name,
-       CASE WHEN m.product_id IS NULL OR cuts.q1 IS NULL THEN NULL
+       CASE WHEN m.product_id IS NULL THEN NULL
             WHEN m.v <= cuts.q1 THEN 'baixo'
             WHEN m.v <= cuts.q2 THEN 'medio'
             ELSE 'alto' END AS price_category

@@ -18,5 +18,5 @@ SELECT b.customer_state, CAST(date_trunc('month', purchased) AS DATE) AS purchas
        CASE WHEN count(CASE WHEN delivered IS NOT NULL AND estimated IS NOT NULL THEN 1 END) > 0
             THEN count(CASE WHEN delivered IS NOT NULL AND estimated IS NOT NULL AND delivered > estimated THEN 1 END)
                  / count(CASE WHEN delivered IS NOT NULL AND estimated IS NOT NULL THEN 1 END) END AS late_share
-FROM per_order LEFT JOIN b ON b.customer_id = per_order.customer_id
+FROM per_order LEFT JOIN (SELECT DISTINCT customer_id, customer_state FROM b) AS b ON b.customer_id = per_order.customer_id
 GROUP BY 1, 2

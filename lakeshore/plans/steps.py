@@ -20,7 +20,7 @@ from lakeshore.plans import landing, raw
 from lakeshore.plans.reports import resolve_date, snapshots
 from lakeshore.session import fresh_folder, materialize
 from lakeshore.sources import feed
-from lakeshore.sources.lake import LANDING, Lake
+from lakeshore.sources.lake import CSV_READ, LANDING, Lake
 from lakeshore.sources.tables import (
     BUYERS,
     LANDING_SCHEMAS,
@@ -52,7 +52,7 @@ def scan_csv_inferred(spark: SparkSession, source_root: str, ref_date=None, lake
     declare schemas instead.
     """
     lake, day = _landed_lake(spark, source_root, ref_date, lake_root)
-    inferred = spark.read.option("header", "true").option("inferSchema", "true").csv(lake.path(LANDING, BUYERS))
+    inferred = spark.read.options(**CSV_READ).option("inferSchema", "true").csv(lake.path(LANDING, BUYERS))
     return inferred.where((F.col("YEAR") == day.year) & (F.col("MONTH") == day.month) & (F.col("DAY") == day.day))
 
 

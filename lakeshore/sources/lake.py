@@ -4,12 +4,14 @@ Layout below one root::
 
     landing/<table>/YEAR=yyyy/MONTH=mm/DAY=dd/   CSV with a header, or JSON Lines
     raw/<table>/YEAR=yyyy/MONTH=mm/DAY=dd/       typed Parquet
-    curated/<report>/                            whole-table reports (format is a parameter)
+    curated/report=<report>/                     whole-table reports (format is a parameter)
 
 Dated writes replace only the partitions they write (dynamic partition
 overwrite), so other dates are kept; Spark's commit protocol stages each
 write and moves it in at job commit, so readers never see a half-written
-partition. Date parts are always written zero-padded and read back as text.
+partition. A date rewritten without rows becomes an empty partition. Date
+parts are always written zero-padded and read back as text. A report in a file
+format is one such partition too, so a failed write leaves the previous one.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from lakeshore.functions.dates import DATE_COLUMNS
+from lakeshore.functions.dates import DATE_COLUMNS, date_parts
 
 LANDING, RAW, CURATED = "landing", "raw", "curated"
 
@@ -55,6 +57,10 @@ CSV_READ = {
 
 # Rows per output file, so files stay bounded however large a partition is.
 MAX_RECORDS_PER_FILE = 5_000_000
+# Landed text can't be split while values may span lines, so its files stay small enough for one task each.
+MAX_TEXT_RECORDS_PER_FILE = 500_000
+# Formats whose writers can stage one partition and move it in when the whole write has succeeded.
+FILE_FORMATS = ("parquet", "orc", "json", "csv")
 
 
 def dated_schema(schema: StructType) -> StructType:
@@ -73,6 +79,9 @@ class Lake:
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
 
+    def report_path(self, name: str) -> str:
+        return self.path(CURATED, f"report={name}")
+
     # -- existence -----------------------------------------------------
     def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
@@ -85,31 +94,41 @@ class Lake:
         return bool(fs.exists(p))
 
     def partition_exists(self, layer: str, table: str, ref_date: str | dt.date) -> bool:
-        from lakeshore.functions.dates import date_parts
-
         y, m, d = date_parts(ref_date)
-        fs, p = self._fs(f"{self.path(layer, table)}/YEAR={y}/MONTH={m}/DAY={d}")
-        if not fs.exists(p):
-            return False
-        return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(p))
-
-    # -- dated writes --------------------------------------------------
-    def _dated_writer(self, df: DataFrame):
-        return (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-            .partitionBy(*DATE_COLUMNS)
-        )
+        return bool(self._files(f"{self.path(layer, table)}/YEAR={y}/MONTH={m}/DAY={d}"))
+
+    # -- writes that replace one partition -----------------------------
+    def _files(self, path: str) -> set[str]:
+        """The data files right below ``path``."""
+        fs, p = self._fs(path)
+        names = {s.getPath().getName() for s in fs.listStatus(p)} if fs.exists(p) else set()
+        return {n for n in names if not n.startswith(("_", "."))}
+
+    def _replace(self, df: DataFrame, path: str, by: tuple[str, ...], fmt: str, options: dict, partition: str | None) -> None:
+        """Write ``df`` below ``path``, replacing the partitions that it has rows for.
+
+        Without rows Spark replaces nothing. So where ``partition``, the folder that all
+        rows belong to, holds the same files as before, it is overwritten with none.
+        """
+        before = partition and self._files(f"{path}/{partition}")
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by)
+        writer.options(**options).format(fmt).save(path)
+        if partition and self._files(f"{path}/{partition}") == before:
+            df.drop(*by).where(F.lit(False)).write.mode("overwrite").options(**options).format(fmt).save(f"{path}/{partition}")
+
+    def _write_dated(self, df: DataFrame, layer: str, table: str, fmt: str, options: dict, day: str | dt.date | None) -> None:
+        partition = day and "/".join(f"{c}={v}" for c, v in zip(DATE_COLUMNS, date_parts(day)))
+        self._replace(df, self.path(layer, table), DATE_COLUMNS, fmt, options, partition)
 
-    def write_csv(self, df: DataFrame, table: str, layer: str = LANDING) -> None:
-        self._dated_writer(df).options(**CSV_WRITE).csv(self.path(layer, table))
+    # Give ``day`` where all rows carry that load date: it is then replaced even if there are none.
+    def write_csv(self, df: DataFrame, table: str, layer: str = LANDING, day: str | dt.date | None = None) -> None:
+        self._write_dated(df, layer, table, "csv", CSV_WRITE | {"maxRecordsPerFile": MAX_TEXT_RECORDS_PER_FILE}, day)
 
-    def write_json(self, df: DataFrame, table: str, layer: str = LANDING) -> None:
-        self._dated_writer(df).option("ignoreNullFields", "true").json(self.path(layer, table))
+    def write_json(self, df: DataFrame, table: str, layer: str = LANDING, day: str | dt.date | None = None) -> None:
+        self._write_dated(df, layer, table, "json", {"ignoreNullFields": "true", "maxRecordsPerFile": MAX_RECORDS_PER_FILE}, day)
 
-    def write_parquet(self, df: DataFrame, table: str, layer: str = RAW) -> None:
-        self._dated_writer(df).parquet(self.path(layer, table))
+    def write_parquet(self, df: DataFrame, table: str, layer: str = RAW, day: str | dt.date | None = None) -> None:
+        self._write_dated(df, layer, table, "parquet", {"maxRecordsPerFile": MAX_RECORDS_PER_FILE}, day)
 
     # -- dated reads ---------------------------------------------------
     def read_csv(self, table: str, schema: StructType, layer: str = LANDING) -> DataFrame:
@@ -130,14 +149,18 @@ class Lake:
 
         ``fmt`` is any installed data source and ``mode`` any save mode
         (``overwrite``, ``append``, ``error``, ``ignore``); an unavailable
-        format raises instead of falling back.
+        format raises instead of falling back. In a file format the previous
+        report stays whole until the new one has been written in full.
         """
-        path = self.path(CURATED, name)
-        df.write.mode(mode).format(fmt).save(path)
+        path = self.report_path(name)
+        if mode == "overwrite" and fmt in FILE_FORMATS:
+            self._replace(df.withColumn("report", F.lit(name)), f"{self.root}/{CURATED}", ("report",), fmt, {}, f"report={name}")
+        else:
+            df.write.mode(mode).format(fmt).save(path)
         return path
 
     def read_report(self, name: str, fmt: str = "parquet") -> DataFrame:
-        return self.spark.read.format(fmt).load(self.path(CURATED, name))
+        return self.spark.read.format(fmt).load(self.report_path(name))
 
     # -- inventory -----------------------------------------------------
     def partition_counts(self, df: DataFrame, layer: str, table: str) -> DataFrame:

@@ -4,13 +4,14 @@ Inputs are folders that receive new files: service responses, landed CSV
 snapshots, order snapshots or order lines. Each job takes the input folder,
 an output location and a checkpoint folder, runs with ``availableNow`` (all
 data that has arrived, then stop) unless a trigger is given, and can be
-started again at any time to pick up new files.
+started again at any time to pick up new files. Results don't depend on how
+many files a load date arrives in or which of them share a batch;
+``files_per_batch`` only bounds the size of a batch.
 """
 
 from __future__ import annotations
 
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,14 +19,29 @@ from lakeshore.functions.dates import DATE_COLUMNS, load_date, stamp_from
 from lakeshore.functions.values import timestamp_text
 from lakeshore.operators import history, sales
 from lakeshore.operators.casting import type_line_rows
+from lakeshore.plans.history import ORDER_COLUMNS, DatedVersions
+from lakeshore.session import materialize
 from lakeshore.sources import feed
 from lakeshore.sources.lake import CSV_READ, Lake, dated_schema
 
 
-def _run(writer, trigger: dict | None):
-    q = writer.trigger(**(trigger or {"availableNow": True})).start()
-    q.awaitTermination()
-    return q
+def _run(trigger: dict | None, *writers) -> None:
+    """Start all queries, then wait for them; if one fails, the others stop too."""
+    started = []
+    try:
+        for writer in writers:
+            started.append(writer.trigger(**(trigger or {"availableNow": True})).start())
+        for query in started:
+            query.awaitTermination()
+    finally:
+        for query in started:
+            query.stop()
+
+
+def _arriving(spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int | None) -> DataFrame:
+    """Rows of the Parquet files that arrive in ``inbox``."""
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(inbox)
 
 
 def land_feed_stream(
@@ -36,7 +52,7 @@ def land_feed_stream(
     quarantine_path: str,
     checkpoint: str,
     trigger: dict | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> None:
     """Parse arriving service responses into class rows stamped with the
     response's date (JSON Lines by date), failures to a quarantine.
@@ -44,24 +60,21 @@ def land_feed_stream(
     Two queries share the input, each with its own checkpoint and an
     exactly-once file sink, so every response lands once across restarts.
     """
-    responses = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+    responses = _arriving(spark, inbox, schema, files_per_batch)
     rows = feed.class_rows(responses, keep=("requested_at",)).withColumns(stamp_from(F.col("requested_at")))
     rows = rows.drop("requested_at")
     bad = feed.quarantine(responses).withColumns(stamp_from(F.col("requested_at")))
     _run(
+        trigger,
         rows.writeStream.format("json")
         .option("path", rows_path)
         .option("checkpointLocation", f"{checkpoint}/rows")
         .option("ignoreNullFields", "true")
         .partitionBy(*DATE_COLUMNS),
-        trigger,
-    )
-    _run(
         bad.writeStream.format("parquet")
         .option("path", quarantine_path)
         .option("checkpointLocation", f"{checkpoint}/quarantine")
         .partitionBy(*DATE_COLUMNS),
-        trigger,
     )
 
 
@@ -73,16 +86,24 @@ def raw_order_lines_stream(
     checkpoint: str,
     trigger: dict | None = None,
 ) -> None:
-    """Type landed order-line CSV snapshots into raw Parquet as dates arrive."""
-    landed = spark.readStream.schema(dated_schema(text_schema)).options(**CSV_READ).csv(landing_path)
-    _run(
-        type_line_rows(landed)
-        .writeStream.format("parquet")
-        .option("path", raw_path)
-        .option("checkpointLocation", checkpoint)
-        .partitionBy(*DATE_COLUMNS),
-        trigger,
-    )
+    """Type landed order-line CSV snapshots into raw Parquet as dates arrive.
+
+    A batch only tells which dates have new files. Each of them is read whole from
+    landing and replaces its raw partition, so a date landed again doesn't double.
+    """
+    schema = dated_schema(text_schema)
+    # a date landed again no longer has the files of its first landing
+    landed = spark.readStream.schema(schema).options(**CSV_READ).option("ignoreMissingFiles", "true").csv(landing_path)
+    day = F.concat_ws("-", *DATE_COLUMNS)
+
+    def convert(batch: DataFrame, _batch_id: int) -> None:
+        days = [r["day"] for r in batch.select(day.alias("day")).distinct().collect()]
+        if days:
+            whole = spark.read.schema(schema).options(**CSV_READ).csv(landing_path).where(day.isin(days))
+            writer = type_line_rows(whole).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy(*DATE_COLUMNS).parquet(raw_path)
+
+    _run(trigger, landed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(convert))
 
 
 def sales_per_state_stream(
@@ -94,7 +115,7 @@ def sales_per_state_stream(
     totals_path: str,
     checkpoint: str,
     trigger: dict | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> None:
     """Running delivered revenue per buyer state while lines stream in.
 
@@ -102,8 +123,8 @@ def sales_per_state_stream(
     lines; the running sums live in the checkpointed state store and the full
     table of totals is rewritten after every batch (idempotent on replay).
     """
-    per_order = sales.with_buyer(sales.delivered_orders(orders), buyers)
-    lines = spark.readStream.schema(lines_schema).option("maxFilesPerTrigger", files_per_batch).parquet(lines_inbox)
+    per_order = materialize(sales.with_buyer(sales.delivered_orders(orders), buyers))  # every batch joins it
+    lines = _arriving(spark, lines_inbox, lines_schema, files_per_batch)
     totals = (
         sales.priced_lines(lines)
         .join(per_order, "order_id")
@@ -114,10 +135,7 @@ def sales_per_state_stream(
     def publish(batch: DataFrame, _batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(totals_path)
 
-    _run(
-        totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish),
-        trigger,
-    )
+    _run(trigger, totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish))
 
 
 def sales_per_state_result(spark: SparkSession, orders: DataFrame, buyers: DataFrame, totals_path: str) -> DataFrame:
@@ -142,43 +160,32 @@ def orders_per_purchase_day_stream(
     orders_schema: StructType,
     kept_path: str,
     checkpoint: str,
-    delay_days: int = 30,
     trigger: dict | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> None:
-    """Keep (order, purchase day) arrivals whose purchase time is not before
-    the watermark: the latest purchase time of all earlier batches minus
-    ``delay_days``.
-
-    Run it once per arriving load date (the daily schedule): each run ends
-    with a no-data batch that moves the watermark, so the next date's batch
-    is judged against every earlier date. Spark treats a row exactly on the
-    watermark as late, while here it is kept; purchase times are whole
-    seconds, so one extra millisecond of delay keeps exactly those rows. The
-    deduplication state is evicted once the watermark passes it, so state
-    stays bounded.
+    """Keep the purchase time and load date of every arriving order that has both.
+
+    Whether a row is late depends on whole load dates. Spark's own watermark moves
+    between the files of one date, so lateness is judged when the result is read.
     """
-    orders = spark.readStream.schema(orders_schema).option("maxFilesPerTrigger", files_per_batch).parquet(orders_inbox)
-    purchase = timestamp_text("order_purchase_timestamp")
-    # Watermarks need an instant; the wall-clock text is read as UTC so event
-    # time differences are exact whatever the session time zone.
-    instant = F.try_to_timestamp(F.concat("order_purchase_timestamp", F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX"))
-    events = (
-        orders.select("order_id", F.when(purchase.isNotNull(), instant).alias("event_time"), F.to_date(purchase).alias("purchase_day"))
-        .where(F.col("event_time").isNotNull())
-        .withWatermark("event_time", f"{delay_days} days 1 milliseconds")
-        .dropDuplicates(["order_id", "purchase_day", "event_time"])
-    )
-    _run(
-        events.writeStream.format("parquet").option("path", kept_path).option("checkpointLocation", checkpoint),
-        trigger,
-    )
+    orders = _arriving(spark, orders_inbox, orders_schema, files_per_batch)
+    events = orders.select("order_id", timestamp_text("order_purchase_timestamp").alias("event_time"), load_date().alias("load_date"))
+    events = events.where(F.col("event_time").isNotNull() & F.col("load_date").isNotNull())
+    _run(trigger, events.writeStream.format("parquet").option("path", kept_path).option("checkpointLocation", checkpoint))
 
 
-def orders_per_purchase_day_result(spark: SparkSession, kept_path: str) -> DataFrame:
-    """Distinct kept orders per purchase day, from the stream's output."""
-    kept = spark.read.parquet(kept_path)
-    return kept.groupBy("purchase_day").agg(F.countDistinct("order_id").alias("orders"))
+def orders_per_purchase_day_result(spark: SparkSession, kept_path: str, delay_days: int = 30) -> DataFrame:
+    """Distinct orders per purchase day, without late rows.
+
+    A row is late if its purchase time is more than ``delay_days`` before the latest one
+    of all earlier load dates.
+    """
+    events = spark.read.parquet(kept_path)
+    earlier = Window.orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)  # over one row per load date
+    latest = events.groupBy("load_date").agg(F.max("event_time").alias("latest"))
+    marks = latest.select("load_date", (F.max("latest").over(earlier) - F.make_dt_interval(F.lit(delay_days))).alias("mark"))
+    in_time = events.join(marks, "load_date").where(F.col("mark").isNull() | (F.col("event_time") >= F.col("mark")))
+    return in_time.groupBy(F.to_date("event_time").alias("purchase_day")).agg(F.countDistinct("order_id").alias("orders"))
 
 
 def current_orders_stream(
@@ -188,31 +195,27 @@ def current_orders_stream(
     lake_root: str,
     checkpoint: str,
     trigger: dict | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> None:
-    """Upsert arriving order snapshots into the current-state orders table,
-    one load date at a time in ascending order."""
-    from lakeshore.plans.history import ORDER_COLUMNS, DatedVersions
+    """Upsert arriving order snapshots into the current-state orders table.
 
+    Each batch is merged into the latest version, which is stored under the latest load
+    date that it holds. Merging rows again changes nothing.
+    """
     store = DatedVersions(Lake(spark, lake_root), "current_orders")
-    orders = spark.readStream.schema(orders_schema).option("maxFilesPerTrigger", files_per_batch).parquet(orders_inbox)
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
-        dated = batch.withColumn("_d", load_date())
-        days = sorted(r["_d"] for r in dated.select("_d").distinct().collect() if r["_d"] is not None)
-        for day in days:
-            rows = dated.where(F.col("_d") == F.lit(day)).select(*ORDER_COLUMNS)
-            merged = history.merge_current_state(store.latest_before(day), rows, "order_id", ORDER_COLUMNS, day)
-            store.write(merged, day)
+        last = batch.agg(F.max(load_date())).first()[0]
+        if last is not None:
+            versions = store.versions()
+            current = store.read(versions[-1]) if versions else None
+            store.write(history.upsert_arrivals(current, batch, "order_id", ORDER_COLUMNS), max([last, *versions]))
 
-    _run(orders.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert), trigger)
+    orders = _arriving(spark, orders_inbox, orders_schema, files_per_batch)
+    _run(trigger, orders.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert))
 
 
 def current_orders_result(spark: SparkSession, lake_root: str) -> DataFrame:
     """The latest version of the streamed current-state orders table."""
-    from lakeshore.plans.history import ORDER_COLUMNS, DatedVersions
-
     store = DatedVersions(Lake(spark, lake_root), "current_orders")
-    versions = store.versions()
-    return store.read(versions[-1]).select(*ORDER_COLUMNS, "last_load_date")
-
+    return store.read(store.versions()[-1]).select(*ORDER_COLUMNS, "last_load_date")

@@ -4,7 +4,9 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from lakeshore.functions.dates import stamp
 from lakeshore.plans import landing, raw, refresh
 from lakeshore.sources.lake import LANDING, Lake
 from lakeshore.sources.tables import BUYERS, LANDING_SCHEMAS, text_schema
@@ -242,3 +244,31 @@ def _tables_for_date(spark):
         "merchants": sellers(spark, [("s1", "01000", "x", "SP")]),
         "order_payments": payments(spark, [("o1", 1, "boleto", 1, "1.00")]),
     }
+
+
+def test_a_date_rewritten_without_rows_is_empty_and_others_stay(spark, workdir):
+    lake = Lake(spark, os.path.join(workdir, "lake"))
+    rows = lambda d, ids: stamp(spark.createDataFrame([(i,) for i in ids], "id string"), d)
+    for write, read in ((lake.write_json, lake.read_json), (lake.write_parquet, lake.read_parquet), (lake.write_csv, lake.read_csv)):
+        for day, ids in (("2025-05-21", "ab"), ("2025-05-22", "c"), ("2025-05-21", "")):
+            write(rows(day, ids), read.__name__, layer="raw", day=day)
+        left = read(read.__name__, rows("2025-05-21", "").schema, layer="raw")
+        assert [(r.id, r.DAY) for r in left.collect()] == [("c", "22")]
+        assert lake.partition_exists("raw", read.__name__, "2025-05-21")
+
+
+def test_a_failed_report_leaves_the_previous_one(spark, workdir):
+    lake = Lake(spark, os.path.join(workdir, "lake"))
+    lake.write_report(spark.range(5), "numbers")
+    with pytest.raises(Exception, match="half-way"):
+        lake.write_report(spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error(F.lit("half-way"))).alias("id")), "numbers")
+    assert lake.read_report("numbers").count() == 5
+    lake.write_report(spark.range(0), "numbers")
+    assert lake.read_report("numbers").count() == 0
+
+
+def test_a_feed_without_classes_is_landed_and_has_no_raw_rows(spark, workdir):
+    schema = "request_id bigint, requested_at timestamp_ntz, endpoint string, status_code int, body string"
+    responses = spark.createDataFrame([(1, dt.datetime(2025, 5, 21), "p", 200, "[]")], schema)
+    src = write_sources(os.path.join(workdir, "src"), {"activity_responses": responses})
+    assert raw.raw_feed(spark, src).count() == 0

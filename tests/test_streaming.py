@@ -5,6 +5,7 @@ import glob
 import os
 import shutil
 
+import pytest
 
 from lakeshore.functions.dates import snapshot
 from lakeshore.operators import history, sales
@@ -25,14 +26,14 @@ class Inbox:
         self.n = 0
         os.makedirs(path, exist_ok=True)
 
-    def deliver(self, df):
+    def deliver(self, df, files=1):
         staging = f"{self.path}-staging-{self.n}"
-        df.coalesce(1).write.parquet(staging)
-        part = glob.glob(os.path.join(staging, "part-*.parquet"))[0]
-        target = os.path.join(self.path, f"{self.n:05d}.parquet")
-        shutil.move(part, target)
-        os.utime(target, (_BASE + self.n, _BASE + self.n))
-        self.n += 1
+        df.repartition(files).write.parquet(staging)
+        for part in sorted(glob.glob(os.path.join(staging, "part-*.parquet"))):
+            target = os.path.join(self.path, f"{self.n:05d}.parquet")
+            shutil.move(part, target)
+            os.utime(target, (_BASE + self.n, _BASE + self.n))
+            self.n += 1
 
 
 def _rows(df):
@@ -82,7 +83,8 @@ def _watermark_brute_force(batches, delay=dt.timedelta(days=30)):
     return sorted((d, len(ids)) for d, ids in out.items())
 
 
-def test_orders_per_purchase_day_drops_rows_behind_the_watermark(spark, workdir):
+@pytest.mark.parametrize("files, files_per_batch, together", [(1, None, False), (4, 1, False), (3, 2, True)])
+def test_orders_per_purchase_day_drops_rows_behind_the_watermark(spark, workdir, files, files_per_batch, together):
     batches = [
         [("a", "2025-03-01 10:00:00"), ("b", "2025-03-02 11:00:00"), ("bad", "2025-13-45 25:61:00")],
         [("c", "2025-01-15 00:00:00"), ("d", "2025-01-30 12:00:00"), ("a", "2025-03-01 10:00:00"), ("e", "2025-05-01 00:00:00")],
@@ -93,13 +95,15 @@ def test_orders_per_purchase_day_drops_rows_behind_the_watermark(spark, workdir)
     kept, ckpt = os.path.join(workdir, "kept"), os.path.join(workdir, "ckpt")
     for i, batch in enumerate(batches):
         day = ("2025", "06", f"{i + 1:02d}")
-        inbox.deliver(orders(spark, [(oid, "c", "delivered", ts) for oid, ts in batch], day))
-        jobs.orders_per_purchase_day_stream(spark, inbox.path, LANDING_SCHEMAS["shop_orders"], kept, ckpt)
+        inbox.deliver(orders(spark, [(oid, "c", "delivered", ts) for oid, ts in batch], day), files)
+        if not together or i == len(batches) - 1:
+            jobs.orders_per_purchase_day_stream(spark, inbox.path, LANDING_SCHEMAS["shop_orders"], kept, ckpt, files_per_batch=files_per_batch)
     got = _rows(jobs.orders_per_purchase_day_result(spark, kept))
     assert got == _watermark_brute_force(batches)
 
 
-def test_current_orders_stream_equals_the_all_dates_table(spark, workdir):
+@pytest.mark.parametrize("files, files_per_batch", [(1, None), (3, 1)])
+def test_current_orders_stream_equals_the_all_dates_table(spark, workdir, files, files_per_batch):
     days = [("2025", "05", "20"), ("2025", "5", "21"), ("2025", "05", "22")]
     snaps = [
         orders(spark, [("a", "c", "created"), ("b", "c", "x")], days[0]),
@@ -108,11 +112,10 @@ def test_current_orders_stream_equals_the_all_dates_table(spark, workdir):
     ]
     inbox = Inbox(os.path.join(workdir, "inbox"))
     lake_root, ckpt = os.path.join(workdir, "lake"), os.path.join(workdir, "ckpt")
-    inbox.deliver(snaps[0])
-    jobs.current_orders_stream(spark, inbox.path, snaps[0].schema, lake_root, ckpt)
-    inbox.deliver(snaps[1])
-    inbox.deliver(snaps[2])
-    jobs.current_orders_stream(spark, inbox.path, snaps[0].schema, lake_root, ckpt)
+    for group in (snaps[:1], snaps[1:], snaps[:2]):  # the last one delivers two dates again
+        for snap in group:
+            inbox.deliver(snap, files)
+        jobs.current_orders_stream(spark, inbox.path, snaps[0].schema, lake_root, ckpt, files_per_batch=files_per_batch)
     all_rows = snaps[0].unionByName(snaps[1]).unionByName(snaps[2])
     assert _rows(jobs.current_orders_result(spark, lake_root)) == _rows(history.current_state(all_rows, "order_id", ORDER_COLUMNS))
 
@@ -144,7 +147,7 @@ def test_raw_order_lines_stream_types_each_landed_date_once(spark, workdir):
     src = write_sources(os.path.join(workdir, "src"), {LINES: li})
     sources, lake = Sources(spark, src), Lake(spark, os.path.join(workdir, "lake"))
     ckpt = os.path.join(workdir, "ckpt")
-    for i, d in enumerate(["2025-05-20", "2025-05-21", "2025-05-22"]):
+    for i, d in enumerate(["2025-05-20", "2025-05-21", "2025-05-22", "2025-05-20"]):  # the first date lands twice
         landing.write_landing_tables(spark, sources, lake, d, tables=(LINES,))
         if i != 1:
             jobs.raw_order_lines_stream(spark, lake.path(LANDING, LINES), text_schema(LANDING_SCHEMAS[LINES]), lake.path(RAW, LINES), ckpt)
