@@ -5,7 +5,7 @@
     python -m lakeshore job sales_per_state --sources S --date 2026-03-02 [--lake L]
 
 The session comes from the ambient Spark configuration (master, checkpoint
-folder); the output of the job is printed.
+folder). The first rows of the result are printed, or with ``--output FOLDER`` all are written there.
 """
 
 from __future__ import annotations
@@ -37,6 +37,7 @@ def main(argv: list[str] | None = None) -> int:
     daily.add_argument("--lake", required=True)
     daily.add_argument("--run-date")
     daily.add_argument("--format", default="parquet")
+    daily.add_argument("--database", help="register the reports as tables of this database")
     back = sub.add_parser("backfill", help="refresh every load date in a range, oldest first")
     back.add_argument("--sources", required=True)
     back.add_argument("--lake", required=True)
@@ -48,11 +49,13 @@ def main(argv: list[str] | None = None) -> int:
     one.add_argument("--date", help="load date for per-date jobs")
     one.add_argument("--lake", help="lake root for jobs that write")
     one.add_argument("--rows", type=int, default=50, help="rows to print")
+    for command in sub.choices.values():
+        command.add_argument("--output", help="new folder for the whole result as Parquet, instead of printing its first rows")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"lakeshore {args.command}").getOrCreate()
     if args.command == "daily-refresh":
-        out = refresh.daily_refresh(spark, args.sources, args.run_date, args.lake, args.format)
+        out = refresh.daily_refresh(spark, args.sources, args.run_date, args.lake, args.format, database=args.database)
         rows = 1000
     elif args.command == "backfill":
         out = refresh.backfill_refresh(spark, args.sources, args.first, args.last, args.lake)
@@ -65,7 +68,10 @@ def main(argv: list[str] | None = None) -> int:
         positional = [args.date] if args.date is not None else []
         out = job(spark, args.sources, *positional, **kwargs)
         rows = args.rows
-    out.show(rows, truncate=False)
+    if args.output:
+        out.write.parquet(args.output)
+    else:
+        out.show(rows, truncate=False)  # says so itself when it leaves rows out
     return 0
 
 

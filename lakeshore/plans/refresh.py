@@ -142,15 +142,21 @@ def daily_refresh(
     lake_root: str | None = None,
     fmt: str = "parquet",
     stop_after: int | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Take one run date from sources through landing and raw to the curated
     reports; returns what the run left in the lake: the rows of the date's
-    landing and raw partitions and of the curated reports."""
+    landing and raw partitions and of the curated reports. With ``database``,
+    the reports written are registered there as tables."""
     sources = Sources(spark, source_root)
     run_day = parse_ref_date(run_date) if run_date is not None else _default_run_date(sources)
     lake = Lake(spark, lake_root or fresh_folder(spark, "lake"))
     ref = reference_date(run_day)
-    run_refresh(spark, sources, lake, ref, fmt, stop_after)
+    done = run_refresh(spark, sources, lake, ref, fmt, stop_after)
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        for name in (r for r in REPORTS if r in done):
+            register_table(spark, database, name, lake.report_path(name), fmt)
     return lake_inventory(lake, fmt, day=ref)
 
 

@@ -272,3 +272,12 @@ def test_a_feed_without_classes_is_landed_and_has_no_raw_rows(spark, workdir):
     responses = spark.createDataFrame([(1, dt.datetime(2025, 5, 21), "p", 200, "[]")], schema)
     src = write_sources(os.path.join(workdir, "src"), {"activity_responses": responses})
     assert raw.raw_feed(spark, src).count() == 0
+
+
+def test_a_refresh_registers_its_reports(spark, workdir):
+    src = _sources(spark, os.path.join(workdir, "src"))
+    schema = "request_id bigint, requested_at timestamp_ntz, endpoint string, status_code int, body string"
+    spark.createDataFrame([], schema).write.parquet(os.path.join(src, "activity_responses.parquet"))
+    refresh.daily_refresh(spark, src, "2025-05-23", os.path.join(workdir, "lake"), database="refreshed_reports")
+    assert {t.name for t in spark.catalog.listTables("refreshed_reports")} == set(refresh.REPORTS)
+    assert spark.table("refreshed_reports.sales_per_state").count() == 1
