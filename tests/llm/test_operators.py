@@ -204,15 +204,47 @@ def test_secrets_by_form_and_by_their_characters(spark, none):
     assert secrets.find_secrets(none).count() == 0
 
 
-def test_bigram_probabilities_add_up_to_one(spark, docs, none):
-    tokens = spark.createDataFrame([(h, w) for h in range(6) for w in range(h + 3) for _ in range(1 + (h * w) % 4)], "history long, word long")
-    model = language_model.BigramModel.train(tokens)
-    every = spark.createDataFrame([(h, w) for h in range(7) for w in range(9)], "history long, word long")
-    sums = Counter()
-    for r in model.log_probability(every).collect():
-        assert r.p < 0
-        sums[r.history] += 10**r.p
-    assert all(abs(total - 1) < 1e-9 for total in sums.values())  # word 8 stands for all unknown ones
-    scored = by_id(language_model.score(docs, F.col("id") % 2 == 0))
-    assert scored[3].n_tokens == 1 and scored[0].n_known == scored[0].n_tokens and not scored[1].training
+def katz(texts, taught):
+    """Total tokens, and the probability of a word after a history by plain counting."""
+    split = lambda t: [*re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()), "</s>"]
+    tokens = [split(t) for t, k in zip(texts, taught) if k]
+    words = Counter(w for t in tokens for w in t)
+    pairs = Counter(p for t in tokens for p in zip(["</s>", *t], t))
+    total, after = sum(words.values()), {}
+    for (h, w), n in pairs.items():
+        after.setdefault(h, {})[w] = n
+    keep = language_model.discounts(np.array([sum(n == r for n in pairs.values()) for r in range(1, 7)]))
+    kept = lambda n: n * keep[n - 1] if n <= 5 else n - language_model.REST
+    alone = lambda w: (words[w] + 0.5) / (total + 0.5 * (len(words) + 1))
+
+    def p(h, w):
+        seen = after.get(h, {})
+        if w in seen:
+            return kept(seen[w]) / words[h]
+        return alone(w) * ((1 - sum(map(kept, seen.values())) / words[h]) / (1 - sum(map(alone, seen))) if seen else 1)
+
+    return split, words, total, alone, p
+
+
+@pytest.mark.parametrize("common", [0, 0.02, 2])
+def test_scores_are_those_of_a_bigram_model_that_adds_up_to_one(spark, docs, common):
+    rng = np.random.default_rng(2)
+    texts = [" ".join(f"V{k}" for k in rng.zipf(1.5, 60) % 40) for _ in range(60)] + TEXTS[:9] + ["never seen before"]
+    taught = [k % 3 != 1 for k in range(len(texts))]
+    split, words, total, alone, p = katz(texts, taught)
+    for h in [*words, "unknown"]:
+        assert abs(sum(p(h, w) for w in [*words, "unknown"]) - 1) < 1e-9
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    scored = by_id(language_model.score(rows, F.col("id") % 3 != 1, common))
+    assert len(scored) == len(texts)
+    for i, text in enumerate(texts):
+        tokens = split(text)
+        assert (scored[i].n_tokens, scored[i].n_known, scored[i].train_tokens) == (len(tokens), sum(words[w] > 0 for w in tokens), total)
+        assert scored[i].base_score == pytest.approx(sum(np.log10(alone(w)) for w in tokens))
+        assert scored[i].score == pytest.approx(sum(np.log10(p(h, w)) for h, w in zip(["</s>", *tokens], tokens)))
+
+
+def test_rows_are_scored_one_by_one(docs, none):
+    assert language_model.score(docs, F.col("id") % 2 == 0).count() == len(TEXTS) + 2
+    assert language_model.score(docs, F.lit(False)).where("n_known = 0 and score = 0").count() == len(TEXTS) + 2
     assert language_model.score(none, F.lit(True)).count() == 0
