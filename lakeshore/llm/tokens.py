@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from functools import lru_cache
 
 import numpy as np
@@ -12,6 +13,9 @@ REMEMBERED = 600_000
 #: Byte-level models write a byte that isn't printable in Latin-1 as one of the characters from 256 on.
 HIDDEN = {b: 256 + k for k, b in enumerate([*range(33), *range(127, 161), 173])}
 
+#: ASCII marks but the apostrophe, which begins word endings such as 's.
+MARKS = string.punctuation.replace("'", "")
+
 
 def tokenizer_path(name: str) -> str:
     """A tokenizer file in the folder that TOKENIZER_DIR names."""
@@ -36,11 +40,13 @@ class Encoder(dict):
 
     def __missing__(self, chunk: bytes) -> bytes:
         text = chunk.decode()
-        if text[-1] in ".," and len(text) > 1 and text[-2].isalpha():  # a mark after a letter is a word of its own
-            return self[text[:-1].encode()] + self[text[-1].encode()]
-        if text.isalpha() and max(text) < "\u0130":  # one word of plain letters: no need to normalise and split it
-            word = text.lower().encode().decode("latin-1").translate(HIDDEN)
-            ids = np.array([t.id for t in self.tokenizer.model.tokenize(word)], "<u4").tobytes()
+        body = text.rstrip(MARKS)
+        if len(body) < len(text) and body.lower().isalpha():  # marks after a word are a word of their own
+            ids = self[body.encode()] + self[text[len(body) :].encode()]
+        elif text.isalpha() and (text.isascii() or max(text) < "\u0130"):  # one word of plain letters: no need to normalise and split it
+            word = text.lower()
+            word = word if text.isascii() else word.encode().decode("latin-1").translate(HIDDEN)
+            ids = b"".join([t.id.to_bytes(4, "little") for t in self.tokenizer.model.tokenize(word)])
         else:
             ids = self._encode(text)
         if len(self) >= REMEMBERED:
