@@ -1,11 +1,10 @@
 """Packing documents into sequences of a fixed number of tokens.
 
 Only the number of pieces of each length matters, so the plan is made for this histogram:
-a linear program over configurations (sets of lengths that fit one sequence), solved by
-multiplicative weights. In each round a knapsack finds the configuration of highest price,
-it is taken for a share of the pieces that are left, and lengths that lag behind become
-dearer. What rounding leaves over is packed best-fit, longest first. Spark then numbers
-the pieces of each length and looks up their places.
+a linear program over configurations (sets of lengths that fit one sequence), solved by the
+simplex method. In each step a knapsack finds the configuration of highest price, which also
+tells how few sequences any plan needs. What rounding leaves over is packed best-fit, longest
+first. Spark then numbers the pieces of each length and looks up their places.
 """
 
 from __future__ import annotations
@@ -25,21 +24,26 @@ from lakeshore.session import fresh_folder
 Configurations = list[tuple[dict[int, int], int]]
 
 
-def _knapsack(prices: np.ndarray, size: int) -> Counter:
-    """Lengths, with repeats, of the highest total price that fit into ``size``."""
-    best, choice = np.zeros(size + 1), np.zeros(size + 1, int)
-    for room in range(1, size + 1):
-        worth = prices[1 : room + 1] + best[room - 1 :: -1] if room > 1 else prices[1:2] + best[:1]
-        pick = int(np.argmax(worth))
-        best[room], choice[room] = worth[pick], pick + 1
-        if best[room - 1] >= best[room]:
-            best[room], choice[room] = best[room - 1], 0
-    taken, room = Counter(), size
-    while room > 0:
-        if choice[room]:
-            taken[int(choice[room])] += 1
-        room -= choice[room] or 1
-    return taken
+def _knapsacks(lengths: np.ndarray, prices: np.ndarray, size: int) -> tuple[float, np.ndarray]:
+    """The highest price of lengths that fit into ``size``, and the dearest configuration (column) with each length.
+
+    Prices are positive.
+    """
+    best, choice, least = np.zeros(size + 1), np.full(size + 1, -1), int(lengths[0])
+    for low in range(least, size + 1, least):  # these rooms depend on smaller ones only
+        rooms = np.arange(low, min(low + least, size + 1))
+        fits = lengths[: np.searchsorted(lengths, rooms[-1], side="right")]
+        after = rooms[:, None] - fits
+        worth = np.where(after >= 0, prices[: len(fits)] + best[after], 0)
+        choice[rooms] = pick = worth.argmax(axis=1)
+        best[rooms] = worth[np.arange(len(rooms)), pick]
+    worth = prices + best[size - lengths]
+    shapes, room, k = np.eye(len(lengths)), size - lengths, np.arange(len(lengths))
+    while len(k := k[room[k] >= least]):
+        taken = choice[room[k]]
+        shapes[taken, k] += 1
+        room[k] -= lengths[taken]
+    return float(worth.max()), shapes
 
 
 def best_fit(left: dict[int, int], size: int) -> Configurations:
@@ -66,31 +70,71 @@ def best_fit(left: dict[int, int], size: int) -> Configurations:
     return [(dict(shape), n) for shapes in bins.values() for shape, n in shapes.items()]
 
 
-def configurations(histogram: dict[int, int], size: int, rounds: int = 100, share: float = 0.5, rate: float = 0.5) -> Configurations:
-    """Configurations and how often to use each, so that every piece of the histogram is placed once."""
-    counts = np.zeros(size + 1)
-    for length, n in histogram.items():
-        counts[length] = n
-    left, lengths, plan = counts.copy(), np.arange(size + 1), Counter()
-    for _ in range(rounds):
-        if left.sum() < rounds:
-            break
-        lag = np.divide(left, counts, out=np.zeros(size + 1), where=counts > 0)
-        prices = np.where(left > 0, lengths * np.exp(rate * lag * lengths / size), 0)
-        shape = _knapsack(prices, size)
-        for length in list(shape):
-            shape[length] = int(min(shape[length], left[length]))
-        if sum(k * v for k, v in shape.items()) < size:
-            prices = np.where(left >= 4, prices, 0)
-            shape = _knapsack(prices, size)
-        if not shape or any(left[k] < v for k, v in shape.items()) or sum(k * v for k, v in shape.items()) < size:
-            break
-        times = max(1, int(share * min(left[k] // v for k, v in shape.items())))
-        for k, v in shape.items():
-            left[k] -= v * times
-        plan[tuple(sorted(shape.items()))] += times
-    rest = best_fit({int(k): int(left[k]) for k in np.flatnonzero(left)}, size)
-    return [(dict(shape), n) for shape, n in plan.items()] + rest
+def fractional_plan(lengths: np.ndarray, counts: np.ndarray, size: int, gap: float) -> tuple[np.ndarray, np.ndarray]:
+    """Configurations (columns), and how often to use each to place all pieces, in fractions.
+
+    The sum of the uses exceeds the number of sequences that every plan needs by a share of
+    ``gap`` at most.
+    """
+    shapes = np.diag(size // lengths).astype(float)
+    inverse = np.linalg.inv(shapes)
+    # slightly different counts, so that each step makes progress
+    wanted = counts * (1 + 1e-7 * np.random.default_rng(0).random(len(counts)))
+    # prices jump from step to step, so the search stays near the best ones so far
+    least, steady, near = counts @ lengths / size, lengths / size, 0.9
+    while True:
+        inverse = np.linalg.inv(shapes)  # anew, before rounding errors add up
+        worth, uses = inverse.sum(axis=0), inverse @ wanted
+        prices = near * steady + (1 - near) * worth
+        priced = prices > 0
+        highest, found = _knapsacks(lengths[priced], prices[priced], size)
+        if (bound := counts @ prices / highest) > least:
+            least, steady = bound, prices / highest
+        if uses.sum() <= least * (1 + gap) or near == 0 and highest <= 1 + 1e-9:
+            return shapes, inverse @ counts
+        new = np.zeros((len(lengths), found.shape[1]))
+        new[priced] = found
+        near = 0.9 if (worth @ new).max() > 1 + 1e-9 else 0
+        while (gains := worth @ new).max() > 1 + 1e-9:
+            shape = new[:, gains.argmax()]
+            change = inverse @ shape
+            out = int(np.argmin(np.divide(uses, change, out=np.full(len(uses), np.inf), where=change > 1e-9)))
+            shapes[:, out] = shape
+            row, use = inverse[out] / change[out], uses[out] / change[out]
+            inverse -= np.outer(change, row)
+            uses -= change * use
+            inverse[out], uses[out] = row, use
+            worth = inverse.sum(axis=0)
+
+
+def _rounded(lengths: np.ndarray, counts: np.ndarray, shapes: np.ndarray, uses: np.ndarray, size: int, up: float) -> Configurations:
+    """Whole uses, of which fractions from ``up`` on are rounded up while pieces last, and best-fit for the rest."""
+    times, left = np.floor(np.maximum(uses, 0) + 1e-6).astype(int), counts.copy()
+    plan = []
+    for k in np.argsort(times - uses, kind="stable"):
+        shape = shapes[:, k].round().astype(int)
+        n = min(times[k] + (uses[k] - times[k] >= up), (left[shape > 0] // shape[shape > 0]).min())
+        left -= n * shape
+        if n:
+            plan.append(({int(x): int(e) for x, e in zip(lengths, shape) if e}, int(n)))
+    return plan + best_fit(dict(zip(lengths.tolist(), left.tolist())), size)
+
+
+def configurations(histogram: dict[int, int], size: int, gap: float = 1e-3) -> Configurations:
+    """Configurations and how often to use each, so that every piece of the histogram is placed once.
+
+    The number of sequences that the tokens would fill is a bound, too: where best-fit alone
+    comes within a share of ``gap`` of it, that is the plan.
+    """
+    total = lambda plan: sum(n for _, n in plan)
+    lengths = np.array(sorted(x for x, n in histogram.items() if n), int)
+    counts = np.array([histogram[x] for x in lengths.tolist()], int)
+    simple = best_fit(histogram, size)
+    filled = int(counts @ lengths) / size
+    if total(simple) <= max(np.ceil(filled), filled * (1 + gap)):
+        return simple
+    shapes, uses = fractional_plan(lengths, counts, size, gap)
+    return min([simple, *(_rounded(lengths, counts, shapes, uses, size, up) for up in (0.5, 0.7, 0.9, 1))], key=total)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int = 2048, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -166,6 +166,12 @@ def test_configurations_use_each_piece_once_and_few_sequences():
     assert sum(n for _, n in plan) <= sum(n for _, n in packing.best_fit(histogram, 256)) + 1
 
 
+def test_configurations_may_leave_room_where_no_lengths_fill_a_sequence():
+    histogram = {1034: 600, 532: 600, 522: 600, 491: 1200}
+    assert sum(n for _, n in packing.best_fit(histogram, 2048)) == 1100
+    assert sum(n for _, n in packing.configurations(histogram, 2048)) == 900
+
+
 def test_pieces_fill_sequences_without_gaps(docs, none):
     pieces = packing.token_pieces(docs, tokenizer_path("word_bpe_49k.json"), 0, size=64)
     rows = sorted(packing.pack(pieces, size=64).collect(), key=lambda r: (r.sequence_id, r.offset))
