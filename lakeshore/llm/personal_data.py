@@ -61,26 +61,44 @@ def _sent(terms: DataFrame) -> DataFrame:
     return F.broadcast(terms) if terms.count() <= SENT_TERMS else terms
 
 
+def _different(found: DataFrame) -> tuple[DataFrame, int]:
+    """``found`` with the ``share`` of each row in its text, and the number of different texts.
+
+    The shares of a text's copies add up to one, so their sum over any rows counts texts.
+    """
+    digest = F.xxhash64("text")
+    copies = materialize(found.groupBy(digest.alias("digest")).agg(F.count("*").alias("n")).groupBy("n", F.when(F.col("n") > 1, F.col("digest")).alias("digest")).agg(F.count("*").alias("texts")))
+    total = copies.agg(F.sum("texts")).first()[0] or 0
+    repeated = _sent(copies.where("n > 1").select("digest", "n"))
+    return found.withColumn("digest", digest).join(repeated, "digest", "left").withColumn("share", 1 / F.coalesce("n", F.lit(1))).drop("digest", "n"), total
+
+
 def revealing_terms(found: DataFrame, threshold: float = 0.8, least: int = 3, reach: int = 60) -> DataFrame:
     """Terms that reveal a protected value to a share of ``threshold`` or more of its information.
 
     ``found`` has the columns text and known. A term must stand within ``reach`` characters
-    of the same value in ``least`` different surroundings, so that copies of a text prove
-    nothing. How common terms and values are is counted over all texts.
+    of the same value in ``least`` different texts. Values, terms and both together are
+    counted in different texts, so that copies of a text prove nothing.
     """
-    each = found.where(F.size("known") > 0).select("text", F.explode("known").alias("s"))
-    before = F.substring("text", F.greatest(F.col("s.start") - reach, F.lit(0)) + 1, F.least(F.col("s.start"), F.lit(reach)))
-    around = F.concat_ws(" ", before, F.substring("text", F.col("s.end") + 1, F.lit(reach)))
-    near = each.select(F.col("s.match").alias("value"), around.alias("around")).distinct()
-    values = near.groupBy("value").agg(F.count("*").alias("n_value")).where(F.col("n_value") >= least)
-    together = near.join(values, "value").select("value", "n_value", F.explode(_terms(F.col("around"))).alias("term"))
-    together = materialize(together.groupBy("value", "term").agg(F.count("*").alias("n_both"), F.first("n_value").alias("n_value")).where(F.col("n_both") >= least))
+    texts, total = _different(found)
+    number = F.round(F.sum("share")).cast("long")
+    known = texts.where(F.size("known") > 0)
+    values = known.select("share", F.explode(F.array_distinct("known.match")).alias("value")).groupBy("value").agg(number.alias("n_value"))
+    values = materialize(values.where(F.col("n_value") >= least))
+
+    def near(s: Column) -> Column:
+        before = F.substring("text", F.greatest(s["start"] - reach, F.lit(0)) + 1, F.least(s["start"], F.lit(reach)))
+        terms = _terms(F.concat_ws(" ", before, F.substring("text", s["end"] + 1, F.lit(reach))))
+        return F.transform(terms, lambda t: F.struct(s["match"].alias("value"), t.alias("term")))
+
+    pairs = known.select("share", F.explode(F.array_distinct(F.flatten(F.transform("known", near)))).alias("pair")).select("share", "pair.*")
+    together = pairs.join(_sent(values), "value").groupBy("value", "term").agg(number.alias("n_both"), F.first("n_value").alias("n_value"))
+    together = materialize(together.where(F.col("n_both") >= least))
     if together.isEmpty():
         return together.select("term")
-    counts = found.select(F.explode(_terms(F.col("text"))).alias("term")).join(_sent(together.select("term").distinct()), "term", "left_semi")
-    counts = counts.groupBy("term").agg(F.count("*").alias("n_term"))
-    total = float(found.count())
-    shared = F.log(F.col("n_both") * total / (F.col("n_value") * F.greatest("n_term", "n_both")))
+    counts = texts.select("share", F.explode(_terms(F.col("text"))).alias("term")).join(_sent(together.select("term").distinct()), "term", "left_semi")
+    counts = counts.groupBy("term").agg(number.alias("n_term"))
+    shared = F.log(F.col("n_both") * float(total) / (F.col("n_value") * F.col("n_term")))
     return together.join(counts, "term").where(shared >= threshold * F.log(total / F.col("n_value"))).select("term").distinct()
 
 

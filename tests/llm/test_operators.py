@@ -195,6 +195,16 @@ def test_personal_data_and_what_reveals_it(spark, none):
     assert personal_data.find_personal_data(none).count() == 0
 
 
+def test_what_reveals_a_value_is_counted_in_different_texts(spark):
+    # names and addresses are made up
+    passage = " ".join(["same"] * 20) + " Quill q@x.org " + " ".join(["same"] * 20)
+    texts = [f"first{k} {passage} last{k}" for k in range(5)] + [f"plain {k}" for k in range(400)]
+    texts += [f"Zorro zz@x.org {k}" for k in range(4)] + ["Zorro zz@x.org 0"] * 300 + ["Mirela m@x.org"] * 50
+    rows = spark.createDataFrame([*enumerate([*texts, "Quill, Zorro and Mirela"])], "doc_id long, text string")
+    found = by_id(personal_data.find_personal_data(rows))
+    assert [s.match for s in found[len(texts)].spans] == ["Quill", "Zorro"]
+
+
 def test_secrets_by_form_and_by_their_characters(spark, none):
     # keys are made up
     rng = np.random.default_rng(3)
