@@ -1,6 +1,6 @@
 """Personal data in texts: known forms, and terms that give a protected value away.
 
-A term near a protected value tells about it what their pointwise mutual information
+A term in the same text as a protected value tells about it what their pointwise mutual information
 says. If that comes close to all the information in the value itself, reading the term is
 as good as reading the value, so the term is marked wherever it stands.
 """
@@ -73,33 +73,26 @@ def _different(found: DataFrame) -> tuple[DataFrame, int]:
     return found.withColumn("digest", digest).join(repeated, "digest", "left").withColumn("share", 1 / F.coalesce("n", F.lit(1))).drop("digest", "n"), total
 
 
-def revealing_terms(found: DataFrame, threshold: float = 0.8, least: int = 3, reach: int = 60) -> DataFrame:
+def revealing_terms(found: DataFrame, threshold: float = 0.8, least: int = 3) -> DataFrame:
     """Terms that reveal a protected value to a share of ``threshold`` or more of its information.
 
-    ``found`` has the columns text and known. A term must stand within ``reach`` characters
-    of the same value in ``least`` different texts. Values, terms and both together are
-    counted in different texts, so that copies of a text prove nothing.
+    ``found`` has the columns text and known. A term must stand anywhere in ``least``
+    different texts that hold the value. Values, terms and both together are counted in
+    different texts, so that copies of a text prove nothing.
     """
     texts, total = _different(found)
     number = F.round(F.sum("share")).cast("long")
-    known = texts.where(F.size("known") > 0)
-    values = known.select("share", F.explode(F.array_distinct("known.match")).alias("value")).groupBy("value").agg(number.alias("n_value"))
+    held = texts.where(F.size("known") > 0).select("share", "text", F.array_distinct("known.match").alias("values"))
+    values = held.select("share", F.explode("values").alias("value")).groupBy("value").agg(number.alias("n_value"))
     values = materialize(values.where(F.col("n_value") >= least))
-
-    def near(s: Column) -> Column:
-        before = F.substring("text", F.greatest(s["start"] - reach, F.lit(0)) + 1, F.least(s["start"], F.lit(reach)))
-        terms = _terms(F.concat_ws(" ", before, F.substring("text", s["end"] + 1, F.lit(reach))))
-        return F.transform(terms, lambda t: F.struct(s["match"].alias("value"), t.alias("term")))
-
-    pairs = known.select("share", F.explode(F.array_distinct(F.flatten(F.transform("known", near)))).alias("pair")).select("share", "pair.*")
-    together = pairs.join(_sent(values), "value").groupBy("value", "term").agg(number.alias("n_both"), F.first("n_value").alias("n_value"))
-    together = materialize(together.where(F.col("n_both") >= least))
-    if together.isEmpty():
-        return together.select("term")
-    counts = texts.select("share", F.explode(_terms(F.col("text"))).alias("term")).join(_sent(together.select("term").distinct()), "term", "left_semi")
-    counts = counts.groupBy("term").agg(number.alias("n_term"))
+    if values.isEmpty():
+        return values.select(F.col("value").alias("term"))
+    pairs = held.select("share", _terms(F.col("text")).alias("terms"), F.explode("values").alias("value")).join(_sent(values), "value")
+    pairs = pairs.select("share", "value", "n_value", F.explode("terms").alias("term"))
+    together = pairs.groupBy("value", "n_value", "term").agg(number.alias("n_both")).where(F.col("n_both") >= least)
+    counts = texts.select("share", F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(number.alias("n_term"))
     shared = F.log(F.col("n_both") * float(total) / (F.col("n_value") * F.col("n_term")))
-    return together.join(counts, "term").where(shared >= threshold * F.log(total / F.col("n_value"))).select("term").distinct()
+    return together.join(counts.where(F.col("n_term") >= least), "term").where(shared >= threshold * F.log(total / F.col("n_value"))).select("term").distinct()
 
 
 def find_personal_data(docs: DataFrame, threshold: float = 0.8, least: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -200,9 +200,12 @@ def test_what_reveals_a_value_is_counted_in_different_texts(spark):
     passage = " ".join(["same"] * 20) + " Quill q@x.org " + " ".join(["same"] * 20)
     texts = [f"first{k} {passage} last{k}" for k in range(5)] + [f"plain {k}" for k in range(400)]
     texts += [f"Zorro zz@x.org {k}" for k in range(4)] + ["Zorro zz@x.org 0"] * 300 + ["Mirela m@x.org"] * 50
-    rows = spark.createDataFrame([*enumerate([*texts, "Quill, Zorro and Mirela"])], "doc_id long, text string")
+    texts += [f"Report by Oduya\n{f'filler{k} ' * 40}\nsend to o@x.org" for k in range(4)]
+    rows = spark.createDataFrame([*enumerate([*texts, "Quill, Zorro and Mirela", "Oduya"])], "doc_id long, text string")
     found = by_id(personal_data.find_personal_data(rows))
     assert [s.match for s in found[len(texts)].spans] == ["Quill", "Zorro"]
+    # in the first line, far from the address
+    assert [s.match for s in found[len(texts) + 1].spans] == ["Oduya"]
 
 
 def test_secrets_by_form_and_by_their_characters(spark, none):
