@@ -70,6 +70,8 @@ def tree_links(values: list[int], radius: int) -> Iterator[tuple[int, int]]:
         return v
 
     for v in values[1:]:
+        if v in children:
+            continue
         leader[v] = v
         visit = [root]
         while visit:
@@ -128,7 +130,7 @@ def linked(prints: DataFrame, radius: int, tree_size: int = 4000) -> DataFrame:
         if rows.isEmpty():
             break
         narrower = [(_signed(m), _signed(x)) for m in masks for x in _narrower(m, radius + 1)]
-        rows = rows.join(F.broadcast(spark.createDataFrame(narrower, "mask long, next long")), "mask").select("fp", F.col("next").alias("mask"))
+        rows = rows.join(F.broadcast(spark.createDataFrame(narrower, "mask long, next long")), "mask").select("fp", F.col("next").alias("mask")).distinct()  # masks can lead to the same one
         masks = list({x & (1 << BITS) - 1 for _, x in narrower})
     ordered = ready.repartition("mask", "shard").sortWithinPartitions("mask", "shard")
     return ordered.mapInPandas(_search(radius), "a long, b long")

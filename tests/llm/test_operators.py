@@ -109,6 +109,11 @@ def test_groups_are_connected_fingerprints(spark, docs, none):
     assert near_duplicates.near_duplicates(none, 3, 2).count() == 0
 
 
+def test_a_repeated_fingerprint_leaves_its_tree_whole():
+    values = [0, 0b1111, 0b11110000, 0b1111, 0b111110000]
+    assert list(near_duplicates.tree_links(values, 1)) == [(0b11110000, 0b111110000)]
+
+
 def test_shared_lines_stay_in_the_last_document_only(docs, none):
     left = {r.row.doc_id: r for r in line_dedup.drop_shared_lines(docs).collect()}
     assert [left[i].text for i in (6, 7, 8)] == ["first", "second", TEXTS[8]]
