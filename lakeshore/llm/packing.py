@@ -1,10 +1,12 @@
 """Packing documents into sequences of a fixed number of tokens.
 
 Only the number of pieces of each length matters, so the plan is made for this histogram:
-a linear program over configurations (sets of lengths that fit one sequence), solved by the
-simplex method. In each step a knapsack finds the configuration of highest price, which also
-tells how few sequences any plan needs. What rounding leaves over is packed best-fit, longest
-first. Spark then numbers the pieces of each length and looks up their places.
+a linear program over configurations (sets of lengths that fit one sequence), solved by
+multiplicative weights. Each round a knapsack finds the dearest configuration with each
+length, and lengths that those hold too rarely become dearer. The mean of the rounds is
+rounded to whole sequences; what is left is solved again, and the last rest packed best-fit.
+The number of rounds is fixed, so planning takes seconds for any histogram. Spark then
+numbers the pieces of each length and looks up their places.
 """
 
 from __future__ import annotations
@@ -14,36 +16,45 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeshore.llm.text import identified, use_package
-from lakeshore.llm.tokens import encoder
+from lakeshore.llm.tokens import as_binary, encoder, in_groups
 from lakeshore.session import fresh_folder
 
 Configurations = list[tuple[dict[int, int], int]]
 
 
-def _knapsacks(lengths: np.ndarray, prices: np.ndarray, size: int) -> tuple[float, np.ndarray]:
-    """The highest price of lengths that fit into ``size``, and the dearest configuration (column) with each length.
+def _dearest(lengths: np.ndarray, prices: np.ndarray, size: int, within: float) -> tuple[np.ndarray, np.ndarray, float]:
+    """The dearest configuration (row) with each length, where it costs at most a share ``within`` less than the dearest of all.
 
-    Prices are positive.
+    Returns those lengths' places, the configurations, and the highest price.
     """
     best, choice, least = np.zeros(size + 1), np.full(size + 1, -1), int(lengths[0])
-    for low in range(least, size + 1, least):  # these rooms depend on smaller ones only
-        rooms = np.arange(low, min(low + least, size + 1))
-        fits = lengths[: np.searchsorted(lengths, rooms[-1], side="right")]
-        after = rooms[:, None] - fits
-        worth = np.where(after >= 0, prices[: len(fits)] + best[after], 0)
-        choice[rooms] = pick = worth.argmax(axis=1)
-        best[rooms] = worth[np.arange(len(rooms)), pick]
+    fits = np.searchsorted(lengths, np.arange(size + 1), side="right")
+    if least < 24:
+        for room in range(least, size + 1):
+            worth = prices[: fits[room]] + best[room - lengths[: fits[room]]]
+            choice[room] = pick = worth.argmax()
+            best[room] = worth[pick]
+    else:  # rooms up to the least length apart don't depend on each other
+        for low in range(least, size + 1, least):
+            rooms = np.arange(low, min(low + least, size + 1))
+            after = rooms[:, None] - lengths[: fits[rooms[-1]]]
+            worth = np.where(after >= 0, prices[: after.shape[1]] + best[after], 0)
+            choice[rooms] = pick = worth.argmax(axis=1)
+            best[rooms] = worth[np.arange(len(rooms)), pick]
     worth = prices + best[size - lengths]
-    shapes, room, k = np.eye(len(lengths)), size - lengths, np.arange(len(lengths))
+    near = np.flatnonzero(worth >= worth.max() * (1 - within))
+    shapes, room, k = np.zeros((len(near), len(lengths)), np.int16), size - lengths[near], np.arange(len(near))
+    shapes[k, near] = 1
     while len(k := k[room[k] >= least]):
         taken = choice[room[k]]
-        shapes[taken, k] += 1
+        shapes[k, taken] += 1
         room[k] -= lengths[taken]
-    return float(worth.max()), shapes
+    return near, shapes, float(worth.max())
 
 
 def best_fit(left: dict[int, int], size: int) -> Configurations:
@@ -70,71 +81,49 @@ def best_fit(left: dict[int, int], size: int) -> Configurations:
     return [(dict(shape), n) for shapes in bins.values() for shape, n in shapes.items()]
 
 
-def fractional_plan(lengths: np.ndarray, counts: np.ndarray, size: int, gap: float) -> tuple[np.ndarray, np.ndarray]:
-    """Configurations (columns), and how often to use each to place all pieces, in fractions.
+def fractional_plan(lengths: np.ndarray, counts: np.ndarray, size: int, rounds: int) -> tuple[np.ndarray, np.ndarray]:
+    """Configurations (rows), and how often to use each to place about all pieces, in fractions.
 
-    The sum of the uses exceeds the number of sequences that every plan needs by a share of
-    ``gap`` at most.
+    The uses add up to the number of sequences that every plan needs, as far as the prices
+    tell: all pieces at their prices, divided by the highest price of a configuration.
     """
-    shapes = np.diag(size // lengths).astype(float)
-    inverse = np.linalg.inv(shapes)
-    # slightly different counts, so that each step makes progress
-    wanted = counts * (1 + 1e-7 * np.random.default_rng(0).random(len(counts)))
-    # prices jump from step to step, so the search stays near the best ones so far
-    least, steady, near = counts @ lengths / size, lengths / size, 0.9
-    while True:
-        inverse = np.linalg.inv(shapes)  # anew, before rounding errors add up
-        worth, uses = inverse.sum(axis=0), inverse @ wanted
-        prices = near * steady + (1 - near) * worth
-        priced = prices > 0
-        highest, found = _knapsacks(lengths[priced], prices[priced], size)
-        if (bound := counts @ prices / highest) > least:
-            least, steady = bound, prices / highest
-        if uses.sum() <= least * (1 + gap) or near == 0 and highest <= 1 + 1e-9:
-            return shapes, inverse @ counts
-        new = np.zeros((len(lengths), found.shape[1]))
-        new[priced] = found
-        near = 0.9 if (worth @ new).max() > 1 + 1e-9 else 0
-        while (gains := worth @ new).max() > 1 + 1e-9:
-            shape = new[:, gains.argmax()]
-            change = inverse @ shape
-            out = int(np.argmin(np.divide(uses, change, out=np.full(len(uses), np.inf), where=change > 1e-9)))
-            shapes[:, out] = shape
-            row, use = inverse[out] / change[out], uses[out] / change[out]
-            inverse -= np.outer(change, row)
-            uses -= change * use
-            inverse[out], uses[out] = row, use
-            worth = inverse.sum(axis=0)
-
-
-def _rounded(lengths: np.ndarray, counts: np.ndarray, shapes: np.ndarray, uses: np.ndarray, size: int, up: float) -> Configurations:
-    """Whole uses, of which fractions from ``up`` on are rounded up while pieces last, and best-fit for the rest."""
-    times, left = np.floor(np.maximum(uses, 0) + 1e-6).astype(int), counts.copy()
-    plan = []
-    for k in np.argsort(times - uses, kind="stable"):
-        shape = shapes[:, k].round().astype(int)
-        n = min(times[k] + (uses[k] - times[k] >= up), (left[shape > 0] // shape[shape > 0]).min())
-        left -= n * shape
-        if n:
-            plan.append(({int(x): int(e) for x, e in zip(lengths, shape) if e}, int(n)))
-    return plan + best_fit(dict(zip(lengths.tolist(), left.tolist())), size)
-
-
-def configurations(histogram: dict[int, int], size: int, gap: float = 1e-3) -> Configurations:
+    prices, least = lengths / size, counts @ lengths / size
+    shapes, uses = [], []
+    for turn in range(1, rounds + 1):
+        near, found, highest = _dearest(lengths, prices, size, within=0.01)
+        least = max(least, counts @ prices / highest)
+        use = counts[near] / found[np.arange(len(near)), near]
+        use *= least / use.sum()
+        shapes.append(found)
+        uses.append(use * turn**3)  # later prices are better
+        step = 0.3 * 0.0033 ** (turn / rounds)
+        prices = prices * np.exp(-step * np.clip(use @ found / counts - 1, -2, 2))
+    mean = np.concatenate(uses)
+    return np.concatenate(shapes), mean * (least / mean.sum())
+
+
+def configurations(histogram: dict[int, int], size: int, rounds: int = 40, passes: int = 6) -> Configurations:
     """Configurations and how often to use each, so that every piece of the histogram is placed once.
 
-    The number of sequences that the tokens would fill is a bound, too: where best-fit alone
-    comes within a share of ``gap`` of it, that is the plan.
+    Each of the ``passes`` solves the program for the pieces that are left and rounds the uses
+    so that configurations with the same longest pieces keep their total.
     """
-    total = lambda plan: sum(n for _, n in plan)
     lengths = np.array(sorted(x for x, n in histogram.items() if n), int)
     counts = np.array([histogram[x] for x in lengths.tolist()], int)
-    simple = best_fit(histogram, size)
-    filled = int(counts @ lengths) / size
-    if total(simple) <= max(np.ceil(filled), filled * (1 + gap)):
-        return simple
-    shapes, uses = fractional_plan(lengths, counts, size, gap)
-    return min([simple, *(_rounded(lengths, counts, shapes, uses, size, up) for up in (0.5, 0.7, 0.9, 1))], key=total)
+    plan = []
+    for _ in range(passes):
+        lengths, counts = lengths[counts > 0], counts[counts > 0]
+        if not len(lengths):
+            break
+        shapes, uses = fractional_plan(lengths, counts, size, rounds)
+        order = np.lexsort(shapes.T)
+        times = np.diff(np.floor(np.cumsum(uses[order]) + 0.5).astype(int), prepend=0)
+        for k in np.flatnonzero(times):
+            held = np.flatnonzero(shape := shapes[order[k]])
+            if n := min(times[k], (counts[held] // shape[held]).min()):
+                counts[held] -= n * shape[held]
+                plan.append((dict(zip(lengths[held].tolist(), shape[held].tolist())), int(n)))
+    return plan + best_fit(dict(zip(lengths.tolist(), counts.tolist())), size)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int = 2048, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -145,19 +134,20 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int = 2048,
     """
     use_package(docs.sparkSession)
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(tokenizer).ids
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                rows = []
-                for name, text in zip(batch["id"].iloc[at : at + 500].astype("object"), batch["text"].iloc[at : at + 500]):
-                    ids = np.append(encode(text), np.uint32(end_id)).astype("<u4")
-                    name = None if pd.isna(name) else int(name)
-                    rows += [(name, k, s, len(ids[s : s + size]), ids[s : s + size].tobytes()) for k, s in enumerate(range(0, len(ids), size))]
-                out = pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids"])
-                yield out.astype({"id": "Int64"})
-
-    return identified(docs, id_col, text_col).mapInPandas(cut, "id long, piece int, start long, length long, ids binary")
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_groups(batches):
+            ids, ends = encoder(tokenizer).encode(batch["text"], end_id)
+            lengths = np.diff(ends)
+            pieces = -(-lengths // size)
+            doc = np.repeat(np.arange(len(batch)), pieces)
+            piece = np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            start = piece * size
+            length = np.minimum(lengths[doc] - start, size)
+            columns = [batch["id"].take(pa.array(doc)), pa.array(piece.astype("i4")), pa.array(start), pa.array(length), as_binary(ids, np.append(0, np.cumsum(length)))]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "piece", "start", "length", "ids"])
+
+    rows = identified(docs, id_col, text_col).withColumn("id", F.col("id").cast("long"))
+    return rows.mapInArrow(cut, "id long, piece int, start long, length long, ids binary")
 
 
 def pack(pieces: DataFrame, size: int = 2048, buckets: int = 64) -> DataFrame:

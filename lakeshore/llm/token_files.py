@@ -13,20 +13,23 @@ from collections.abc import Iterator
 from itertools import accumulate
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.llm.text import identified, use_package
-from lakeshore.llm.tokens import encoder, id_bits
+from lakeshore.llm.tokens import as_binary, encoder, id_bits, in_groups
 
 BLOCK_IDS = 1 << 16
 SCHEMA = "part int, block int, first long, n_ids long, bits int, docs array<long>, lengths array<long>, payload binary"
+TYPES = {"int": pa.int32(), "long": pa.int64(), "array<long>": pa.list_(pa.int64()), "binary": pa.binary()}
 
 
 def pack_bits(ids: np.ndarray, bits: int) -> bytes:
     """The lowest ``bits`` bits of each id, one after another."""
+    if bits % 8 == 0:
+        return np.ascontiguousarray(ids, "<u4").view(np.uint8).reshape(-1, 4)[:, : bits // 8].tobytes()
     loose = np.unpackbits(np.ascontiguousarray(ids, "<u4").view(np.uint8).reshape(-1, 4), axis=1, count=bits, bitorder="little")
     return np.packbits(loose, bitorder="little").tobytes()
 
@@ -34,10 +37,13 @@ def pack_bits(ids: np.ndarray, bits: int) -> bytes:
 def unpack_bits(payload: bytes, bits: int, start: int, stop: int) -> np.ndarray:
     """The ids numbered ``start`` to ``stop`` of a packed block, reading only their bytes."""
     low = start * bits // 8
+    out = np.zeros((stop - start, 4), np.uint8)
     raw = np.frombuffer(payload, np.uint8)[low : -(-stop * bits // 8)]
+    if bits % 8 == 0:
+        out[:, : bits // 8] = raw.reshape(-1, bits // 8)
+        return out.view("<u4").ravel()
     skip = start * bits - 8 * low
     loose = np.unpackbits(raw, bitorder="little")[skip : skip + (stop - start) * bits].reshape(-1, bits)
-    out = np.zeros((stop - start, 4), np.uint8)
     tight = np.packbits(loose, axis=1, bitorder="little")
     out[:, : tight.shape[1]] = tight
     return out.view("<u4").ravel()
@@ -51,29 +57,23 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     """
     use_package(docs.sparkSession)
     bits = max(id_bits(tokenizer), end_id.bit_length())
+    layout = {name: TYPES[kind] for name, kind in map(str.split, SCHEMA.split(", "))}
 
-    def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, part = encoder(tokenizer).ids, TaskContext.get().partitionId()
-        names, arrays, held, first, block = [], [], 0, 0, 0
-
-        def row() -> pd.DataFrame:
-            payload = pack_bits(np.concatenate(arrays), bits)
-            return pd.DataFrame([(part, block, first, held, bits, names, [len(a) for a in arrays], payload)], columns=[c.split()[0] for c in SCHEMA.split(", ")])
-
-        for batch in batches:
-            for name, text in zip(batch["id"].astype("object"), batch["text"]):
-                ids = np.append(encode(text), np.uint32(end_id))
-                if arrays and held + len(ids) > BLOCK_IDS:
-                    yield row()
-                    names, arrays, first, held, block = [], [], first + held, 0, block + 1
-                names.append(None if pd.isna(name) else int(name))
-                arrays.append(ids)
-                held += len(ids)
-        if arrays:
-            yield row()
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, first, block = TaskContext.get().partitionId(), 0, 0
+        for batch in in_groups(batches):
+            ids, ends = encoder(tokenizer).encode(batch["text"], end_id)
+            names, a = batch["id"].to_pylist(), 0
+            rows = []
+            while a < len(names):  # whole documents of BLOCK_IDS ids at most, or one longer one
+                b = max(a + 1, int(np.searchsorted(ends, ends[a] + BLOCK_IDS, side="right")) - 1)
+                held = int(ends[b] - ends[a])
+                rows.append((part, block, first, held, bits, names[a:b], np.diff(ends[a : b + 1]).tolist(), pack_bits(ids[ends[a] : ends[b]], bits)))
+                a, first, block = b, first + held, block + 1
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), layout.values())], list(layout))
 
-    ordered = identified(docs, id_col, text_col).repartitionByRange("id").sortWithinPartitions("id", "text")
-    ordered.mapInPandas(blocks, SCHEMA).write.option("compression", "zstd").parquet(folder)
+    ordered = identified(docs, id_col, text_col).withColumn("id", F.col("id").cast("long")).repartitionByRange("id").sortWithinPartitions("id", "text")
+    ordered.mapInArrow(blocks, SCHEMA).write.option("compression", "zstd").parquet(folder)
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,18 +87,13 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     before = accumulate((r.n for r in sizes[:-1]), initial=0)
     firsts = spark.createDataFrame([(r.part, n) for r, n in zip(sizes, before)], "part int, ahead long")
 
-    def documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for r in batch.itertuples():
-                ends = np.cumsum(r.lengths)
-                ids = unpack_bits(r.payload, r.bits, 0, int(ends[-1]))
-                yield pd.DataFrame(
-                    {
-                        "id": pd.array(list(r.docs), "Int64"),
-                        "start": r.ahead + r.first + ends - r.lengths,
-                        "n_tokens": r.lengths,
-                        "ids": [a.tobytes() for a in np.split(ids, ends[:-1])],
-                    }
-                )
-
-    return files.join(F.broadcast(firsts), "part").mapInPandas(documents, "id long, start long, n_tokens long, ids binary")
+            for r in batch.to_pylist():
+                lengths = np.array(r["lengths"])
+                ends = np.append(0, np.cumsum(lengths))
+                ids = unpack_bits(r["payload"], r["bits"], 0, int(ends[-1]))
+                columns = [pa.array(r["docs"], pa.int64()), pa.array(r["ahead"] + r["first"] + ends[:-1]), pa.array(lengths), as_binary(ids, ends)]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "start", "n_tokens", "ids"])
+
+    return files.join(F.broadcast(firsts), "part").mapInArrow(documents, "id long, start long, n_tokens long, ids binary")

@@ -1,6 +1,7 @@
 """Operators for training corpora against plain Python versions, on small texts made up for the tests."""
 
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -177,6 +178,16 @@ def test_configurations_may_leave_room_where_no_lengths_fill_a_sequence():
     assert sum(n for _, n in packing.configurations(histogram, 2048)) == 900
 
 
+def test_planning_takes_seconds_for_any_lengths():
+    rng = np.random.default_rng(4)
+    for lengths in (np.exp(rng.normal(6, 1, 10_000)).clip(1, 2048).astype(int), rng.integers(500, 800, 3000), rng.integers(400, 1100, 772)):
+        histogram, start = Counter(lengths.tolist()), time.monotonic()
+        used = sum(n for _, n in packing.configurations(histogram, 2048))
+        assert time.monotonic() - start < 60
+        assert used <= sum(n for _, n in packing.best_fit(histogram, 2048)) + 1
+    assert packing.configurations({}, 2048) == []
+
+
 def test_pieces_fill_sequences_without_gaps(docs, none):
     pieces = packing.token_pieces(docs, tokenizer_path("word_bpe_49k.json"), 0, size=64)
     rows = sorted(packing.pack(pieces, size=64).collect(), key=lambda r: (r.sequence_id, r.offset))
