@@ -102,15 +102,16 @@ def fractional_plan(lengths: np.ndarray, counts: np.ndarray, size: int, rounds:
     return np.concatenate(shapes), mean * (least / mean.sum())
 
 
-def configurations(histogram: dict[int, int], size: int, rounds: int = 40, passes: int = 6) -> Configurations:
+def configurations(histogram: dict[int, int], size: int, rounds: int = 60, passes: int = 4) -> Configurations:
     """Configurations and how often to use each, so that every piece of the histogram is placed once.
 
     Each of the ``passes`` solves the program for the pieces that are left and rounds the uses
-    so that configurations with the same longest pieces keep their total.
+    so that configurations with the same longest pieces keep their total. The rest is packed
+    best-fit after the pass where that takes the fewest sequences.
     """
     lengths = np.array(sorted(x for x, n in histogram.items() if n), int)
     counts = np.array([histogram[x] for x in lengths.tolist()], int)
-    plan = []
+    plan, found, total = [], [], lambda plan: sum(n for _, n in plan)
     for _ in range(passes):
         lengths, counts = lengths[counts > 0], counts[counts > 0]
         if not len(lengths):
@@ -123,7 +124,8 @@ def configurations(histogram: dict[int, int], size: int, rounds: int = 40, passe
             if n := min(times[k], (counts[held] // shape[held]).min()):
                 counts[held] -= n * shape[held]
                 plan.append((dict(zip(lengths[held].tolist(), shape[held].tolist())), int(n)))
-    return plan + best_fit(dict(zip(lengths.tolist(), counts.tolist())), size)
+        found.append(plan + best_fit(dict(zip(lengths.tolist(), counts.tolist())), size))
+    return min(found, key=total, default=[])
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int = 2048, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
