@@ -81,25 +81,29 @@ def best_fit(left: dict[int, int], size: int) -> Configurations:
     return [(dict(shape), n) for shapes in bins.values() for shape, n in shapes.items()]
 
 
-def fractional_plan(lengths: np.ndarray, counts: np.ndarray, size: int, rounds: int) -> tuple[np.ndarray, np.ndarray]:
-    """Configurations (rows), and how often to use each to place about all pieces, in fractions.
+def fractional_plan(lengths: np.ndarray, counts: np.ndarray, size: int, rounds: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Configurations, and how often to use each to place about all pieces, in fractions.
 
-    The uses add up to the number of sequences that every plan needs, as far as the prices
-    tell: all pieces at their prices, divided by the highest price of a configuration.
+    A configuration has a row for each length it holds, the longest first: the length's place
+    and how many. The uses add up to the number of sequences that every plan needs, as far as
+    the prices tell: all pieces at their prices, divided by the highest price of a configuration.
     """
     prices, least = lengths / size, counts @ lengths / size
-    shapes, uses = [], []
+    uses: dict[bytes, float] = defaultdict(float)
     for turn in range(1, rounds + 1):
-        near, found, highest = _dearest(lengths, prices, size, within=0.01)
+        near, shapes, highest = _dearest(lengths, prices, size, within=0.01)
         least = max(least, counts @ prices / highest)
-        use = counts[near] / found[np.arange(len(near)), near]
+        use = counts[near] / shapes[np.arange(len(near)), near]
         use *= least / use.sum()
-        shapes.append(found)
-        uses.append(use * turn**3)  # later prices are better
+        row, place = np.nonzero(shapes[:, ::-1])
+        place = len(lengths) - 1 - place
+        held = np.stack([place, shapes[row, place]], axis=1).astype(">i2")
+        for shape, n in zip(np.split(held, np.flatnonzero(np.diff(row)) + 1), use):
+            uses[shape.tobytes()] += n * turn**3  # later prices are better
         step = 0.3 * 0.0033 ** (turn / rounds)
-        prices = prices * np.exp(-step * np.clip(use @ found / counts - 1, -2, 2))
-    mean = np.concatenate(uses)
-    return np.concatenate(shapes), mean * (least / mean.sum())
+        prices = prices * np.exp(-step * np.clip(use @ shapes / counts - 1, -2, 2))
+    mean = np.array([uses[shape] for shape in sorted(uses)])
+    return [np.frombuffer(shape, ">i2").reshape(-1, 2).astype(int) for shape in sorted(uses)], mean * (least / mean.sum())
 
 
 def configurations(histogram: dict[int, int], size: int, rounds: int = 60, passes: int = 4) -> Configurations:
@@ -117,13 +121,12 @@ def configurations(histogram: dict[int, int], size: int, rounds: int = 60, passe
         if not len(lengths):
             break
         shapes, uses = fractional_plan(lengths, counts, size, rounds)
-        order = np.lexsort(shapes.T)
-        times = np.diff(np.floor(np.cumsum(uses[order]) + 0.5).astype(int), prepend=0)
-        for k in np.flatnonzero(times):
-            held = np.flatnonzero(shape := shapes[order[k]])
-            if n := min(times[k], (counts[held] // shape[held]).min()):
-                counts[held] -= n * shape[held]
-                plan.append((dict(zip(lengths[held].tolist(), shape[held].tolist())), int(n)))
+        times = np.diff(np.floor(np.cumsum(uses) + 0.5).astype(int), prepend=0)
+        for k in np.argsort(-times, kind="stable")[: np.count_nonzero(times)]:
+            place, each = shapes[k].T
+            if n := min(times[k], (counts[place] // each).min()):
+                counts[place] -= n * each
+                plan.append((dict(zip(lengths[place].tolist(), each.tolist())), int(n)))
         found.append(plan + best_fit(dict(zip(lengths.tolist(), counts.tolist())), size))
     return min(found, key=total, default=[])
 
