@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm import decontamination, language_model, line_dedup, near_duplicates, packing, personal_data, quality, secrets, sharding, token_files
+from lakeshore.llm import decontamination, language_model, line_dedup, near_duplicates, packing, personal_data, quality, secrets, sharding, token_files, toxicity, whitening
 from lakeshore.llm.spans import listed
 from lakeshore.llm.tokens import tokenizer_path
 from lakeshore.session import fresh_folder
@@ -123,3 +123,36 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         F.col("id").alias("doc_id"), (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All ``embeddings`` along their four strongest components, each with variance one."""
+    found = whitening.whiten(spark.read.parquet(f"{folder}/embeddings.parquet"), wanted=4)
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def run_digest(found: DataFrame) -> DataFrame:
+    """The longest run of words of each text, and digests of all its runs and of the collapsed text."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    listed_runs = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])), "\n")
+    best = found.withColumn("best", longest)
+    return best.select(
+        F.col("id").alias("doc_id"),
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("best.col2")).alias("start"),
+        "best.length",
+        (-F.col("best.col3")).alias("period"),
+        F.floor(1000 * F.col("best.length") / -F.col("best.col3")).alias("exponent_milli"),
+        F.sha2(F.when(F.size("runs") > 0, F.concat(listed_runs, F.lit("\n"))).otherwise(""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each text is toxic, learned from the ``labels`` of two thirds of the ids."""
+    docs, labels = _documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet")
+    held_out = lambda name: F.crc32(F.col(name).cast("string").cast("binary")) % 3 == 1
+    model = toxicity.train(docs, labels.where(~held_out("doc_id")))
+    return toxicity.score(docs, model).select(
+        F.col("id").alias("doc_id"), held_out("id").alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )

@@ -16,11 +16,14 @@ from lakeshore.llm import (
     line_dedup,
     near_duplicates,
     packing,
+    periodic_runs,
     personal_data,
     quality,
     secrets,
     sharding,
     token_files,
+    toxicity,
+    whitening,
 )
 from lakeshore.llm.spans import listed, redacted
 from lakeshore.llm.tokens import tokenizer_path
@@ -283,3 +286,75 @@ def test_rows_are_scored_one_by_one(docs, none):
     assert language_model.score(docs, F.col("id") % 2 == 0).count() == len(TEXTS) + 2
     assert language_model.score(docs, F.lit(False)).where("n_known = 0 and score = 0").count() == len(TEXTS) + 2
     assert language_model.score(none, F.lit(True)).count() == 0
+
+
+def plain_runs(words, least=6):
+    """All runs, by comparing the words of each lag one by one."""
+    found = {}
+    for lag in range(1, len(words) // 4 + 1):
+        k = lag
+        while k < len(words):
+            first = k
+            while k < len(words) and words[k] == words[k - lag]:
+                k += 1
+            if k - first + lag >= max(least, 4 * lag):
+                found.setdefault((first - lag, k - first + lag), lag)
+            k += k == first
+    return sorted(((start, length, lag) for (start, length), lag in found.items()), key=lambda r: (r[0], r[2]))
+
+
+def test_runs_are_those_found_by_comparing_all_lags(docs, none):
+    rng = np.random.default_rng(6)
+    for _ in range(800):
+        parts = [np.tile(rng.integers(0, 3, rng.integers(1, 9)), rng.integers(1, 8)) for _ in range(rng.integers(0, 6))]
+        words = np.concatenate([np.zeros(0, int), *parts])
+        assert periodic_runs.runs(words, np.zeros(len(words), int)) == plain_runs(words.tolist())
+    found = periodic_runs.find_runs(docs.union(docs.sparkSession.createDataFrame([(90, " a  b\na b a b a b a c " + "x " * 9, "", 0)], docs.schema)))
+    rows = by_id(found)
+    assert found.count() == len(TEXTS) + 3
+    assert [tuple(r) for r in rows[90].runs] == [(0, 9, 2), (10, 9, 1)] and rows[90].collapsed == "a b c x"
+    assert (rows[3].n_words, rows[3].runs, rows[3].collapsed) == (0, [], "")
+    assert periodic_runs.find_runs(none).count() == 0
+
+
+def test_whitened_vectors_have_the_identity_as_covariance(spark):
+    rng = np.random.default_rng(7)
+    vectors = (rng.standard_normal((300, 5)) * [3, 2, 1, 0.5, 0]).tolist()
+    rows = list(enumerate([*vectors, vectors[0], None, [1.0, None, 0.0, 0.0, 0.0], [float("nan")] * 5, [float("inf")] * 5]))
+    schema = "vec_id long, embedding array<double>"
+    found = whitening.whiten(spark.createDataFrame(rows, schema), wanted=5).toPandas()
+    x = np.floor(256 * np.array(vectors)).astype(int)
+    values, axes = np.linalg.eigh(np.cov(x.T, bias=True))
+    assert len(found) == 301 * 4 and found.identity_error.max() < 1e-9 and set(found.n) == {300}
+    for k in range(4):  # the fifth has no variance
+        mine = found[found.component == k + 1].sort_values("id")
+        other = (x - x.mean(axis=0)) @ axes[:, -1 - k] / np.sqrt(values[-1 - k])
+        assert min(np.abs(mine.whitened[:300] - s * other).max() for s in (1, -1)) < 1e-9
+        assert mine.explained.iloc[0] == pytest.approx(values[-1 - k] / values.sum())
+        assert mine.deviation.tolist()[:300] == ((300 * x - x.sum(axis=0)) ** 2).sum(axis=1).tolist()
+    for few in ([], [(1, [1.0, 2.0])], [(1, [])]):
+        assert whitening.whiten(spark.createDataFrame(few, schema)).count() == 0
+
+
+@pytest.mark.parametrize("values", [[3, 2, 1], [1, 1, 1], [5, 1, 1, 1], [1, 1e-3, 1e-6, 1e-9], [0, 0]])
+def test_components_are_eigenvectors(values):
+    q, _ = np.linalg.qr(np.random.default_rng(8).standard_normal((len(values),) * 2))
+    matrix = (q * values) @ q.T
+    axes = whitening.components((matrix + matrix.T) / 2, len(values))
+    assert np.abs(axes.T @ axes - np.eye(len(values))).max() < 1e-13
+    assert np.abs(axes.T @ matrix @ axes - np.diag(values)).max() < 1e-13
+
+
+def test_toxic_texts_are_told_apart_on_texts_kept_back(spark):
+    # insults are made up
+    rng = np.random.default_rng(9)
+    part = ["ta", "ri", "mo", "len", "sku", "ve", "do", "pra"]
+    text = lambda insults: " ".join("".join(rng.choice(part, 3)) if rng.random() > insults else rng.choice(["grumbok", "Zwackel", "fnurdig"]) for _ in range(60))
+    texts = [(i, text(0.08 * (i % 4 == 0)), int(i % 4 == 0)) for i in range(1200)]
+    rows = spark.createDataFrame([*texts, (2000, None, 0), (2001, "", None), (2001, "", None)], "doc_id long, text string, toxic int")
+    model = toxicity.train(rows.drop("toxic"), rows.where("doc_id % 3 <> 1").select("doc_id", "toxic"))
+    scores = [(r.id, r.score) for r in toxicity.score(rows.drop("toxic"), model).collect()]
+    kept_back = [(s >= 0.7) == (i % 4 == 0) for i, s in scores if i % 3 == 1 and i < 1200]
+    assert len(scores) == 1203 and np.mean(kept_back) > 0.95 and max(s for i, s in scores if i >= 2000) < 0.5
+    unknown = toxicity.train(rows.drop("toxic"), rows.where("false").select("doc_id", "toxic"))
+    assert {r.score for r in toxicity.score(rows.drop("toxic"), unknown).collect()} == {0.5}
