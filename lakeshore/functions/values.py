@@ -37,6 +37,14 @@ def money_of(df, name: str) -> Column:
     return money(name)
 
 
+def exact_money_of(df, name: str) -> Column:
+    """``name`` of ``df`` as money with all its decimals (ten at most), for sums that are rounded at the end."""
+    from pyspark.sql.types import DecimalType as _Decimal
+
+    value = F.col(name) if isinstance(df.schema[name].dataType, _Decimal) else F.trim(F.col(name))
+    return value.try_cast(DecimalType(26, 10))
+
+
 def timestamp_of(df, name: str) -> Column:
     """``name`` of ``df`` as timestamp_ntz: typed values pass through, text is parsed."""
     from pyspark.sql.types import StringType as _String

@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeshore.functions.values import cents, is_delivered, money_of, timestamp_of, values_agree
+from lakeshore.functions.values import cents, exact_money_of, is_delivered, money_of, timestamp_of, values_agree
 
 
 def delivered_orders(orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -37,8 +37,8 @@ def with_buyer(orders: DataFrame, buyers: DataFrame, cols: Sequence[str] = ("cus
 
 
 def priced_lines(lines: DataFrame, cols: Sequence[str] = (), by: Sequence[str] = ()) -> DataFrame:
-    """Lines with the price typed as money (typed decimals pass through)."""
-    return lines.select(*by, "order_id", *cols, money_of(lines, "price").alias("price"))
+    """Lines with the price as a number with all its decimals, as totals are rounded only at the end."""
+    return lines.select(*by, "order_id", *cols, exact_money_of(lines, "price").alias("price"))
 
 
 def line_totals(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -72,8 +72,8 @@ def sales_per_state(orders: DataFrame, lines: DataFrame, buyers: DataFrame, by:
 def _state_product_totals(orders: DataFrame, lines: DataFrame, buyers: DataFrame, with_freight: bool = False) -> DataFrame:
     """Delivered lines aggregated to (customer_state, product_id)."""
     per_order = with_buyer(delivered_orders(orders), buyers)
-    extra = [money_of(lines, "freight_value").alias("freight")] if with_freight else []
-    items = lines.select("order_id", "product_id", money_of(lines, "price").alias("price"), *extra)
+    extra = [exact_money_of(lines, "freight_value").alias("freight")] if with_freight else []
+    items = lines.select("order_id", "product_id", exact_money_of(lines, "price").alias("price"), *extra)
     aggs = [F.sum("price").alias("_sum"), F.count("price").alias("_cnt")]
     if with_freight:
         aggs.append(F.sum("freight").alias("_freight"))
@@ -338,3 +338,24 @@ def delivery_performance(orders: DataFrame, buyers: DataFrame) -> DataFrame:
             F.count(F.when(judged, 1)).cast("double"),
         ).alias("late_share"),
     )
+
+
+def buyer_cohort_retention(orders: DataFrame, buyers: DataFrame) -> DataFrame:
+    """Per month of first purchase and months since: how many persons bought, and their share of the cohort.
+
+    One shuffle by person gathers the months of their delivered orders, of which there are
+    few; everything after it works on counts. Orders of unknown customers are left out.
+    """
+    bought = timestamp_of(orders, "order_purchase_timestamp")
+    dated = orders.where(is_delivered()).select("customer_id", F.trunc(bought.cast("date"), "month").alias("month")).where("month is not null").distinct()
+    persons = buyers.select("customer_id", "customer_unique_id").distinct()
+    months = dated.join(persons, "customer_id").groupBy("customer_unique_id").agg(F.min("month").alias("cohort_month"), F.collect_set("month").alias("months"))
+    each = months.select("cohort_month", F.explode("months").alias("month"))
+    counts = each.groupBy("cohort_month", "month").agg(F.count("*").alias("buyers"))
+    since = F.months_between("month", "cohort_month").cast("int")
+    return counts.select(
+        "cohort_month",
+        since.alias("months_since"),
+        "buyers",
+        (F.col("buyers") / F.max("buyers").over(Window.partitionBy("cohort_month"))).alias("share"),
+    )

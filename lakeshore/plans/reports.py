@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.functions.dates import latest_load_date, parse_ref_date, snapshot
-from lakeshore.operators import quality, sales, tiers
+from lakeshore.operators import baskets, delivery, quality, sales, tiers
 from lakeshore.operators.quantiles import approx_cuts
 from lakeshore.session import fresh_folder, materialize
 from lakeshore.sources.lake import Lake
@@ -252,6 +252,31 @@ def seller_shipping_sla(spark, source_root, ref_date: DateLike = None):
     return quality.seller_shipping_sla(o, li, s)
 
 
+def late_delivery_risk(spark, source_root, ref_date: DateLike = None, days: int = 90):
+    """How likely each order of the last ``days`` is to arrive after its promised date."""
+    day, (o, li, b, s) = snapshots(spark, source_root, ref_date, ORDERS, LINES, BUYERS, SELLERS)
+    cutoff = dt.datetime.combine(day - dt.timedelta(days=days), dt.time())
+    return delivery.late_delivery_risk(o, li, b, s, cutoff)
+
+
+def products_bought_together(spark, source_root, ref_date: DateLike = None, min_orders: int = 2):
+    """Pairs of products in the same delivered orders, with how far that exceeds chance."""
+    _, (o, li) = snapshots(spark, source_root, ref_date, ORDERS, LINES)
+    return baskets.products_bought_together(o, li, min_orders)
+
+
+def product_abc_classes(spark, source_root, ref_date: DateLike = None):
+    """Sold products in classes A, B and C by their cumulative share of delivered revenue."""
+    _, (o, li) = snapshots(spark, source_root, ref_date, ORDERS, LINES)
+    return baskets.product_abc_classes(o, li)
+
+
+def buyer_cohort_retention(spark, source_root, ref_date: DateLike = None):
+    """How many persons who first bought in a month bought again in later months."""
+    _, (o, b) = snapshots(spark, source_root, ref_date, ORDERS, BUYERS)
+    return sales.buyer_cohort_retention(o, b)
+
+
 # -- data quality -------------------------------------------------------------------
 
 
