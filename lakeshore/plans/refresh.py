@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from lakeshore.functions.dates import DATE_COLUMNS, load_date, load_dates, parse_ref_date, reference_date, snapshot
 from lakeshore.operators import sales
-from lakeshore.plans import landing, raw
+from lakeshore.plans import landing, publication, raw
 from lakeshore.session import fresh_folder, run_concurrently
+from lakeshore.sources.csv_files import CsvExports
 from lakeshore.sources.lake import CURATED, LANDING, RAW, Lake, dated_schema
 from lakeshore.sources.tables import BUYERS, LINES, ORDERS, PRODUCTS, RAW_SCHEMAS, RESPONSES, SOURCE_TABLES, Sources
 
@@ -61,8 +62,10 @@ def run_refresh(
 
     ``stop_after`` ends the run after that many steps (for staged runs and
     restart drills). With ``strict`` every source must have the date;
-    otherwise tables without rows for the date are skipped.
+    otherwise tables without rows for the date are skipped. Sources without
+    service responses are refreshed without the feed's steps.
     """
+    has_feed = RESPONSES in sources
     counts = landing.source_counts(sources, ref_date)
     present = tuple(t for t in SOURCE_TABLES if counts[t] > 0)
     if strict and len(present) < len(SOURCE_TABLES):
@@ -73,11 +76,11 @@ def run_refresh(
     phases = [
         [
             ("land_tables", lambda: landing.write_landing_tables(spark, sources, lake, ref_date, present)),
-            ("land_feed", lambda: landing.write_landing_feed(spark, sources[RESPONSES], lake, ref_date)),
+            *([("land_feed", lambda: landing.write_landing_feed(spark, sources[RESPONSES], lake, ref_date))] if has_feed else []),
         ],
         [
             ("raw_tables", lambda: raw.convert_tables(spark, lake, ref_date, present)),
-            ("raw_feed", lambda: raw.convert_feed(spark, lake, ref_date)),
+            *([("raw_feed", lambda: raw.convert_feed(spark, lake, ref_date))] if has_feed else []),
         ],
         [(name, lambda n=name: lake.write_report(build_report(lake, ref_date, n), n, fmt)) for name in REPORTS],
     ]
@@ -146,20 +149,58 @@ def daily_refresh(
 ) -> DataFrame:
     """Take one run date from sources through landing and raw to the curated
     reports; returns what the run left in the lake: the rows of the date's
-    landing and raw partitions and of the curated reports. With ``database``,
-    the reports written are registered there as tables."""
+    landing and raw partitions and of the curated reports. With ``database``, a
+    complete refresh publishes its reports there, all at once."""
     sources = Sources(spark, source_root)
     run_day = parse_ref_date(run_date) if run_date is not None else _default_run_date(sources)
     lake = Lake(spark, lake_root or fresh_folder(spark, "lake"))
     ref = reference_date(run_day)
     done = run_refresh(spark, sources, lake, ref, fmt, stop_after)
-    if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-        for name in (r for r in REPORTS if r in done):
-            register_table(spark, database, name, lake.report_path(name), fmt)
+    if database and set(REPORTS) <= set(done):
+        publication.publish(lake, {name: lake.read_report(name, fmt) for name in REPORTS}, database)
     return lake_inventory(lake, fmt, day=ref)
 
 
+def refresh_from_csv_exports(
+    spark: SparkSession, csv_root: str, ref_date, separator: str = ",", lake_root: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
+    """Refresh the lake for ``ref_date`` from CSV exports of the six tables alone.
+
+    Each is a file or folder ``<csv_root>/<table>.csv`` with a header. All are looked up and
+    counted before the first write, so a missing or empty one stops the refresh there.
+    Returns the report by buyer state and product category, read back from the lake.
+    """
+    day = parse_ref_date(ref_date)
+    lake = Lake(spark, lake_root or fresh_folder(spark, "lake"))
+    run_refresh(spark, CsvExports(spark, csv_root, day, separator), lake, day, fmt)
+    return lake.read_report("sales_consolidated", fmt)
+
+
+def publish_reports_together(
+    spark: SparkSession, source_root: str, ref_date=None, other_date=None, database: str = "lakeshore_published", lake_root: str | None = None
+) -> DataFrame:
+    """What readers find by the reports' names after a complete refresh and one that was stopped.
+
+    The refresh of ``ref_date`` (by default the latest load date) publishes its reports; that of
+    ``other_date`` (by default the one before) is stopped while it writes its last report.
+    """
+    sources = Sources(spark, source_root)
+    dates = load_dates(sources[ORDERS])
+    day = parse_ref_date(ref_date) if ref_date is not None else dates[-1]
+    other = parse_ref_date(other_date) if other_date is not None else max((d for d in dates if d < day), default=day)
+    lake = Lake(spark, lake_root or fresh_folder(spark, "lake"))
+    publication.publish(lake, source_reports(sources, day), database)
+    reports = source_reports(sources, other)
+    last = reports[REPORTS[-1]]
+    reports[REPORTS[-1]] = last.union(last.where(F.raise_error(F.lit(publication.STOPPED)).isNull()))
+    try:
+        publication.publish(lake, reports, database)
+    except Exception as error:  # Spark wraps the message of a failed task in various types
+        if publication.STOPPED not in str(error):
+            raise
+    return publication.published_totals(spark, database, REPORTS)
+
+
 def daily_refresh_restart(
     spark: SparkSession,
     source_root: str,
@@ -254,6 +295,18 @@ def expired_landing_partitions(spark: SparkSession, lake_root: str, as_of, days:
     )
 
 
+def source_reports(sources: Sources, day: dt.date) -> dict[str, DataFrame]:
+    """The three curated reports of one date, computed from the source extracts."""
+    from lakeshore.plans.reports import tiered_catalogue
+
+    o, li, p, b = (snapshot(sources[t], day) for t in (ORDERS, LINES, PRODUCTS, BUYERS))
+    return {
+        "sales_per_state": sales.sales_per_state(o, li, b),
+        "sales_consolidated": sales.sales_consolidated(o, li, p, b),
+        "product_price_tiers": tiered_catalogue(p, li, day, exact=False),
+    }
+
+
 def catalog_reports(
     spark: SparkSession,
     source_root: str,
@@ -269,14 +322,7 @@ def catalog_reports(
     sources = Sources(spark, source_root)
     day = resolve_date(sources, ref_date)
     lake = Lake(spark, lake_root or fresh_folder(spark, "lake"))
-    from lakeshore.plans.reports import tiered_catalogue
-
-    o, li, p, b = (snapshot(sources[t], day) for t in (ORDERS, LINES, PRODUCTS, BUYERS))
-    built = {
-        "sales_per_state": sales.sales_per_state(o, li, b),
-        "sales_consolidated": sales.sales_consolidated(o, li, p, b),
-        "product_price_tiers": tiered_catalogue(p, li, day, exact=False),
-    }
+    built = source_reports(sources, day)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     parts = []
     for name, df in built.items():

@@ -10,7 +10,7 @@ from pyspark.sql.utils import AnalysisException
 
 from lakeshore.functions.dates import DATE_COLUMNS, snapshot, stamp
 from lakeshore.sources.lake import CSV_READ
-from lakeshore.sources.tables import LANDING_SCHEMAS, SOURCE_TABLES, read_source, source_path
+from lakeshore.sources.tables import LANDING_SCHEMAS, SOURCE_TABLES, Sources, read_source, source_path
 
 
 def read_csv_export(spark: SparkSession, path: str, table: str, separator: str = ",") -> DataFrame:
@@ -38,3 +38,23 @@ def import_csv(spark: SparkSession, csv_root: str, source_root: str, ref_date: s
         rows.write.mode("append").parquet(source_path(source_root, table))
         added.append(table)
     return added
+
+
+class CsvExports(Sources):
+    """The six source tables as CSV exports of one load date; there are no service responses."""
+
+    def __init__(self, spark: SparkSession, root: str, ref_date: str | dt.date, separator: str = ","):
+        super().__init__(spark, root.rstrip("/"))
+        self.ref_date, self.separator = ref_date, separator
+
+    def __getitem__(self, name: str) -> DataFrame:
+        try:
+            rows = read_csv_export(self.spark, f"{self.root}/{name}.csv", name, self.separator)
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            rows = self.spark.createDataFrame([], LANDING_SCHEMAS[name])  # counts as a date without rows
+        return stamp(rows, self.ref_date)
+
+    def __contains__(self, name: str) -> bool:
+        return name in SOURCE_TABLES

@@ -152,6 +152,10 @@ class Sources:
     def __getitem__(self, name: str) -> DataFrame:
         return read_source(self.spark, self.root, name)
 
+    def __contains__(self, name: str) -> bool:
+        """Whether the sources supply ``name`` at all; extracts always do."""
+        return True
+
     @property
     def orders(self) -> DataFrame:
         return self[ORDERS]
