@@ -3,9 +3,11 @@
 import re
 import time
 from collections import Counter
+from functools import reduce
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -125,6 +127,29 @@ def test_shared_lines_stay_in_the_last_document_only(docs, none):
     assert line_dedup.drop_shared_lines(none).count() == 0
 
 
+def test_later_documents_are_compared_with_stored_lines(spark):
+    text = lambda k: "\n".join(f"a line that {d} documents share, number {k % d}" for d in (2, 3, 5, 7)) + f"\nown {k}"
+    batch = lambda a, b: spark.createDataFrame([(k, text(k)) for k in range(a, b)], "doc_id long, text string")
+    stored, seen = fresh_folder(spark, "stored-lines"), set()
+    for a, b in ((0, 60), (60, 61), (61, 100), (100, 100), (100, 130)):
+        left = {r.row.doc_id: r.text.split("\n") for r in line_dedup.drop_shared_lines(batch(a, b), stored=stored).collect()}
+        times = Counter(line for k in range(a, b) for line in text(k).split("\n"))
+        keepers = {line: k for k in range(a, b) for line in text(k).split("\n")}
+        drop = lambda line, k: line in seen or times[line] >= 3 and keepers[line] != k
+        assert left == {k: [line for line in text(k).split("\n") if not drop(line, k)] for k in range(a, b)}
+        seen |= {line for line, n in times.items() if n >= 3}
+    runs = line_dedup.LineRuns(spark, stored)
+    assert reduce(DataFrame.union, runs.runs()).count() == len(seen) and len(runs.runs()) < 8
+
+
+def test_lines_with_a_common_key_give_the_same_result(spark, docs, monkeypatch):
+    results = []
+    for share in (1e-3, 2):
+        monkeypatch.setattr(line_dedup, "COMMON_SHARE", share)
+        results.append(sorted(map(str, line_dedup.drop_shared_lines(docs).collect())))
+    assert results[0] == results[1]
+
+
 def test_measures_count_repeats_and_the_rules_decide(docs, none):
     judged = by_id(quality.judge(docs))
     for i, text in enumerate(TEXTS):
