@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshore.functions.values import cents, exact_money_of
+from lakeshore.operators.running import with_running_total
 from lakeshore.operators.sales import delivered_orders
 from lakeshore.session import materialize
 
@@ -36,26 +37,15 @@ def product_abc_classes(orders: DataFrame, lines: DataFrame, a_share: str = "0.8
     """Products by falling delivered revenue, with the running total and a class by its share.
 
     A product is in class A while the products before it make less than ``a_share`` of the
-    revenue, then in B up to ``b_share``, then in C. The products are sorted into ranges; each
-    range adds up on its own and then adds the totals of the ranges before it, which are one
-    number each, so no task sees all products.
+    revenue, then in B up to ``b_share``, then in C.
     """
     items = lines.select("order_id", "product_id", exact_money_of(lines, "price").alias("price")).where("price is not null and product_id is not null")
     revenue = delivered_orders(orders).join(items, "order_id").groupBy("product_id").agg(F.sum("price").alias("revenue"))
-    order = [F.desc("revenue"), F.asc("product_id")]
-    ranges = materialize(revenue.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
-    totals = ranges.groupBy("range").agg(F.sum("revenue").alias("total"))
-    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
-    whole = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = totals.select("range", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before"), F.sum("total").over(whole).alias("all"))
-    inside = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    summed = ranges.withColumn("inside", F.sum("revenue").over(inside)).join(F.broadcast(offsets), "range")
-    running = F.col("before") + F.col("inside")
-    before = running - F.col("revenue")
-    share = lambda s: before < F.col("all") * F.lit(s).cast("decimal(4,3)")
+    summed = with_running_total(revenue, [F.desc("revenue"), F.asc("product_id")], "revenue")
+    share = lambda s: F.col("before") < F.col("total") * F.lit(s).cast("decimal(4,3)")
     return summed.select(
         "product_id",
         cents("revenue").alias("sales_total"),
-        cents(running).alias("cumulative_total"),
+        cents(F.col("before") + F.col("revenue")).alias("cumulative_total"),
         F.when(share(a_share), "A").when(share(b_share), "B").otherwise("C").alias("abc_class"),
     )

@@ -1,6 +1,6 @@
-"""How likely orders are to arrive late, learned from orders delivered earlier.
+"""Orders on their way, and how likely new ones are to arrive late, learned from earlier deliveries.
 
-Only what is known at purchase counts: how many days are promised, where the buyer and the
+For the estimate only what is known at purchase counts: how many days are promised, where the buyer and the
 seller are, how much is ordered, and how often earlier orders of the same seller, to the same
 state and on the same route were late. The rates of an order that is learned from leave out
 its own fifth of the orders, so no order helps to predict itself.
@@ -106,3 +106,30 @@ def late_delivery_risk(orders: DataFrame, lines: DataFrame, buyers: DataFrame, s
     rows = materialize(VectorAssembler(inputCols=list(MEASURES), outputCol="features").transform(rows).select("order_id", "recent", "late", "features"))
     model = LogisticRegression(labelCol="late", regParam=1e-4, maxIter=50).fit(rows.where("late is not null"))
     return model.transform(rows.where("recent")).select("order_id", vector_to_array("probability")[1].alias("late_probability"))
+
+
+def _days_with(intervals: DataFrame, name: str) -> DataFrame:
+    """By how much the number of different orders changes on each ``day``, as ``name``.
+
+    ``intervals`` has ``order_id``, ``first`` and ``last`` day. Each row only adds the days that
+    no earlier row of its order covers, so an order counts once a day without listing its days.
+    """
+    earlier = Window.partitionBy("order_id").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
+    fresh = intervals.where("first <= last").distinct().withColumn("covered", F.max("last").over(earlier))
+    fresh = fresh.withColumn("first", F.greatest("first", F.date_add("covered", 1))).where("first <= last")
+    changes = F.array(F.struct(F.col("first").alias("day"), F.lit(1).alias("change")), F.struct(F.date_add("last", 1).alias("day"), F.lit(-1).alias("change")))
+    return fresh.select(F.inline(changes)).groupBy("day").agg(F.sum("change").alias(name))
+
+
+def orders_on_the_way(orders: DataFrame, ref_date: dt.date) -> DataFrame:
+    """Per day up to ``ref_date``: how many orders were between carrier and buyer, and how many of them overdue."""
+    sent, there, promised = (timestamp_of(orders, f"order_{c}").cast("date") for c in ("delivered_carrier_date", "delivered_customer_date", "estimated_delivery_date"))
+    today = F.lit(ref_date)
+    last = F.when(there.isNotNull(), F.least(F.date_sub(there, 1), today)).when(F.col("order_status") == "shipped", today)
+    rows = orders.select("order_id", sent.alias("first"), last.alias("last"), promised.alias("promised")).where("first is not null")
+    late = rows.where("promised is not null").select("order_id", F.greatest("first", F.date_add("promised", 1)).alias("first"), "last")
+    changes = materialize(_days_with(rows.drop("promised"), "on_the_way").join(_days_with(late, "overdue"), "day", "full"))
+    days = changes.agg(F.min("day").alias("first")).where("first is not null").select(F.explode(F.sequence("first", today)).alias("day"))
+    so_far = Window.orderBy("day")  # one row per day
+    total = lambda name: F.sum(F.coalesce(name, F.lit(0))).over(so_far).alias(name)
+    return days.join(changes, "day", "left").select("day", total("on_the_way"), total("overdue"))

@@ -131,6 +131,23 @@ def sales_per_category(orders: DataFrame, lines: DataFrame, products: DataFrame)
     )
 
 
+def category_revenue_by_month(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue and priced items of delivered orders per product category and purchase month."""
+    month = F.trunc(timestamp_of(orders, "order_purchase_timestamp").cast("date"), "month")
+    per_product = (
+        orders.where(is_delivered())
+        .select("order_id", month.alias("purchase_month"))
+        .join(priced_lines(lines, cols=("product_id",)), "order_id", "left")
+        .groupBy("product_id", "purchase_month")
+        .agg(F.sum("price").alias("_sum"), F.count("price").alias("_cnt"))
+    )
+    return (
+        _with_category(per_product, products)
+        .groupBy("product_category_name", "purchase_month")
+        .agg(_total().alias("sales_total"), _count().alias("items_sold"))
+    )
+
+
 def sales_per_state_by_status(orders: DataFrame, lines: DataFrame, buyers: DataFrame) -> DataFrame:
     """Revenue per (buyer state, order status) over all orders, statuses as written."""
     per_order = with_buyer(orders.select("order_id", "customer_id", "order_status"), buyers)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.functions.dates import latest_load_date, parse_ref_date, snapshot
-from lakeshore.operators import baskets, delivery, quality, sales, tiers
+from lakeshore.operators import baskets, delivery, persons, quality, sales, tiers
 from lakeshore.operators.quantiles import approx_cuts
 from lakeshore.session import fresh_folder, materialize
 from lakeshore.sources.lake import Lake
@@ -277,6 +277,30 @@ def buyer_cohort_retention(spark, source_root, ref_date: DateLike = None):
     return sales.buyer_cohort_retention(o, b)
 
 
+def category_revenue_by_month(spark, source_root, ref_date: DateLike = None):
+    """Delivered revenue per product category and purchase month."""
+    _, (o, li, p) = snapshots(spark, source_root, ref_date, ORDERS, LINES, PRODUCTS)
+    return sales.category_revenue_by_month(o, li, p)
+
+
+def repeat_buyers(spark, source_root, ref_date: DateLike = None):
+    """Persons with delivered orders in two or more months."""
+    _, (o, b) = snapshots(spark, source_root, ref_date, ORDERS, BUYERS)
+    return persons.repeat_buyers(o, b)
+
+
+def buyer_segments(spark, source_root, ref_date: DateLike = None):
+    """Every person scored from 1 to 5 by how recently, how often and for how much they bought."""
+    _, (o, li, b) = snapshots(spark, source_root, ref_date, ORDERS, LINES, BUYERS)
+    return persons.buyer_segments(o, li, b)
+
+
+def orders_on_the_way_per_day(spark, source_root, ref_date: DateLike = None):
+    """Orders on their way to buyers on each day up to the load date, and how many were overdue."""
+    day, (o,) = snapshots(spark, source_root, ref_date, ORDERS)
+    return delivery.orders_on_the_way(o, day)
+
+
 # -- data quality -------------------------------------------------------------------
 
 

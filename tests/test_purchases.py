@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeshore.functions.dates import snapshot
-from lakeshore.operators import baskets, delivery, sales
-from lakeshore.sources.tables import BUYERS, LINES, ORDERS, SELLERS, Sources
+from lakeshore.operators import baskets, delivery, persons, sales
+from lakeshore.sources.tables import BUYERS, LINES, ORDERS, PRODUCTS, SELLERS, Sources
 from tests.builders import buyers, lines, orders
 from tests.conftest import data_dir
 
@@ -22,7 +22,7 @@ CENT = Decimal("0.01")
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def tables(spark, request):
     sources = Sources(spark, data_dir(request.param))
-    return {t: snapshot(sources[t], DAY).cache() for t in (ORDERS, LINES, BUYERS, SELLERS)}
+    return {t: snapshot(sources[t], DAY).cache() for t in (ORDERS, LINES, PRODUCTS, BUYERS, SELLERS)}
 
 
 def delivered(tables):
@@ -128,3 +128,63 @@ def test_probabilities_without_earlier_deliveries_are_even(spark):
     o = orders(spark, [("o1", "c", None, "2025-05-01 10:00:00"), ("o2", "c", "shipped", "2025-13-01 10:00:00")])
     got = delivery.late_delivery_risk(o, lines(spark, []), buyers(spark, []), spark.createDataFrame([], "seller_id string, seller_state string"), dt.datetime(2025, 4, 1))
     assert [tuple(r) for r in got.collect()] == [("o1", 0.5)]
+
+
+def test_segments_and_repeat_buyers_follow_each_persons_orders(tables):
+    of, bought = defaultdict(list), defaultdict(list)
+    for r in tables[BUYERS].collect():
+        of[r.customer_id].append(r.customer_unique_id)
+    prices = defaultdict(list)
+    for r in tables[LINES].collect():
+        prices[r.order_id] += [p for p in [price(r.price)] if p is not None]
+    for r in delivered(tables):
+        for person in of[r.customer_id]:
+            bought[person].append((r.order_id, timestamp(r.order_purchase_timestamp), prices[r.order_id]))
+    values = {}
+    for person, rows in bought.items():
+        sums = [p for _, _, some in rows for p in some]
+        values[person] = (max((t.date() for _, t, _ in rows if t), default=None), len({o for o, _, _ in rows}), sum(sums) if sums else None)
+    lower = []
+    for k in range(3):
+        ordered = sorted((v[k] is not None, v[k] or 0) if v[k] is not None else (False, 0) for v in values.values())
+        first = {}
+        for place, value in enumerate(ordered):
+            first.setdefault(value, place)
+        lower.append(first)
+    score = lambda v, k: 1 + 5 * lower[k][(v is not None, v or 0) if v is not None else (False, 0)] // len(values)
+    money = lambda v: v if v is None else Decimal(v).quantize(CENT, ROUND_HALF_UP)
+    expected = {p: (v[0], v[1], money(v[2]), *(score(v[k], k) for k in range(3))) for p, v in values.items()}
+    got = persons.buyer_segments(tables[ORDERS], tables[LINES], tables[BUYERS]).collect()
+    assert {r[0]: tuple(r)[1:] for r in got} == expected and len(got) == len(expected)
+
+    again = {}
+    for person, rows in bought.items():
+        months = {t.date().replace(day=1) for _, t, _ in rows if t}
+        if len(months) > 1:
+            again[person] = (len(months), len({o for o, t, _ in rows if t}), min(months), max(months))
+    got = persons.repeat_buyers(tables[ORDERS], tables[BUYERS]).collect()
+    assert {r[0]: tuple(r)[1:] for r in got} == again and len(got) == len(again)
+
+
+def test_each_day_counts_the_orders_on_their_way(tables):
+    today, way, late = dt.date(2026, 3, 2), defaultdict(set), defaultdict(set)
+    for r in tables[ORDERS].collect():
+        sent, there, promised = (timestamp(r[f"order_{c}"]) for c in ("delivered_carrier_date", "delivered_customer_date", "estimated_delivery_date"))
+        end = there.date() - dt.timedelta(1) if there else today if r.order_status == "shipped" else None
+        day = sent.date() if sent and end else None
+        while day and day <= min(end, today):
+            way[day].add(r.order_id)
+            if promised and day > promised.date():
+                late[day].add(r.order_id)
+            day += dt.timedelta(1)
+    days = [min(way) + dt.timedelta(k) for k in range((today - min(way)).days + 1)]
+    got = delivery.orders_on_the_way(tables[ORDERS], today).orderBy("day").collect()
+    assert [tuple(r) for r in got] == [(d, len(way[d]), len(late[d])) for d in days]
+
+
+def test_category_months_add_up_to_the_category_report(tables):
+    months = sales.category_revenue_by_month(tables[ORDERS], tables[LINES], tables[PRODUCTS])
+    rolled = months.groupBy("product_category_name").agg(F.sum("sales_total").cast("decimal(18,2)"), F.sum("items_sold"))
+    whole = sales.sales_per_category(tables[ORDERS], tables[LINES], tables[PRODUCTS])
+    assert sorted(map(tuple, rolled.collect()), key=str) == sorted(map(tuple, whole.collect()), key=str)
+    assert months.select("purchase_month").distinct().count() > 12
