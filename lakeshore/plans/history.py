@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.functions.dates import load_date, load_dates, parse_ref_date, snapshot
-from lakeshore.operators import history, quality, sales
+from lakeshore.operators import causes, history, quality, sales
 from lakeshore.session import fresh_folder
 from lakeshore.sources.lake import CURATED, Lake
 from lakeshore.sources.tables import (
@@ -68,6 +68,32 @@ class DatedVersions:
         )
 
 
+class NumberedVersions:
+    """A table that is replaced whole, again and again: ``<root>/version=<number>``.
+
+    Each version goes to a folder of its own and then into the list of complete ones, of
+    which the last counts. So a write that stops at any point leaves the version before it,
+    and nothing is removed. Old versions are left to the storage's own rules.
+    """
+
+    def __init__(self, lake: Lake, name: str):
+        self.lake, self.path = lake, lake.path(CURATED, name)
+
+    def current(self) -> DataFrame | None:
+        """The last complete version, if there is one."""
+        listed = f"{self.path}/complete"
+        number = self.lake.spark.read.schema("number long").parquet(listed).agg(F.max("number")).first()[0] if self.lake.exists(listed) else None
+        return None if number is None else self.lake.spark.read.parquet(f"{self.path}/version={number}")
+
+    def replace(self, df: DataFrame) -> None:
+        number = 1 + max(self.lake.numbers(self.path, "version"), default=0)
+        df.write.parquet(f"{self.path}/version={number}")
+        self._complete(number)
+
+    def _complete(self, number: int) -> None:
+        self.lake.spark.range(number, number + 1, 1, 1).toDF("number").write.mode("append").parquet(f"{self.path}/complete")
+
+
 def snapshot_row_counts(spark: SparkSession, source_root: str) -> DataFrame:
     """Rows and distinct keys per source table and load date, every landed date."""
     sources = Sources(spark, source_root)
@@ -91,6 +117,15 @@ def order_snapshot_changes(spark: SparkSession, source_root: str, from_date=None
     return history.order_snapshot_changes(orders, parse_ref_date(from_date), parse_ref_date(to_date))
 
 
+def sales_change_causes(spark: SparkSession, source_root: str, from_date=None, to_date=None) -> DataFrame:
+    """Why delivered revenue per buyer state differs between two load dates (default: the two latest)."""
+    sources = Sources(spark, source_root)
+    if from_date is None or to_date is None:
+        prev, last = _two_latest(sources[ORDERS])
+        from_date, to_date = from_date or prev, to_date or last
+    return causes.sales_change_causes(*[tuple(snapshot(sources[t], day) for t in (ORDERS, LINES, BUYERS)) for day in (from_date, to_date)])
+
+
 def _merge_dates(df: DataFrame, dates, store: DatedVersions, merge) -> DataFrame:
     for day in dates:
         previous = store.latest_before(day)

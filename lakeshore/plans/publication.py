@@ -23,13 +23,6 @@ from lakeshore.sources.lake import Lake
 STOPPED = "the refresh was stopped"
 
 
-def _numbers(lake: Lake, folder: str) -> list[int]:
-    """The numbers of all publications that have begun."""
-    fs, path = lake._fs(folder)
-    names = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
-    return [int(n.removeprefix("publication=")) for n in names if n.startswith("publication=")]
-
-
 def publish(lake: Lake, reports: Mapping[str, DataFrame], database: str) -> int:
     """Write all ``reports`` and then show them under their names in ``database``; returns the publication's number.
 
@@ -37,7 +30,7 @@ def publish(lake: Lake, reports: Mapping[str, DataFrame], database: str) -> int:
     publication to the next.
     """
     spark, root = lake.spark, lake.path("published", database)
-    number = 1 + max((n for name in reports for n in _numbers(lake, f"{root}/{name}")), default=0)
+    number = 1 + max((n for name in reports for n in lake.numbers(f"{root}/{name}", "publication")), default=0)
     for name, report in reports.items():
         report.write.parquet(f"{root}/{name}/publication={number}")
     spark.range(number, number + 1, 1, 1).select(F.col("id").alias("number")).write.mode("append").parquet(f"{root}/publications")

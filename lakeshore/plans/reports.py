@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.functions.dates import latest_load_date, parse_ref_date, snapshot
-from lakeshore.operators import baskets, delivery, persons, quality, sales, tiers
+from lakeshore.operators import baskets, delivery, demand, persons, quality, sales, tiers
 from lakeshore.operators.quantiles import approx_cuts
 from lakeshore.session import fresh_folder, materialize
 from lakeshore.sources.lake import Lake
@@ -259,6 +259,12 @@ def late_delivery_risk(spark, source_root, ref_date: DateLike = None, days: int
     return delivery.late_delivery_risk(o, li, b, s, cutoff)
 
 
+def category_demand_forecast(spark, source_root, ref_date: DateLike = None, cutoff: DateLike = None):
+    """Units of each product category expected in each of the twelve weeks from ``cutoff``, by default 84 days back."""
+    day, (o, li, p) = snapshots(spark, source_root, ref_date, ORDERS, LINES, PRODUCTS)
+    return demand.category_demand_forecast(o, li, p, parse_ref_date(cutoff) if cutoff else day - dt.timedelta(weeks=demand.WEEKS))
+
+
 def products_bought_together(spark, source_root, ref_date: DateLike = None, min_orders: int = 2):
     """Pairs of products in the same delivered orders, with how far that exceeds chance."""
     _, (o, li) = snapshots(spark, source_root, ref_date, ORDERS, LINES)

@@ -97,6 +97,12 @@ class Lake:
         y, m, d = date_parts(ref_date)
         return bool(self._files(f"{self.path(layer, table)}/YEAR={y}/MONTH={m}/DAY={d}"))
 
+    def numbers(self, path: str, key: str) -> list[int]:
+        """The numbers of all folders ``<key>=<number>`` right below ``path``, complete or not."""
+        fs, p = self._fs(path)
+        names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+        return [int(n.removeprefix(f"{key}=")) for n in names if n.startswith(f"{key}=")]
+
     # -- writes that replace one partition -----------------------------
     def _files(self, path: str) -> set[str]:
         """The data files right below ``path``."""

@@ -19,7 +19,7 @@ from lakeshore.functions.dates import DATE_COLUMNS, load_date, stamp_from
 from lakeshore.functions.values import timestamp_text
 from lakeshore.operators import history, sales
 from lakeshore.operators.casting import type_line_rows
-from lakeshore.plans.history import ORDER_COLUMNS, DatedVersions
+from lakeshore.plans.history import ORDER_COLUMNS, NumberedVersions
 from lakeshore.session import materialize
 from lakeshore.sources import feed
 from lakeshore.sources.lake import CSV_READ, Lake, dated_schema
@@ -199,17 +199,13 @@ def current_orders_stream(
 ) -> None:
     """Upsert arriving order snapshots into the current-state orders table.
 
-    Each batch is merged into the latest version, which is stored under the latest load
-    date that it holds. Merging rows again changes nothing.
+    Each batch is merged into the last complete version and written as a new one, so a run
+    may stop at any point. Merging rows again changes nothing.
     """
-    store = DatedVersions(Lake(spark, lake_root), "current_orders")
+    store = NumberedVersions(Lake(spark, lake_root), "current_orders")
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
-        last = batch.agg(F.max(load_date())).first()[0]
-        if last is not None:
-            versions = store.versions()
-            current = store.read(versions[-1]) if versions else None
-            store.write(history.upsert_arrivals(current, batch, "order_id", ORDER_COLUMNS), max([last, *versions]))
+        store.replace(history.upsert_arrivals(store.current(), batch, "order_id", ORDER_COLUMNS))
 
     orders = _arriving(spark, orders_inbox, orders_schema, files_per_batch)
     _run(trigger, orders.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert))
@@ -217,5 +213,4 @@ def current_orders_stream(
 
 def current_orders_result(spark: SparkSession, lake_root: str) -> DataFrame:
     """The latest version of the streamed current-state orders table."""
-    store = DatedVersions(Lake(spark, lake_root), "current_orders")
-    return store.read(store.versions()[-1]).select(*ORDER_COLUMNS, "last_load_date")
+    return NumberedVersions(Lake(spark, lake_root), "current_orders").current().select(*ORDER_COLUMNS, "last_load_date")

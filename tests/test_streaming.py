@@ -11,7 +11,7 @@ from lakeshore.functions.dates import snapshot
 from lakeshore.operators import history, sales
 from lakeshore.operators.casting import type_lines
 from lakeshore.plans import landing
-from lakeshore.plans.history import ORDER_COLUMNS
+from lakeshore.plans.history import ORDER_COLUMNS, NumberedVersions
 from lakeshore.sources.lake import LANDING, RAW, Lake, dated_schema
 from lakeshore.sources.tables import LANDING_SCHEMAS, LINES, RAW_SCHEMAS, Sources, text_schema
 from lakeshore.streaming import jobs
@@ -120,6 +120,28 @@ def test_current_orders_stream_equals_the_all_dates_table(spark, workdir, files,
     assert _rows(jobs.current_orders_result(spark, lake_root)) == _rows(history.current_state(all_rows, "order_id", ORDER_COLUMNS))
 
 
+def test_current_orders_survive_a_stop_before_a_version_is_complete(spark, workdir, monkeypatch):
+    snaps = [orders(spark, [(i, "c", "created")], ("2025", "05", "22")) for i in "ab"]  # both of one load date
+    inbox = Inbox(os.path.join(workdir, "inbox"))
+    lake_root, ckpt = os.path.join(workdir, "lake"), os.path.join(workdir, "ckpt")
+    run = lambda: jobs.current_orders_stream(spark, inbox.path, snaps[0].schema, lake_root, ckpt)
+    held = lambda: sorted(r.order_id for r in jobs.current_orders_result(spark, lake_root).collect())
+    inbox.deliver(snaps[0])
+    run()
+    inbox.deliver(snaps[1])
+
+    def stop(*_):
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as m:
+        m.setattr(NumberedVersions, "_complete", stop)
+        with pytest.raises(Exception, match="stopped for the test"):
+            run()
+    assert held() == ["a"]
+    run()
+    assert held() == ["a", "b"]
+
+
 def test_feed_stream_lands_each_response_once(spark, workdir):
     schema = "request_id bigint, requested_at timestamp_ntz, endpoint string, status_code int, body string"
     t = dt.datetime(2025, 5, 21, 23, 0)
