@@ -34,16 +34,34 @@ def known_secrets(text: Column) -> list[Column]:
 def labelled_strings(docs: DataFrame, sample_docs: int = 20_000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Samples to learn from: ``value`` and ``random``, from about ``sample_docs`` documents.
 
-    Values of known secrets are random; words of at least eight letters, digits and joining
-    marks are ordinary.
+    Values of known secrets are random. Words of at least eight letters, digits and joining
+    marks are ordinary, and so are the names that paths, programs and dated files form of them.
     """
     rows = identified(docs, id_col, text_col).where("text is not null")
     every = max(1, rows.count() // sample_docs)
     rows = rows.where(F.pmod(F.xxhash64("id"), F.lit(every)) == 0)
     secret = F.transform(F.concat(*known_secrets(F.col("text"))), lambda s: F.regexp_extract(s["match"], r"[A-Za-z0-9+/_.=-]+$", 0))
     plain = F.regexp_extract_all(F.regexp_replace("text", f"{ASSIGNED}|AKIA[A-Z0-9]+|[0-9a-f]{{16,}}", " "), F.lit(r"(?<![^\s])[A-Za-z][A-Za-z0-9_-]{7,}+"), F.lit(0))
-    sample = lambda values, random: rows.select(F.explode(values).alias("value"), F.lit(random).alias("random"))
-    return sample(secret, True).union(sample(plain, False))
+    ordinary = rows.select(plain.alias("words")).select(F.posexplode("words").alias("i", "value"), F.element_at("words", -1).alias("last"))
+    sample = lambda df, values, random: df.select(F.explode(values).alias("value"), F.lit(random).alias("random"))
+    return sample(rows, secret, True).union(sample(ordinary, F.array("value", _name(F.col("value"), F.col("last"), F.col("i"))), False))
+
+
+def _name(a: Column, b: Column, i: Column) -> Column:
+    """A name made of two words, in turn as paths, classes, functions, constants and dated files have it."""
+    day = F.date_add(F.lit("2000-01-01").cast("date"), i * 37 % 10_000)
+    forms = [
+        F.concat_ws("/", F.lit(""), a, b),
+        F.concat(F.initcap(a), F.initcap(b)),
+        F.concat(F.lower(a), F.initcap(b)),
+        F.concat_ws("_", F.upper(a), F.upper(b)),
+        F.concat_ws("/", a, F.date_format(day, "yyyy/MM"), b),
+        F.concat_ws("-", a, day.cast("string"), b),
+    ]
+    turn, form = F.pmod(i, F.lit(len(forms))), forms[-1]
+    for k, other in enumerate(forms[:-1]):
+        form = F.when(turn == k, other).otherwise(form)
+    return form
 
 
 def train(samples: DataFrame) -> list[int]:
@@ -67,10 +85,11 @@ def ratio(value: Column, model: list[int]) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(value) - 1), F.lit(0), lambda total, i: total + F.get(table, _pair(value, i)))
 
 
-def find_secrets(docs: DataFrame, model: list[int] | None = None, margin: float = 10.0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def find_secrets(docs: DataFrame, model: list[int] | None = None, margin: float = 1.25, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id``, ``text`` and ``spans`` of each row: known secrets and strings that look random.
 
-    ``margin`` is the log-likelihood ratio that a string without a known form must reach.
+    ``margin`` is the log-likelihood ratio for each pair of characters that a string without a
+    known form must reach, so that long paths don't add up to a secret.
     Without a ``model`` one is trained on the documents. A null text is an empty one.
     """
     model = train(labelled_strings(docs, id_col=id_col, text_col=text_col)) if model is None else model
@@ -78,5 +97,5 @@ def find_secrets(docs: DataFrame, model: list[int] | None = None, margin: float
     text = F.col("text")
     rows = rows.select("id", "text", F.concat(*known_secrets(text)).alias("known"), find_spans(text, LONG_STRING, "random", 3).alias("long"))
     apart = lambda s: ~F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
-    random = F.filter("long", lambda s: apart(s) & (ratio(s["match"], model) >= int(1000 * margin)))
+    random = F.filter("long", lambda s: apart(s) & (ratio(s["match"], model) >= int(1000 * margin) * (F.length(s["match"]) - 1)))
     return rows.select("id", "text", merged(F.col("known"), random).alias("spans"))

@@ -267,6 +267,31 @@ def test_secrets_by_form_and_by_their_characters(spark, none):
     assert secrets.find_secrets(none).count() == 0
 
 
+def test_random_strings_are_told_from_names_and_paths(spark):
+    # words, keys and paths are made up
+    rng = np.random.default_rng(5)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    key = lambda n: "".join(rng.choice(list(letters), n))
+    words = """application directory settings configuration controller generation understanding reference transaction background
+    production installation repository service account language document template collection processing interface parameter
+    structure management analytics monthly reports summer holiday gallery images uploads content header footer""".split()
+    text = lambda: " ".join(rng.choice(words, 60)) + f" token={key(40)}"
+    model = secrets.train(secrets.labelled_strings(spark.createDataFrame([(i, text()) for i in range(200)], "doc_id long, text string")))
+    names = [
+        "/service/account/application/settings/production",
+        "TransactionConfigurationControllerService",
+        "MAX_DOCUMENT_GENERATION_REFERENCE",
+        "content/uploads/2019/11/header-background",
+        "reports/analytics-2024-05-21-production",
+        "/language/structure/" * 50,
+    ]
+    keys = [key(n) for n in (20, 32, 40) for _ in range(30)]
+    docs = spark.createDataFrame(list(enumerate([*names, *keys])), "doc_id long, text string")
+    found = by_id(secrets.find_secrets(docs, model))
+    assert [names[i] for i in range(len(names)) if found[i].spans] == []
+    assert sum(bool(found[len(names) + i].spans) for i in range(len(keys))) >= 0.95 * len(keys)
+
+
 def katz(texts, taught):
     """Total tokens, and the probability of a word after a history by plain counting."""
     split = lambda t: [*re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()), "</s>"]
