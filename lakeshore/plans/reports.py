@@ -243,7 +243,7 @@ def order_totals(spark, source_root, ref_date: DateLike = None):
 def payment_reconciliation_gaps(spark, source_root, ref_date: DateLike = None):
     """Orders of one load date whose payments differ from items plus freight by more than a cent."""
     _, (o, li, pay) = snapshots(spark, source_root, ref_date, ORDERS, LINES, PAYMENTS)
-    return quality.payment_reconciliation_gaps(quality.order_totals(o, li, pay))
+    return quality.payment_reconciliation_gaps(o, li, pay)
 
 
 def seller_shipping_sla(spark, source_root, ref_date: DateLike = None):

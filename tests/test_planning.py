@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeshore.functions.dates import snapshot
-from lakeshore.operators import causes, demand, sales
+from lakeshore.operators import causes, demand, quality, sales
 from lakeshore.plans import development, history, reports
 from lakeshore.sources.tables import BUYERS, LINES, ORDERS, PAYMENTS, PRODUCTS, SELLERS, SOURCE_TABLES, Sources
 from tests.builders import buyers, lines, orders, payments, products, write_sources
@@ -134,6 +134,16 @@ def test_units_count_by_category_and_first_purchase_time(spark):
     assert {(r[0], r[2]) for r in one_week} == {("toys", 2.0), ("Toys ", 2.0)}
 
 
+def test_only_real_gaps_between_payments_and_orders_are_reported(spark):
+    ids = ("even", "short", "repeat", "unread", "unpaid", "cent", "nofreight")
+    o = orders(spark, [(i, "c", "delivered") for i in ids])
+    li = lines(spark, [(i, 1, "p", "s", None, "n/a" if i == "unread" else "10.00", None if i == "nofreight" else "2.00") for i in (*ids, "repeat")])
+    paid = {"even": "12.00", "short": "11.00", "repeat": "12.00", "unread": "12.00", "cent": "12.01", "nofreight": "12.00"}
+    pay = payments(spark, [(i, 1, "card", 1, v) for i, v in [*paid.items(), ("repeat", "12.00")]])
+    found = {r.order_id: r.gap for r in quality.payment_reconciliation_gaps(o, li, pay).collect()}
+    assert found == {"short": Decimal("-1.00"), "unpaid": Decimal("-12.00")}
+
+
 def sorted_rows(df):
     return sorted(map(str, df.collect()))
 
