@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +14,25 @@ from lakeshore.sources.lake import CSV_READ
 from lakeshore.sources.tables import LANDING_SCHEMAS, SOURCE_TABLES, Sources, read_source, source_path
 
 
+def one_row_per_line(spark: SparkSession, path: str, separator: str = ",") -> bool:
+    """Whether no value of a CSV file holds a line break, that is whether each line is a whole row by itself.
+
+    A line with quotes is one if each of its values is either free of quotes or quoted from end to end.
+    """
+    sep = re.escape(separator)
+    value = rf'(?:"[^"\r]*+(?:""[^"\r]*+)*+"|(?:(?!{sep})[^"\r])*+)'
+    line = F.col("value")
+    doubtful = (line.contains('"') | line.contains("\r")) & ~line.rlike(rf"\A{value}(?:{sep}{value})*+\r?\z")
+    return spark.read.option("lineSep", "\n").text(path).where(doubtful).isEmpty()
+
+
 def read_csv_export(spark: SparkSession, path: str, table: str, separator: str = ",") -> DataFrame:
-    """A CSV file with a header as rows of ``table``; columns are found by name, text stays text."""
-    found = spark.read.options(**CSV_READ).option("sep", separator).csv(path)
+    """A CSV file with a header as rows of ``table``; columns are found by name, text stays text.
+
+    Many tasks share a large file, unless values hold line breaks: then each file is read by one.
+    """
+    whole_files = not one_row_per_line(spark, path, separator)
+    found = spark.read.options(**CSV_READ | {"multiLine": str(whole_files).lower()}).option("sep", separator).csv(path)
     fields = [f for f in LANDING_SCHEMAS[table].fields if f.name not in DATE_COLUMNS]
     return found.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in fields])
 
@@ -46,8 +63,14 @@ class CsvExports(Sources):
     def __init__(self, spark: SparkSession, root: str, ref_date: str | dt.date, separator: str = ","):
         super().__init__(spark, root.rstrip("/"))
         self.ref_date, self.separator = ref_date, separator
+        self._tables: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            self._tables[name] = self._read(name)
+        return self._tables[name]
+
+    def _read(self, name: str) -> DataFrame:
         try:
             rows = read_csv_export(self.spark, f"{self.root}/{name}.csv", name, self.separator)
         except AnalysisException as e:
