@@ -22,6 +22,7 @@ from lakeshore.functions.dates import DATE_COLUMNS, load_date, load_dates, parse
 from lakeshore.operators import sales
 from lakeshore.plans import landing, publication, raw
 from lakeshore.session import fresh_folder, run_concurrently
+from lakeshore.sources import feed
 from lakeshore.sources.csv_files import CsvExports
 from lakeshore.sources.lake import CURATED, LANDING, RAW, Lake, dated_schema
 from lakeshore.sources.tables import BUYERS, LINES, ORDERS, PRODUCTS, RAW_SCHEMAS, RESPONSES, SOURCE_TABLES, Sources
@@ -57,13 +58,15 @@ def run_refresh(
     fmt: str = "parquet",
     stop_after: int | None = None,
     strict: bool = True,
+    responses: DataFrame | None = None,
 ) -> list[str]:
     """Run the refresh steps for one load date; returns the steps done.
 
     ``stop_after`` ends the run after that many steps (for staged runs and
     restart drills). With ``strict`` every source must have the date;
     otherwise tables without rows for the date are skipped. Sources without
-    service responses are refreshed without the feed's steps.
+    service responses are refreshed without the feed's steps. ``responses``
+    may give those of ``sources`` parsed before.
     """
     has_feed = RESPONSES in sources
     counts = landing.source_counts(sources, ref_date)
@@ -76,7 +79,7 @@ def run_refresh(
     phases = [
         [
             ("land_tables", lambda: landing.write_landing_tables(spark, sources, lake, ref_date, present)),
-            *([("land_feed", lambda: landing.write_landing_feed(spark, sources[RESPONSES], lake, ref_date))] if has_feed else []),
+            *([("land_feed", lambda: landing.write_landing_feed(spark, sources[RESPONSES] if responses is None else responses, lake, ref_date))] if has_feed else []),
         ],
         [
             ("raw_tables", lambda: raw.convert_tables(spark, lake, ref_date, present)),
@@ -240,10 +243,13 @@ def backfill_refresh(
     first = parse_ref_date(first_date) if first_date is not None else dates[0]
     last = parse_ref_date(last_date) if last_date is not None else dates[-1]
     lake = Lake(spark, lake_root or fresh_folder(spark, "lake"))
+    # every date lands all responses, so their bodies are parsed once for all dates
+    feed.classify_responses(sources[RESPONSES]).drop("body").write.parquet(parsed := fresh_folder(spark, "responses"))
+    responses = spark.read.parquet(parsed)
     day = first
     while day <= last:
         try:
-            run_refresh(spark, sources, lake, day, fmt, strict=False)
+            run_refresh(spark, sources, lake, day, fmt, strict=False, responses=responses)
         except landing.MissingSnapshotError:
             break
         day += dt.timedelta(days=1)

@@ -63,7 +63,9 @@ def _failure_reason(status: Column, body: Column, parsed: Column) -> Column:
 
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Responses with ``_classes`` (the parsed body) and ``reason``: NULL when
-    good, else why they fail."""
+    good, else why they fail. Responses that already have both are left as they are."""
+    if {"_classes", "reason"} <= set(responses.columns):
+        return responses
     parsed = responses.withColumn("_classes", F.when(F.col("status_code") == OK_STATUS, _parsed(F.col("body"))))
     return parsed.withColumn("reason", _failure_reason(F.col("status_code"), F.col("body"), F.col("_classes")))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.functions.dates import stamp
 from lakeshore.plans import landing, raw, refresh
+from lakeshore.sources import feed
 from lakeshore.sources.lake import LANDING, Lake
 from lakeshore.sources.tables import BUYERS, LANDING_SCHEMAS, text_schema
 from tests.builders import buyers, lines, orders, payments, products, sellers, write_sources
@@ -281,3 +282,15 @@ def test_a_refresh_registers_its_reports(spark, workdir):
     refresh.daily_refresh(spark, src, "2025-05-23", os.path.join(workdir, "lake"), database="refreshed_reports")
     assert {t.name for t in spark.catalog.listTables("refreshed_reports")} == set(refresh.REPORTS)
     assert spark.table("refreshed_reports.sales_per_state").count() == 1
+
+
+def test_a_backfill_parses_the_responses_once_for_all_dates(spark, workdir, monkeypatch):
+    _sources(spark, f"{workdir}/src")
+    responses = [(1, dt.datetime(2025, 5, 21), "classes", 200, '[{"id": "1"}, {"id": "2"}]'), (2, dt.datetime(2025, 5, 21), "classes", 500, "")]
+    schema = "request_id bigint, requested_at timestamp_ntz, endpoint string, status_code int, body string"
+    spark.createDataFrame(responses, schema).write.parquet(f"{workdir}/src/activity_responses.parquet")
+    parse, calls = feed._parsed, []
+    monkeypatch.setattr(feed, "_parsed", lambda body: calls.append(1) or parse(body))
+    got = refresh.backfill_refresh(spark, f"{workdir}/src", "2025-05-21", "2025-05-22", f"{workdir}/lake").where("table_name = 'activity_classes'").collect()
+    assert len(calls) == 1
+    assert sorted((r.layer, r.DAY, r.rows) for r in got) == [(layer, day, 2) for layer in ("landing", "raw") for day in ("21", "22")]
