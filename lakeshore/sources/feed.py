@@ -72,14 +72,12 @@ def classify_responses(responses: DataFrame) -> DataFrame:
 
 def quarantine(responses: DataFrame) -> DataFrame:
     """Responses that yield no class rows, with ``status``, ``not_json`` or ``not_array``."""
-    return (
-        classify_responses(responses)
-        .where(F.col("reason").isNotNull())
-        .select("request_id", "requested_at", "status_code", "reason")
-    )
+    failed = F.array(F.struct("request_id", "requested_at", "status_code", "reason"))
+    # a filter would be pushed below the parsed body and parse it again for each use
+    return classify_responses(responses).select(F.inline(F.when(F.col("reason").isNotNull(), failed)))
 
 
 def class_rows(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per class object of every good response (``[]`` gives none)."""
-    good = classify_responses(responses).where(F.col("reason").isNull())
-    return good.select(*keep, F.inline("_classes"))
+    good = F.when(F.col("reason").isNull(), F.col("_classes"))  # not a filter, as in ``quarantine``
+    return classify_responses(responses).select(*keep, F.inline(good))

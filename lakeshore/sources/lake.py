@@ -2,7 +2,7 @@
 
 Layout below one root::
 
-    landing/<table>/YEAR=yyyy/MONTH=mm/DAY=dd/   CSV with a header, or JSON Lines
+    landing/<table>/YEAR=yyyy/MONTH=mm/DAY=dd/   CSV with a header, or JSON Lines, both gzipped
     raw/<table>/YEAR=yyyy/MONTH=mm/DAY=dd/       typed Parquet
     curated/report=<report>/                     whole-table reports (format is a parameter)
 
@@ -57,8 +57,10 @@ CSV_READ = {
 
 # Rows per output file, so files stay bounded however large a partition is.
 MAX_RECORDS_PER_FILE = 5_000_000
-# Landed text can't be split while values may span lines, so its files stay small enough for one task each.
+# Text can't be split where it is compressed or values may span lines, so its files stay small enough for one task each.
 MAX_TEXT_RECORDS_PER_FILE = 500_000
+# Landed text takes several times the room of the typed tables, so it is compressed, at the fastest level.
+TEXT_FILES = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": MAX_TEXT_RECORDS_PER_FILE}
 # Formats whose writers can stage one partition and move it in when the whole write has succeeded.
 FILE_FORMATS = ("parquet", "orc", "json", "csv")
 
@@ -128,10 +130,10 @@ class Lake:
 
     # Give ``day`` where all rows carry that load date: it is then replaced even if there are none.
     def write_csv(self, df: DataFrame, table: str, layer: str = LANDING, day: str | dt.date | None = None) -> None:
-        self._write_dated(df, layer, table, "csv", CSV_WRITE | {"maxRecordsPerFile": MAX_TEXT_RECORDS_PER_FILE}, day)
+        self._write_dated(df, layer, table, "csv", CSV_WRITE | TEXT_FILES, day)
 
     def write_json(self, df: DataFrame, table: str, layer: str = LANDING, day: str | dt.date | None = None) -> None:
-        self._write_dated(df, layer, table, "json", {"ignoreNullFields": "true", "maxRecordsPerFile": MAX_RECORDS_PER_FILE}, day)
+        self._write_dated(df, layer, table, "json", {"ignoreNullFields": "true"} | TEXT_FILES, day)
 
     def write_parquet(self, df: DataFrame, table: str, layer: str = RAW, day: str | dt.date | None = None) -> None:
         self._write_dated(df, layer, table, "parquet", {"maxRecordsPerFile": MAX_RECORDS_PER_FILE}, day)

@@ -294,3 +294,10 @@ def test_a_backfill_parses_the_responses_once_for_all_dates(spark, workdir, monk
     got = refresh.backfill_refresh(spark, f"{workdir}/src", "2025-05-21", "2025-05-22", f"{workdir}/lake").where("table_name = 'activity_classes'").collect()
     assert len(calls) == 1
     assert sorted((r.layer, r.DAY, r.rows) for r in got) == [(layer, day, 2) for layer in ("landing", "raw") for day in ("21", "22")]
+
+
+def test_landed_text_is_compressed(spark, workdir):
+    src = _sources(spark, f"{workdir}/src")  # one buyer's city has 5000 letters
+    landing.land_tables(spark, src, "2025-05-22", f"{workdir}/lake")
+    files = [os.path.join(folder, f) for folder, _, names in os.walk(f"{workdir}/lake/landing/{BUYERS}") for f in names if f.startswith("part-")]
+    assert 0 < sum(map(os.path.getsize, files)) < 2500
