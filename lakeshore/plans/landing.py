@@ -37,6 +37,20 @@ def source_counts(sources: Sources, ref_date: str | dt.date, tables=SOURCE_TABLE
     return {r["t"]: r["rows"] for r in union.collect()}
 
 
+def source_counts_by_date(
+    sources: Sources, first: dt.date, last: dt.date, tables=SOURCE_TABLES
+) -> dict[dt.date, dict[str, int]]:
+    """``source_counts`` of every date from ``first`` to ``last``, reading each source once for all of them."""
+    date = [F.col(c).try_cast("int").alias(c) for c in DATE_COLUMNS]
+    union = None
+    for t in tables:
+        dated = sources[t].select(F.lit(t).alias("t"), *date).where(F.col("YEAR").between(first.year, last.year))
+        union = dated if union is None else union.unionByName(dated)
+    found = {tuple(r)[:-1]: r["rows"] for r in union.groupBy("t", *DATE_COLUMNS).agg(F.count(F.lit(1)).alias("rows")).collect()}
+    days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    return {d: {t: found.get((t, d.year, d.month, d.day), 0) for t in tables} for d in days}
+
+
 def require_snapshots(sources: Sources, ref_date: str | dt.date, tables=SOURCE_TABLES) -> dict[str, int]:
     """Raise before anything is written if a source lacks the date."""
     counts = source_counts(sources, ref_date, tables)

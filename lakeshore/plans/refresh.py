@@ -59,6 +59,7 @@ def run_refresh(
     stop_after: int | None = None,
     strict: bool = True,
     responses: DataFrame | None = None,
+    counts: dict[str, int] | None = None,
 ) -> list[str]:
     """Run the refresh steps for one load date; returns the steps done.
 
@@ -66,10 +67,11 @@ def run_refresh(
     restart drills). With ``strict`` every source must have the date;
     otherwise tables without rows for the date are skipped. Sources without
     service responses are refreshed without the feed's steps. ``responses``
-    may give those of ``sources`` parsed before.
+    may give those of ``sources`` parsed before, ``counts`` the date's rows per
+    table counted before.
     """
     has_feed = RESPONSES in sources
-    counts = landing.source_counts(sources, ref_date)
+    counts = landing.source_counts(sources, ref_date) if counts is None else counts
     present = tuple(t for t in SOURCE_TABLES if counts[t] > 0)
     if strict and len(present) < len(SOURCE_TABLES):
         missing = sorted(set(SOURCE_TABLES) - set(present))
@@ -246,13 +248,11 @@ def backfill_refresh(
     # every date lands all responses, so their bodies are parsed once for all dates
     feed.classify_responses(sources[RESPONSES]).drop("body").write.parquet(parsed := fresh_folder(spark, "responses"))
     responses = spark.read.parquet(parsed)
-    day = first
-    while day <= last:
+    for day, counts in landing.source_counts_by_date(sources, first, last).items():
         try:
-            run_refresh(spark, sources, lake, day, fmt, strict=False, responses=responses)
+            run_refresh(spark, sources, lake, day, fmt, strict=False, responses=responses, counts=counts)
         except landing.MissingSnapshotError:
             break
-        day += dt.timedelta(days=1)
     return lake_inventory(lake, fmt)
 
 

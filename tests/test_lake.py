@@ -10,7 +10,7 @@ from lakeshore.functions.dates import stamp
 from lakeshore.plans import landing, raw, refresh
 from lakeshore.sources import feed
 from lakeshore.sources.lake import LANDING, Lake
-from lakeshore.sources.tables import BUYERS, LANDING_SCHEMAS, text_schema
+from lakeshore.sources.tables import BUYERS, LANDING_SCHEMAS, Sources, text_schema
 from tests.builders import buyers, lines, orders, payments, products, sellers, write_sources
 
 A, B = ("2025", "05", "21"), ("2025", "05", "22")
@@ -296,6 +296,30 @@ def test_a_backfill_parses_the_responses_once_for_all_dates(spark, workdir, monk
     assert sorted((r.layer, r.DAY, r.rows) for r in got) == [(layer, day, 2) for layer in ("landing", "raw") for day in ("21", "22")]
 
 
+def test_a_backfill_counts_each_source_once_for_all_dates(spark, workdir, monkeypatch):
+    _sources(spark, f"{workdir}/src")
+    schema = "request_id bigint, requested_at timestamp_ntz, endpoint string, status_code int, body string"
+    spark.createDataFrame([], schema).write.parquet(f"{workdir}/src/activity_responses.parquet")
+    read, reads = Sources.__getitem__, []
+    monkeypatch.setattr(Sources, "__getitem__", lambda self, name: reads.append(name) or read(self, name))
+    got = refresh.backfill_refresh(spark, f"{workdir}/src", "2025-05-20", "2025-05-25", f"{workdir}/none").collect()
+    assert got == [] and reads.count(BUYERS) == 1  # the first date has no rows, so nothing is written
+    refresh.backfill_refresh(spark, f"{workdir}/src", "2025-05-21", "2025-05-25", f"{workdir}/lake")
+    assert reads.count(BUYERS) == 1 + 1 + 2  # counted again, then read to land each of the two dates
+
+
+def test_counts_of_all_dates_are_those_of_each_date(spark, workdir):
+    # made-up load dates, some of them incomplete or no dates at all
+    days = [A, ("2025", "5", "21"), B, (" 2025", "05", "023"), ("2025", None, "22"), (None, "05", "22"), ("2025", "05", "x"), ("2024", "06", None), ("2026", "05", "22")]
+    rows = _tables_for_date(spark) | {"buyers": buyers(spark, [("c1", "u1", "01037", "city", "SP")], days[0])}
+    for day in days[1:] + [A]:
+        rows["buyers"] = rows["buyers"].unionByName(buyers(spark, [("c1", "u1", "01037", "city", "SP")], day))
+    sources = Sources(spark, write_sources(f"{workdir}/src", rows))
+    found = landing.source_counts_by_date(sources, dt.date(2025, 5, 20), dt.date(2025, 5, 24))
+    assert found == {d: landing.source_counts(sources, d) for d in (dt.date(2025, 5, k) for k in range(20, 25))}
+    assert [c[BUYERS] for c in found.values()] == [0, 3, 1, 1, 0]
+
+
 def test_landed_text_is_compressed(spark, workdir):
     src = _sources(spark, f"{workdir}/src")  # one buyer's city has 5000 letters
     landing.land_tables(spark, src, "2025-05-22", f"{workdir}/lake")
