@@ -137,6 +137,12 @@ def lake_inventory(lake: Lake, fmt: str = "parquet", day: dt.date | None = None)
     return out.select("layer", "table_name", *DATE_COLUMNS, F.col("rows").cast("bigint"))
 
 
+def parsed_responses(spark: SparkSession, sources: Sources) -> DataFrame:
+    """The service responses with their bodies parsed, stored for several refreshes: each lands all of them."""
+    feed.classify_responses(sources[RESPONSES]).drop("body").write.parquet(path := fresh_folder(spark, "responses"))
+    return spark.read.parquet(path)
+
+
 def _default_run_date(sources: Sources) -> dt.date:
     from lakeshore.plans.reports import resolve_date
 
@@ -220,8 +226,9 @@ def daily_refresh_restart(
     run_day = parse_ref_date(run_date) if run_date is not None else _default_run_date(sources)
     lake = Lake(spark, lake_root or fresh_folder(spark, "lake"))
     ref = reference_date(run_day)
-    run_refresh(spark, sources, lake, ref, fmt, stop_after=stopped_after)
-    run_refresh(spark, sources, lake, ref, fmt)
+    counts, responses = landing.source_counts(sources, ref), parsed_responses(spark, sources)
+    run_refresh(spark, sources, lake, ref, fmt, stop_after=stopped_after, responses=responses, counts=counts)
+    run_refresh(spark, sources, lake, ref, fmt, responses=responses, counts=counts)
     return lake_inventory(lake, fmt)
 
 
@@ -245,9 +252,7 @@ def backfill_refresh(
     first = parse_ref_date(first_date) if first_date is not None else dates[0]
     last = parse_ref_date(last_date) if last_date is not None else dates[-1]
     lake = Lake(spark, lake_root or fresh_folder(spark, "lake"))
-    # every date lands all responses, so their bodies are parsed once for all dates
-    feed.classify_responses(sources[RESPONSES]).drop("body").write.parquet(parsed := fresh_folder(spark, "responses"))
-    responses = spark.read.parquet(parsed)
+    responses = parsed_responses(spark, sources)
     for day, counts in landing.source_counts_by_date(sources, first, last).items():
         try:
             run_refresh(spark, sources, lake, day, fmt, strict=False, responses=responses, counts=counts)

@@ -308,6 +308,21 @@ def test_a_backfill_counts_each_source_once_for_all_dates(spark, workdir, monkey
     assert reads.count(BUYERS) == 1 + 1 + 2  # counted again, then read to land each of the two dates
 
 
+def test_a_restarted_refresh_counts_sources_and_parses_responses_once(spark, workdir, monkeypatch):
+    _sources(spark, f"{workdir}/src")
+    schema = "request_id bigint, requested_at timestamp_ntz, endpoint string, status_code int, body string"
+    spark.createDataFrame([(1, dt.datetime(2025, 5, 21), "classes", 200, '[{"id": "1"}]')], schema).write.parquet(f"{workdir}/src/activity_responses.parquet")
+    parse, count, calls = feed._parsed, landing.source_counts, []
+    monkeypatch.setattr(feed, "_parsed", lambda body: calls.append("parse") or parse(body))
+    monkeypatch.setattr(landing, "source_counts", lambda *given: calls.append("count") or count(*given))
+    got = refresh.daily_refresh_restart(spark, f"{workdir}/src", "2025-05-23", f"{workdir}/lake").where("table_name = 'activity_classes'").collect()
+    assert sorted(calls) == ["count", "parse"]
+    assert sorted((r.layer, r.DAY, r.rows) for r in got) == [("landing", "22", 1), ("raw", "22", 1)]
+    with pytest.raises(landing.MissingSnapshotError):
+        refresh.daily_refresh_restart(spark, f"{workdir}/src", "2025-05-30", f"{workdir}/none")
+    assert not os.path.exists(f"{workdir}/none")
+
+
 def test_counts_of_all_dates_are_those_of_each_date(spark, workdir):
     # made-up load dates, some of them incomplete or no dates at all
     days = [A, ("2025", "5", "21"), B, (" 2025", "05", "023"), ("2025", None, "22"), (None, "05", "22"), ("2025", "05", "x"), ("2024", "06", None), ("2026", "05", "22")]
