op4_personal_data: find revealing terms without shuffling the texts

Symptom: Looking for terms that reveal personal data shuffled more than was read: 748 MB for 0.51 GB of documents.
Evidence: 568 MB were whole texts, joined to the pattern of their terms though one text in ten has any; 166 MB were counts of 10 million terms, most of which can reveal nothing.
Fix: Only the strings between blanks that hold a term are shuffled, and only terms that may still reveal a value are counted in all texts. Both need the list of terms at every task, so above 200,000 terms texts are joined and all terms counted as before.
Effect: at 0.6 GB of input CPU 916 -> 761 s, shuffle 0.83 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 3.62 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 77 -> 72 MB; at 6 GB of input CPU 6125 -> 6206 s, shuffle 15.71 -> 7.57 GB, spill 0.00 -> 0.00 GB, read 36.18 -> 36.18 GB, longest task 40 -> 42 s, peak JVM execution memory of a task 101 -> 87 MB; with hot keys, at 0.6 GB of input CPU 426 -> 447 s, shuffle 0.27 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.06 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -7,10 +7,10 @@ as good as reading the value, so the term is marked wherever it stands.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeshore.llm.spans import find_spans, merged
+from lakeshore.llm.spans import SPAN, find_spans, merged
 from lakeshore.llm.text import identified, words
 from lakeshore.session import materialize
 
@@ -22,6 +22,8 @@ BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 CARD = r"[0-9](?:[\x20-]?[0-9]){13,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 SENT_TERMS = 200_000
+#: What stands before the first blank.
+UNBROKEN = r"^[^\x20\x09-\x0D]*"
 #: Outer marks that are no part of a term.
 MARKS = r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$"
 
@@ -53,7 +55,7 @@ def known_personal_data(text: Column) -> Column:
 
 def _terms(text: Column) -> Column:
     """Different words without outer marks, in lower case."""
-    return F.array_remove(F.array_distinct(F.transform(words(text), lambda w: F.lower(F.regexp_replace(w, MARKS, "")))), "")
+    return F.array_remove(F.array_distinct(F.transform(F.array_distinct(words(text)), lambda w: F.lower(F.regexp_replace(w, MARKS, "")))), "")
 
 
 def _sent(terms: DataFrame) -> DataFrame:
@@ -90,9 +92,51 @@ def revealing_terms(found: DataFrame, threshold: float = 0.8, least: int = 3) ->
     pairs = held.select("share", _terms(F.col("text")).alias("terms"), F.explode("values").alias("value")).join(_sent(values), "value")
     pairs = pairs.select("share", "value", "n_value", F.explode("terms").alias("term"))
     together = pairs.groupBy("value", "n_value", "term").agg(number.alias("n_both")).where(F.col("n_both") >= least)
-    counts = texts.select("share", F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(number.alias("n_term"))
-    shared = F.log(F.col("n_both") * float(total) / (F.col("n_value") * F.col("n_term")))
-    return together.join(counts.where(F.col("n_term") >= least), "term").where(shared >= threshold * F.log(total / F.col("n_value"))).select("term").distinct()
+    reveals = lambda n: F.log(F.col("n_both") * float(total) / (F.col("n_value") * F.col(n))) >= threshold * F.log(total / F.col("n_value"))
+    # a term stands in at least as many texts as it shares with any one value, which rules out most terms before they are counted
+    likely = materialize(together.withColumn("n_least", F.max("n_both").over(Window.partitionBy("term"))).where(reveals("n_least")))
+    wanted, terms = likely.select("term").distinct(), texts.select("share", F.explode(_terms(F.col("text"))).alias("term"))
+    if wanted.count() <= SENT_TERMS:
+        terms = terms.join(F.broadcast(wanted), "term", "left_semi")
+    counts = terms.groupBy("term").agg(number.alias("n_term")).where(F.col("n_term") >= least)
+    return likely.join(counts, "term").where(reveals("n_term")).select("term").distinct()
+
+
+def _string_around(text: Column, span: Column) -> Column:
+    """The string between blanks that holds ``span``, with its ``start``."""
+    before = F.length(F.regexp_extract(F.reverse(F.substring(text, F.lit(1), span["start"])), UNBROKEN, 0))
+    after = F.length(F.regexp_extract(F.substring(text, span["end"] + 1, F.length(text)), UNBROKEN, 0))
+    start = span["start"] - before
+    return F.struct(start.alias("start"), F.substring(text, start + 1, span["end"] + after - start).alias("text"))
+
+
+def _same_text() -> Column:
+    return F.col("id").eqNullSafe(F.col("i")) & (F.col("digest") == F.col("d"))
+
+
+def _marked(keyed: DataFrame, terms: DataFrame) -> DataFrame:
+    """Where ``terms`` stand in the texts that have them as words, by id ``i`` and digest ``d`` of the text.
+
+    A term has no blanks, so each match lies in one string between blanks. Only the strings
+    with a match are sent on, not the texts, unless the terms are too many to be sent to all tasks.
+    """
+    quoted = F.concat(F.lit(r"\Q"), "term", F.lit(r"\E"))
+    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join(F.sort_array(F.collect_set(quoted), False), "|"), F.lit(r")(?![\p{L}\p{N}])")).alias("pattern")
+    key, found = [F.col("id").alias("i"), F.col("digest").alias("d")], F.explode(_terms(F.col("text"))).alias("term")
+    if terms.count() > SENT_TERMS:
+        patterns = keyed.select("id", "digest", found).join(terms, "term").groupBy(*key).agg(pattern)
+        marked = keyed.join(patterns, _same_text()).dropDuplicates(["i", "d"])
+        return marked.select("i", "d", find_spans(F.col("text"), F.col("pattern"), "term", 4, F.lit(True)).alias("terms"))
+    held = keyed.select("id", "digest", "text", found).join(F.broadcast(terms), "term")
+    # looking behind only where the term stands is several times faster
+    alone = F.concat(F.lit("(?iu)"), quoted, F.lit(r"(?![\p{L}\p{N}])(?<![\p{L}\p{N}]"), quoted, F.lit(")"))
+    around = F.transform(find_spans(F.col("text"), alone, "term", 4, F.lit(True)), lambda s: _string_around(F.col("text"), s))
+    strings = held.select("id", "digest", "term", F.explode_outer(around).alias("string"))
+    strings = strings.groupBy("id", "digest").agg(pattern, F.collect_set("string").alias("strings")).withColumn("string", F.explode("strings"))
+    matches = F.explode(find_spans(F.col("string.text"), F.col("pattern"), "term", 4, F.lit(True)))
+    spans = strings.select("id", "digest", F.col("string.start").alias("at"), matches.alias("s"))
+    moved = F.struct((F.col("at") + F.col("s.start")).alias("start"), "s.rank", "s.kind", (F.col("at") + F.col("s.end")).alias("end"), "s.match")
+    return spans.groupBy(*key).agg(F.collect_list(moved).alias("terms"))
 
 
 def find_personal_data(docs: DataFrame, threshold: float = 0.8, least: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -107,11 +151,8 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.8, least: int = 3,
     if terms.isEmpty():
         return found.select("id", "text", F.col("known").alias("spans"))
     keyed = found.withColumn("digest", F.xxhash64("text"))
-    held = keyed.select("id", "digest", F.explode(_terms(F.col("text"))).alias("term")).join(_sent(terms), "term")
-    quoted = F.concat(F.lit(r"\Q"), "term", F.lit(r"\E"))
-    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join(F.sort_array(F.collect_set(quoted), False), "|"), F.lit(r")(?![\p{L}\p{N}])"))
-    patterns = held.groupBy(F.col("id").alias("i"), F.col("digest").alias("d")).agg(pattern.alias("pattern"))
-    joined = keyed.join(patterns, F.col("id").eqNullSafe(F.col("i")) & (F.col("digest") == F.col("d")), "left")
-    marked = find_spans(F.col("text"), F.col("pattern"), "term", 4, F.col("pattern").isNotNull())
+    marked = _marked(keyed.select("id", "digest", "text"), terms)
+    joined = keyed.join(marked, _same_text(), "left")
     apart = lambda s: ~F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
-    return joined.withColumn("terms", marked).select("id", "text", merged(F.col("known"), F.filter("terms", apart)).alias("spans"))
+    none = F.array().cast(SPAN)
+    return joined.select("id", "text", merged(F.col("known"), F.coalesce(F.filter("terms", apart), none)).alias("spans"))

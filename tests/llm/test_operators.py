@@ -252,6 +252,39 @@ def test_what_reveals_a_value_is_counted_in_different_texts(spark):
     assert [s.match for s in found[len(texts) + 1].spans] == ["Oduya"]
 
 
+def _odd_terms(spark):
+    """Made-up names and addresses; terms within words, beside marks, overlapping, in other cases, and repeated rows."""
+    texts = [f"Zorro zo-ro ro-zo ÉVA zz@x.org {k}" for k in range(5)] + [f"plain {k}" for k in range(60)]
+    texts += ["(zorro) pre-ZORRO-post xzorro zorro1 'Zorro'\tzorro/zorro\nZorro", "zo-ro-zo-ro zo-ro ro-zo éva, Éva", "zz@x.org Zorro@x.org zorro", "pre-zorro", "", None]
+    rows = [*enumerate(texts), (65, texts[65]), (65, "another zorro"), (None, "Zorro 𝒳 zorro"), (None, "Zorro 𝒳 zorro")]
+    return spark.createDataFrame(rows, "doc_id long, text string")
+
+
+def test_terms_are_marked_wherever_they_stand(spark, monkeypatch):
+    found = lambda: sorted(str((r.id, r.text, r.places)) for r in personal_data.find_personal_data(_odd_terms(spark)).select("id", "text", listed(F.col("spans")).alias("places")).collect())
+    few = found()
+    assert len(few) == _odd_terms(spark).count()
+    # "zorro" as a word of the text is marked within others too, but not where a letter or digit stands beside it
+    assert any("term:1:6,term:12:17,term:38:43,term:45:50,term:51:56,term:57:62" in r for r in few)
+    assert few.count(str((None, "Zorro 𝒳 zorro", "term:0:5,term:8:13"))) == 2
+    assert str((68, "pre-zorro", "")) in few
+    monkeypatch.setattr(personal_data, "SENT_TERMS", 0)
+    assert found() == few
+
+
+def test_texts_are_not_shuffled_to_find_their_terms(spark):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        places = personal_data.find_personal_data(_odd_terms(spark)).select("id", listed(F.col("spans")))
+        mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+        plan = places._jdf.queryExecution().explainString(mode)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    shuffled = re.findall(r"\(\d+\) Exchange\nInput[^:]*: \[(.*)\]", plan)
+    assert shuffled and not any(re.search(r"\btext#", columns) for columns in shuffled)
+
+
 def test_secrets_by_form_and_by_their_characters(spark, none):
     # keys are made up
     rng = np.random.default_rng(3)
